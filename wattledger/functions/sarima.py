@@ -4,22 +4,25 @@ With B the step back by a day, the daily changes w and the innovations e are tak
 
     (1 - ar B)(1 - weekly_ar B^7) w = (1 + ma B)(1 + weekly_ma B^7) e.
 
-The four coefficients are unconstrained and minimize the conditional sum of squares (Box and
-Jenkins, 1970). Each series is fitted alone from a fixed start, so reruns give the same forecasts.
+The four coefficients are unconstrained. They maximize the Gaussian likelihood given the first eight
+changes, with the innovations before those integrated out (Box and Jenkins, 1970, appendix 7.4).
+Each series is fitted alone from a fixed start, so reruns give the same forecasts.
 """
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PERIOD = 7
 
 # In the order ar, weekly_ar, ma, weekly_ma: a noisy level with a persistent weekly pattern.
-_START = (0.1, 0.9, -0.5, -0.7)
+_START = (0.2, 0.99, -0.7, -0.9)
+_ORDER = PERIOD + 1
 _MAX_STEPS = 200
-_TOLERANCE = 1e-8
-_MAX_DAMPING = 1e10
+_STEP_SIZES = 0.3 ** np.arange(20)
+_NEGLIGIBLE_LOG_LIKELIHOOD = 1e-3
 _FORECAST = pa.struct({"predicted": pa.list_(pa.float64()), "converged": pa.bool_()})
 
 
@@ -41,73 +44,105 @@ def weekly_forecast(values: Column, horizon: int, skip: Column | None = None) ->
 def forecast(series: np.ndarray, steps: int) -> tuple[np.ndarray, bool]:
     """The next means and whether the fit converged. An exploding fit repeats the last week."""
     changes = np.diff(series)
+    if np.allclose(changes[PERIOD:], changes[:-PERIOD], rtol=0, atol=1e-12 * np.abs(series).max()):
+        # Without noise the likelihood has no maximum, but weekly_ar = 1 explains everything.
+        return series[-1] + np.cumsum(np.resize(changes[-PERIOD:], steps)), True
     with np.errstate(all="ignore"):
-        coefficients, converged = fit(changes)
-        ar, weekly_ar, ma, weekly_ma = coefficients
-        w = list(changes[-PERIOD - 1 :])
-        e = list(_innovations(changes, coefficients)[-PERIOD - 1 :])
-        for _ in range(steps):
-            carried = ar * w[-1] + weekly_ar * (w[-PERIOD] - ar * w[-PERIOD - 1])
-            w.append(carried + ma * e[-1] + weekly_ma * (e[-PERIOD] + ma * e[-PERIOD - 1]))
-            e.append(0.0)
-        predicted = series[-1] + np.cumsum(w[-steps:])
+        model, converged = fit(changes)
+        predicted = series[-1] + np.cumsum(model.next_changes(steps))
     if np.isfinite(predicted).all():
         return predicted, converged
     return np.resize(series[-PERIOD:], steps), False
 
 
-def fit(changes: np.ndarray) -> tuple[np.ndarray, bool]:
-    """The coefficients by damped Gauss-Newton steps, and whether those came to rest."""
-    coefficients, damping = np.array(_START), 1e-3
-    errors = _innovations(changes, coefficients)
+def fit(changes: np.ndarray) -> tuple["Model", bool]:
+    """The likeliest model by quasi-Newton (BFGS) steps, and whether those came to rest."""
+    point = np.array(_START)
+    model = Model(changes, point)
+    gradient, inverse_curvature = model.gradient(), np.diag(1 - point**2) / len(changes)
     for _ in range(_MAX_STEPS):
-        loss, slopes = errors @ errors, _slopes(changes, errors, coefficients)
-        curvature, gradient = slopes @ slopes.T, slopes @ errors
-        if not gradient.any():
-            return coefficients, True
-        ridge = np.eye(len(_START)) * curvature.diagonal().mean()
-        while True:
-            trial = coefficients + np.linalg.solve(curvature + damping * ridge, gradient)
-            errors = _innovations(changes, trial)
-            if errors @ errors < loss:
+        direction = -inverse_curvature @ gradient
+        for size in _STEP_SIZES:
+            step = size * direction
+            trial = Model(changes, point + step)
+            if trial.cost <= model.cost + 0.1 * gradient @ step:
                 break
-            damping *= 4
-            if damping > _MAX_DAMPING:
-                return coefficients, True
-        coefficients, damping = trial, max(damping / 4, 1 / _MAX_DAMPING)
-        if loss - errors @ errors <= _TOLERANCE * loss:
-            return coefficients, True
-    return coefficients, False
-
-
-def _lags(w: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The changes now, a day ago, a week ago, and a week and a day ago."""
-    return w[PERIOD + 1 :], w[PERIOD:-1], w[1:-PERIOD], w[: -PERIOD - 1]
-
-
-def _innovations(changes: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
-    ar, weekly_ar, ma, weekly_ma = coefficients
-    now, day, week, week_and_day = _lags(changes)
-    surprise = now - ar * day - weekly_ar * (week - ar * week_and_day)
-    return _unwind(_unwind(surprise, ma, 1), weekly_ma, PERIOD)
+        else:
+            return model, False
+        gain, turn = model.cost - trial.cost, trial.gradient() - gradient
+        point, model, gradient = point + step, trial, gradient + turn
+        if step @ turn > 0:
+            carry = np.eye(len(point)) - np.outer(step, turn) / (step @ turn)
+            inverse_curvature = carry @ inverse_curvature @ carry.T
+            inverse_curvature += np.outer(step, step) / (step @ turn)
+        else:
+            inverse_curvature *= 2
+        if max(gain, gradient @ inverse_curvature @ gradient) < _NEGLIGIBLE_LOG_LIKELIHOOD:
+            return model, True
+    return model, False
+
+
+class Model:
+    """One choice of coefficients for a series. Its `cost` is the negative log-likelihood.
+
+    Any values for the innovations before the series can explain it. The explanations differ by
+    echoes of those values, and the likeliest is the one with the least sum of squares.
+    """
+
+    def __init__(self, changes: np.ndarray, point: np.ndarray):
+        # A moving-average coefficient and its reciprocal are one model; the smaller one is stable.
+        self.flipped = (np.abs(point) > 1) & [False, False, True, True]
+        self.coefficients = np.reciprocal(point, where=self.flipped, out=point.copy())
+        ar, weekly_ar, ma, weekly_ma = self.coefficients.tolist()
+        self.changes, self.length = changes, len(changes) - _ORDER
+        rows = np.zeros((len(changes) + PERIOD, 2))
+        rows[PERIOD, 0] = 1
+        rows[-self.length :, 1] = _wind(_wind(changes, -ar, 1), -weekly_ar, PERIOD)
+        self.echo, explained = _unwind(_unwind(rows, ma, 1), weekly_ma, PERIOD).T
+        echoes, explained = sliding_window_view(self.echo, len(changes)).copy(), explained[PERIOD:]
+        overlap = echoes @ echoes.T
+        self.projection = np.linalg.inv(overlap) @ echoes
+        self.innovations = explained - self.projection @ explained @ echoes
+        self.squares = self.innovations @ self.innovations
+        self.cost = (self.length * np.log(self.squares) + np.linalg.slogdet(overlap)[1]) / 2
+
+    def gradient(self) -> np.ndarray:
+        """How fast the cost rises with each coordinate of the point."""
+        ar, weekly_ar, ma, weekly_ma = self.coefficients.tolist()
+        w, e = self.changes, self.innovations
+        influence = _unwind(_unwind(e[::-1], ma, 1), weekly_ma, PERIOD)[self.length - 1 :: -1]
+        lagged = [
+            _wind(w[:-1], -weekly_ar, PERIOD),
+            _wind(w[:-PERIOD], -ar, 1),
+            _wind(e[:-1], weekly_ma, PERIOD),
+            _wind(e[:-PERIOD], ma, 1),
+        ]
+        gradient = np.dot(lagged, influence) * (-self.length / self.squares)
+        for index, coefficient, lag in ((2, ma, 1), (3, weekly_ma, PERIOD)):
+            fading = np.concatenate([np.zeros(lag), _unwind(self.echo[:-lag], coefficient, lag)])
+            gradient[index] -= (self.projection * sliding_window_view(fading, len(w))).sum()
+        return np.where(self.flipped, -gradient * self.coefficients**2, gradient)
+
+    def next_changes(self, steps: int) -> list[float]:
+        """The expected changes on the days after the series."""
+        ar, weekly_ar, ma, weekly_ma = self.coefficients
+        w, e = list(self.changes[-_ORDER:]), list(self.innovations[-_ORDER:])
+        for _ in range(steps):
+            carried = ar * w[-1] + weekly_ar * (w[-PERIOD] - ar * w[-_ORDER])
+            w.append(carried + ma * e[-1] + weekly_ma * (e[-PERIOD] + ma * e[-_ORDER]))
+            e.append(0.0)
+        return w[-steps:]
 
 
-def _slopes(changes: np.ndarray, errors: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
-    """How fast the innovations fall as each coefficient rises."""
-    ar, weekly_ar, ma, weekly_ma = coefficients
-    _, day, week, week_and_day = _lags(changes)
-    slopes = np.zeros((len(coefficients), len(errors)))
-    autoregressive = np.stack([day - weekly_ar * week_and_day, week - ar * week_and_day])
-    slopes[:2] = _unwind(_unwind(autoregressive, ma, 1), weekly_ma, PERIOD)
-    slopes[2, 1:] = _unwind(errors[:-1], ma, 1)
-    slopes[3, PERIOD:] = _unwind(errors[:-PERIOD], weekly_ma, PERIOD)
-    return slopes
+def _wind(y: np.ndarray, coefficient: float, lag: int) -> np.ndarray:
+    """y[t] + coefficient × y[t - lag], from the first t that has both."""
+    return y[lag:] + coefficient * y[:-lag]
 
 
 def _unwind(x: np.ndarray, coefficient: float, lag: int) -> np.ndarray:
-    """Solve y[t] + coefficient × y[t - lag] = x[t], doubling the reach of each vector pass."""
+    """The y that `_wind` would turn into x, starting from zeros. Each pass doubles its reach."""
     y, factor = x.copy(), -coefficient
-    while lag < y.shape[-1] and 1 + abs(factor) > 1:
-        y[..., lag:] += factor * y[..., :-lag]
+    while lag < len(y) and 1 + abs(factor) > 1:
+        y[lag:] += factor * y[:-lag]
         factor, lag = factor * factor, lag * 2
     return y

@@ -3,6 +3,7 @@
 import inspect
 import re
 from collections.abc import Callable
+from functools import cache
 from importlib import import_module, resources
 
 from pyspark.sql import DataFrame
@@ -22,23 +23,23 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def sql_statements() -> dict[str, str]:
-    """DuckDB statements over a snapshot's tables, for the queries that SQL can express.
+    """DuckDB statements over a snapshot's tables, for the queries that SQL can express."""
+    return {name: sql_statement(name) for name in named_queries() if name in _sql_files()}
 
-    A `.sql` file may name others in lines `-- uses: a, b`, and then reads them as tables.
-    """
-    texts = {
+
+def sql_statement(name: str) -> str:
+    """The statement in `<name>.sql`, with those in its lines `-- uses: a, b` as tables."""
+    text = _sql_files()[name]
+    lines = re.findall(r"^-- uses: (.+)$", text, re.MULTILINE)
+    tables = [f"{used} AS (\n{sql_statement(used)})" for line in lines for used in line.split(", ")]
+    return f"WITH {', '.join(tables)}\nSELECT * FROM (\n{text})\n" if tables else text
+
+
+@cache
+def _sql_files() -> dict[str, str]:
+    return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for area in AREAS
         for file in resources.files(f"{__package__}.{area}").iterdir()
         if file.name.endswith(".sql")
     }
-
-    def statement(name: str) -> str:
-        lines = re.findall(r"^-- uses: (.+)$", texts[name], re.MULTILINE)
-        uses = [used for line in lines for used in line.split(", ")]
-        if not uses:
-            return texts[name]
-        tables = ",\n".join(f"{used} AS (\n{statement(used)})" for used in uses)
-        return f"WITH {tables}\nSELECT * FROM (\n{texts[name]})\n"
-
-    return {name: statement(name) for name in named_queries() if name in texts}
