@@ -1,9 +1,9 @@
-"""A small snapshot full of edge cases. All of it, broken files included, is made up for the tests."""
+"""A small snapshot full of edge cases. All of it, broken files too, is made up for the tests."""
 
 import json
 import math
 import random
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -92,7 +92,8 @@ def history() -> list[dict]:
     unknown = ["s2", "nan", "line\nbreak", "back\\slash", "#hash", '""']
     days = ["2024-04-01", " 2024-04-02 ", "2024-03-31", "2025-04-15", "2024-02-29"] * 2
     days += ["2023-02-29", "2024-4-1", "2024-04-01T00", "", None]
-    numbers = ["1", "2.5", " +3. ", ".5", "-1e2", "1.23456", "1,250", "NaN", "1e20", "٣", "1d", "", None]
+    numbers = ["1", "2.5", " +3. ", ".5", "-1e2", "1.23456"]
+    numbers += ["1,250", "NaN", "1e20", "٣", "1d", "", None]
     cells = ("max_demand_met", "shortage_during_peak", "energy_met", "energy_shortage")
     lines = [
         {"line_no": line_no, "feed": feed, "date_text": chance.choice(days)}
@@ -106,19 +107,23 @@ def history() -> list[dict]:
 
 def report_files() -> list[dict]:
     plain = [["S2", 100, 0, "1,000", 5], ["A&amp;B", 5, "-", 10], ["nr", 1], ["Total", 100]]
+    twice = [["S2", 1], ["S2", ""], ["india", 2], ["Total", 1]]
+    blanks = [["S7", 3], ["NaN", 1], [], [""]]
     merged = (
-        "<!-- <table><tr><td>State</td></tr></table> --><TABLE><TR><TH colspan=3>States</TH></TR><tr></tr>"
-        "<tr><td title='a>b'>Region</td><td> STATE&nbsp;</td><td>Shortage</td><td>Met <b>energy</b></td></tr>"
+        "<!-- <table><tr><td>State</td></tr></table> -->"
+        "<TABLE><TR><TH colspan=3>States</TH></TR><tr></tr>"
+        "<tr><td title='a>b'>Region</td><td> STATE&nbsp;</td>"
+        "<td>Shortage</td><td>Met <b>energy</b></td></tr>"
         '<tr><td ROWSPAN="2">NR</td><td>S7</td><td>1</td><td rowspan=3>8</td></tr>'
         "<tr><td>New\n  A</td></tr><tr><td colspan='2'>ALL India</td></tr></TABLE>"
     ).encode() + html_report(["S9", 1])
     name = "{:02}.04.25_NLDC_PSP{}".format
     files = {
         ("A", "a/" + name(15, ".xls")): html_report(*plain),
-        ("A", "a/z/" + name(15, ".xls")): html_report(["S2", 1], ["S2", ""], ["india", 2], ["Total", 1]),
+        ("A", "a/z/" + name(15, ".xls")): html_report(*twice),
         ("A", "a/" + name(15, ".pdf")): b"%PDF",
         ("A", "/a//../" + name(16, ".xls")): merged,
-        ("A", "_a/%2F:*/copy of " + name(16, " (2).xls")): html_report(["S7", 3], ["NaN", 1], [], [""]),
+        ("A", "_a/%2F:*/copy of " + name(16, " (2).xls")): html_report(*blanks),
         ("A", name(17, ".xls")): html_report(["S2", "x"], ["Total", 10]).replace(b"S2", b"S\xff2"),
         ("A", "a/" + name(18, ".XLS")): html_report(*plain),
         ("A", "a/01.04.24_NLDC_PSP_rev.xls"): html_report(["S2", 7], ["Total", ""], ["Total", 1]),
@@ -149,7 +154,8 @@ def staged_rows() -> list[dict]:
     ]
     old = {"staged_at": hour(0), "report_date": START}
     early = [old | {"stage_no": 90, "feed": "C", "state_name": "s21 "}]
-    return records + records[::7] + early + [old | {"stage_no": 91, "feed": "D", "state_name": "S9"}]
+    early.append(old | {"stage_no": 91, "feed": "D", "state_name": "S9"})
+    return records + records[::7] + early
 
 
 def cities() -> list[dict]:
@@ -176,14 +182,15 @@ def responses() -> list[dict]:
         weather_body(days, [1] * 4, temperature_2m_min=5),
         weather_body([], [], time=""),
         *(weather_body([text], [1]) for text in ("2022-02-30", "2022-3-1", None, 20220301)),
-        *(good[:-1], good + "x", good + good, f"{good},{good}", f"[{good}]", good.replace('"', "'")),
+        *(good[:-1], good + "x", good + good, f"{good},{good}", f"[{good}]"),
+        good.replace('"', "'"),
         *('{"daily": 3}', "{}", "null", "", None),
     ]
     answers = [("a", 200, body) for body in bodies]
     answers += [("a2", 200, weather_body(days[3:], [9])), ("a", 500, good), ("a", None, None)]
     answers += [(city, 200, good) for city in ("b", "d", "A")]
     records = [
-        {"response_id": n, "city": city, "fetched_at": hour(-n), "http_status": status, "body": body}
+        dict(response_id=n, city=city, fetched_at=hour(-n), http_status=status, body=body)
         for n, (city, status, body) in enumerate(answers)
     ]
     return records + records[::5]

@@ -1,5 +1,6 @@
 """One Spark session, and the snapshots on which whole queries are checked."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from types import SimpleNamespace
 
@@ -17,7 +18,8 @@ from wattledger.sources.workspace import Workspace
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -88,4 +90,24 @@ def folder(request, awkward_folder):
 def query(spark):
     """Runs a named query on a snapshot folder, once however many tests ask for it."""
     queries = named_queries()
-    return cache(lambda name, folder: queries[name](spark, folder).toArrow())
+
+    @cache
+    def outcome(name: str, folder: str):
+        with ThreadPoolExecutor(1) as pool:
+            return pool.submit(lambda: queries[name](spark, folder).toArrow())
+
+    return lambda name, folder: outcome(name, folder).result()
+
+
+@pytest.fixture
+def run_ahead(request, query):
+    """Runs the queries of all selected cases of a test side by side, which is much quicker."""
+    cases = [item for item in request.session.items if item.function is request.function]
+    names = {case.callspec.params["name"] for case in cases}
+
+    def run(folder: str) -> None:
+        with ThreadPoolExecutor(4) as pool:
+            for name in names:
+                pool.submit(query, name, folder)
+
+    return run

@@ -8,6 +8,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 from wattledger import schemas
 
 FIRST_DAY = date(2024, 1, 1)
-HEADER = ["State", "Energy Met (MU)", "Energy Shortage (MU)", "Demand Met (MW)", "Peak Shortage (MW)"]
+HEADER = ["State", "Energy Met (MU)", "Energy Shortage (MU)", "Demand Met (MW)", "Shortage (MW)"]
 
 
 def sample_folder(scale: str) -> str:
@@ -74,11 +75,26 @@ def html_report(*table_rows: list, header: list | None = HEADER) -> bytes:
     return f"<table>{body}</table>".encode()
 
 
-def report(when: int, content: bytes, feed: str = "F", ending: str = ".xls", landed: int = 0) -> dict:
+def report(when: int, content: bytes, feed="F", ending=".xls", landed=0) -> dict:
     path = f"{feed}/{day(when):%d.%m.%y}_NLDC_PSP{ending}"
     return {"path": path, "feed": feed, "landed_at": hour(landed), "content": content}
 
 
+def files_below(folder: str) -> dict[Path, int]:
+    """Every file below a folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def integrated_student_tail(t: float, freedom: int) -> float:
+    nodes, weights = np.polynomial.legendre.leggauss(400)
+
+    def area(start: float) -> float:
+        half = (math.pi / 2 - start) / 2
+        return half * weights @ np.cos(start + half * (nodes + 1)) ** (freedom - 1)
+
+    return float(area(math.atan(t / math.sqrt(freedom))) / area(-math.pi / 2))
+
+
 def _sort_key(row: tuple) -> list:
     exact_first = sorted(row, key=lambda value: value is None or isinstance(value, float))
     return [(type(value).__name__, 0 if value is None else value) for value in exact_first]

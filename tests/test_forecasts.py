@@ -40,7 +40,8 @@ def dense_cost(w, point):
 def test_cost_and_gradient_equal_the_dense_likelihood(point):
     w, point = np.random.default_rng(4).normal(size=70), np.array(point)
     model = sarima.Model(w, point)
-    slopes = [(dense_cost(w, point + d) - dense_cost(w, point - d)) / 2e-6 for d in np.eye(4) * 1e-6]
+    nudges = np.eye(4) * 1e-6
+    slopes = [(dense_cost(w, point + d) - dense_cost(w, point - d)) / 2e-6 for d in nudges]
     assert model.cost == pytest.approx(dense_cost(w, point))
     np.testing.assert_allclose(model.gradient(), slopes, atol=1e-5)
 
@@ -68,7 +69,8 @@ def test_the_holdout_never_enters_the_fit_and_unfit_series_are_listed(make):
         *(fact(4, n, weekly(n)) for n in range(90) if not 10 <= n < 14),
     )
     fits = forecasts.fit_holdout(series.state_energy(facts), "state_id")
-    found = rows(forecasts.seasonal_forecast(fits, "state_id"), "state_id", "horizon", "predicted_mu")
+    holdout = forecasts.seasonal_forecast(fits, "state_id")
+    found = rows(holdout, "state_id", "horizon", "predicted_mu")
     assert [row[:2] for row in found] == [(n, step) for n in (1, 2) for step in range(1, 31)]
     assert [row[2] for row in found[:30]] == [row[2] for row in found[30:]]
     skipped = rows(forecasts.unfitted(fits, "state_id"))
@@ -127,7 +129,7 @@ def test_state_forecasts_cover_the_holdout_and_are_accurate(query, folder):
 def test_capacity_forecasts_follow_the_last_fact_and_stay_near_the_recent_level(query, folder):
     totals = run_sql(sql_statement("national_daily"), folder).to_pandas().sort_values("report_date")
     expected = [
-        (grid, days.report_date.max() + timedelta(step), step, len(known), known.tail(28).mean().item())
+        (grid, days.report_date.max() + timedelta(step), step, len(known), fmean(known.tail(28)))
         for grid, days in totals.groupby("grid_code")
         if len(known := days.national_energy_met_mu.dropna()) >= 60
         for step in range(1, 31)

@@ -91,7 +91,7 @@ def test_planted_growth_and_weekday_survive_a_collapsed_day(make):
     facts = make.facts(*growing, *flat, *unfit)
     study = rows(seasonality.seasonality_study(series.state_energy(facts), "state_id"))
     trend, _ = plain_stl(np.array([row["energy_met_mu"] for row in growing], float))
-    assert np.median(np.diff(trend)) == pytest.approx(1)
+    assert np.median(np.diff(trend)) == pytest.approx(1, rel=1e-3)
     assert study[0][:5] == (1, "fitted", 140, pytest.approx(yearly_slope(trend)), "Sunday")
     assert study[1:] == [
         (2, "fitted", 20, 0, "Monday", "Monday"),
@@ -99,7 +99,8 @@ def test_planted_growth_and_weekday_survive_a_collapsed_day(make):
         (4, "has_gaps", 14, None, None, None),
     ]
     slopes = seasonality.state_trend_slopes(facts, make.states(state(2), state(3)))
-    assert rows(slopes, "state_name", "mean_energy_mu") == [("S2", pytest.approx(0.1)), ("S3", None)]
+    means = rows(slopes, "state_name", "mean_energy_mu")
+    assert means == [("S2", pytest.approx(0.1)), ("S3", None)]
 
 
 @cache

@@ -17,7 +17,7 @@ _SECONDS_PER_DAY = 86_400
 
 def fin_year_start(day: Column | str) -> Column:
     """The calendar year in which the day's financial year begins."""
-    return F.year(F.add_months(day, 1 - FIN_YEAR_FIRST_MONTH))
+    return F.year(day) - (F.month(day) < FIN_YEAR_FIRST_MONTH).cast("int")
 
 
 def fin_year_label(start_year: Column) -> Column:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from wattledger.schemas import QUANTITY
 
-# The look-behind lets a run of white space be tried once only, which keeps long cells linear.
-_PADDING = r"(?U)\A\s+|(?<!\s)\s+\z"
+# Unicode has no white space beyond the ideographic space, U+3000.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _PLAIN_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _ROUNDS_TO_ZERO = 10.0 ** -(QUANTITY.scale + 1)
@@ -15,7 +15,7 @@ _TOO_LARGE = 10.0 ** (QUANTITY.precision - QUANTITY.scale + 1)
 
 def strip(text: Column | str) -> Column:
     """Remove white space of any kind, tabs and no-break spaces included, from both ends."""
-    return F.regexp_replace(text, _PADDING, "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def non_empty(text: Column) -> Column:

@@ -1,6 +1,6 @@
 """The daily run: find each feed's report, load it, and tell an outage from a fault.
 
-A run's outcome is recorded last, under its feed and date, and its streak builds on the record of the
+A run's outcome is recorded last, under its feed and date, and its streak builds on that of the
 date before. Running a date again therefore picks up a late file but never counts the date twice.
 """
 
@@ -88,6 +88,19 @@ def _run_dates(
     earlier_runs: DataFrame | None,
 ) -> DataFrame:
     candidates = report_names.published_reports(files, first_date, last_date)
+    chosen, feeds = concurrently(
+        workspace.spark,
+        lambda: _load_reports(workspace, candidates, rules, roster),
+        lambda: materialize(_carried_streaks(workspace, files, first_date, earlier_runs)),
+    )
+    outcomes = _outcomes(report_names.feed_dates(feeds, first_date, last_date), chosen)
+    return recorded_runs(workspace).upsert(outcomes).rows.select(*DAILY_RUNS.names)
+
+
+def _load_reports(
+    workspace: Workspace, candidates: DataFrame, rules: DataFrame, roster: DataFrame
+) -> DataFrame:
+    """Choose one file per feed and date, load those that pass, and return the verdict on each."""
     parsed = materialize(reports.parse_files(candidates))
     preferred = [F.col("path").endswith(report_names.FORMATS[0]).desc(), F.desc("path")]
     vetted = reports.vet_files(parsed, rules, roster)
@@ -95,29 +108,26 @@ def _run_dates(
     accepted = reports.accepted_rows(parsed, chosen)
     states = reports.parse_reports(accepted, rules)
     mismatches = reports.reconcile_totals(parsed).join(chosen, "path", "left_semi")
-    feeds = _carried_streaks(workspace, files, first_date, earlier_runs)
-    due = report_names.feed_dates(feeds, first_date, last_date)
-    outcomes, *_ = concurrently(
+    concurrently(
         workspace.spark,
-        lambda: materialize(_outcomes(due, chosen)),
         lambda: load_rows(workspace, states, roster),
         lambda: workspace.state_staging.upsert(states),
         lambda: workspace.region_staging.upsert(reports.parse_region_totals(accepted)),
         lambda: workspace.log(FAILURE_LOG, reports.failed_files(chosen)),
         lambda: workspace.log(MISMATCH_LOG, mismatches),
     )
-    recorded_runs(workspace).upsert(outcomes)
-    return outcomes
+    return chosen
 
 
 def _carried_streaks(
     workspace: Workspace, files: DataFrame, first_date: date, earlier_runs: DataFrame | None
 ) -> DataFrame:
-    """Every known feed with its streak before `first_date`; the workspace's own record comes first."""
+    """Every known feed with its streak before `first_date`, by the workspace's record if any."""
     recorded = recorded_runs(workspace).read().where(F.col("target_date") < first_date)
     known = recorded.unionByName(files.select("feed").distinct(), allowMissingColumns=True)
     if earlier_runs is not None:
-        known = known.unionByName(run_health.final_streaks(earlier_runs), allowMissingColumns=True)
+        logged = run_health.feed_health(run_health.zero_load_monitor(earlier_runs))
+        known = known.unionByName(logged, allowMissingColumns=True)
     latest = dedup_keep_last(known, ["feed"], ["target_date", "zero_streak"])
     return latest.select("feed", F.col("zero_streak").alias("carried_streak"))
 

@@ -17,29 +17,30 @@ NATIONAL_VIEW = "v_national_daily"
 
 
 def as_view(name: str, rows: DataFrame) -> DataFrame:
-    """Create or replace a view, and return it as SQL sees it."""
-    as_doubles(rows).createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
-
-
-def open_to_sql(workspace: Workspace) -> None:
-    """Let SQL read the four warehouse tables and the two views by name."""
-    register_tables(workspace)
-    facts, states, weather = map(
-        workspace.spark.table, ("fact_state_daily", "dim_state", "fact_weather_daily")
-    )
-    as_view(DASHBOARD_VIEW, dashboard.dashboard_daily(facts, states, weather))
-    as_view(NATIONAL_VIEW, completeness.national_daily(facts, states))
+    """Create or replace a view, and return its rows."""
+    view = as_doubles(rows)
+    view.createOrReplaceTempView(name)
+    return view
+
+
+def open_to_sql(workspace: Workspace) -> dict[str, DataFrame]:
+    """Let SQL read the four warehouse tables and the two views by name, and return them all."""
+    tables = register_tables(workspace)
+    facts, states = tables["fact_state_daily"], tables["dim_state"]
+    views = {
+        DASHBOARD_VIEW: dashboard.dashboard_daily(facts, states, tables["fact_weather_daily"]),
+        NATIONAL_VIEW: completeness.national_daily(facts, states),
+    }
+    return tables | {name: as_view(name, rows) for name, rows in views.items()}
 
 
 def publish_analyses(workspace: Workspace) -> DataFrame:
     """Store the ten analyses and the two views, and return the rows that each then has."""
-    spark = workspace.spark
-    open_to_sql(workspace)
-    facts, states = spark.table("fact_state_daily"), spark.table("dim_state")
+    spark, tables = workspace.spark, open_to_sql(workspace)
+    facts, states = tables["fact_state_daily"], tables["dim_state"]
     analyses = {
-        "dashboard_daily": partial(spark.table, DASHBOARD_VIEW),
-        "national_daily": partial(spark.table, NATIONAL_VIEW),
+        "dashboard_daily": partial(tables.get, DASHBOARD_VIEW),
+        "national_daily": partial(tables.get, NATIONAL_VIEW),
         "rolling_peaks": partial(peaks.rolling_peaks, facts, states),
         "demand_spikes": partial(peaks.demand_spikes, facts, states),
         "national_trend": partial(growth.national_trend, facts),

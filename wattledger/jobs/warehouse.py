@@ -7,13 +7,14 @@ is an upsert, so a load that stopped halfway is finished by running it again.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.cluster import concurrently, materialize, materialize_observing
 from wattledger.operators import dimensions, quality, staging
-from wattledger.sources.tables import KeyedTable
+from wattledger.sources.tables import Changes, KeyedTable
 from wattledger.sources.workspace import Workspace
 
 
@@ -40,8 +41,8 @@ class Load:
 def stamp_and_upsert(table: KeyedTable, rows: DataFrame, version: Sequence[str] = ()) -> Load:
     """Upsert `rows` with the present time as their `loaded_at`."""
     now = datetime.now(UTC)
-    done = table.upsert(rows.withColumn("loaded_at", F.lit(now)), version)
-    return Load(table, now, done.rows, done.periods)
+    changes = table.upsert(rows.withColumn("loaded_at", F.lit(now)), version)
+    return Load(table, now, changes.count, changes.periods)
 
 
 def create_star_schema(workspace: Workspace) -> None:
@@ -50,10 +51,12 @@ def create_star_schema(workspace: Workspace) -> None:
         table.create()
 
 
-def register_tables(workspace: Workspace) -> None:
-    """Let SQL read the four tables, as they are now, by name."""
-    for name, table in workspace.star_schema().items():
-        table.read().createOrReplaceTempView(name)
+def register_tables(workspace: Workspace) -> dict[str, DataFrame]:
+    """Let SQL read the four tables, as they are now, by name, and return them."""
+    tables = {name: table.read() for name, table in workspace.star_schema().items()}
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    return tables
 
 
 def upsert_state_dim(workspace: Workspace, roster: DataFrame) -> DataFrame:
@@ -66,7 +69,8 @@ def upsert_state_dim(workspace: Workspace, roster: DataFrame) -> DataFrame:
 def upsert_date_dim(workspace: Workspace, dated: DataFrame) -> None:
     """Extend the stored calendar over the dates of `dated`, leaving no gap to the stored ones."""
     stored = workspace.dates.read()
-    calendar = dimensions.build_date_dim(dated.select("report_date").union(stored.select("date_id")))
+    known = dated.select("report_date").union(stored.select("date_id"))
+    calendar = dimensions.build_date_dim(known)
     workspace.dates.upsert(calendar.join(stored, "date_id", "left_anti"))
 
 
@@ -80,17 +84,24 @@ def load_rows(
     workspace: Workspace, rows: DataFrame, roster: DataFrame, version: Sequence[str] = ()
 ) -> Load:
     """Load rows whose names are all on the roster. Without rows, nothing is written."""
-    rows, seen = materialize_observing(rows, count=F.count("*"))
-    if not seen["count"]:
-        return Load(workspace.facts)
 
-    def apply_roster_if_changed() -> None:
-        attributes = list(dimensions.STATE_ATTRIBUTES)
-        if not roster.join(workspace.states.read(), attributes, "left_anti").isEmpty():
-            upsert_state_dim(workspace, roster)
+    def roster_changes() -> Changes | None:
+        stored = workspace.states.read()
+        if roster.join(stored, list(dimensions.STATE_ATTRIBUTES), "left_anti").isEmpty():
+            return None
+        return workspace.states.prepare(dimensions.build_state_dim(stored, roster))
 
+    (rows, seen), new_states = concurrently(
+        workspace.spark, partial(materialize_observing, rows, count=F.count("*")), roster_changes
+    )
+    if not seen["count"]:
+        return Load(workspace.facts)
     create_star_schema(workspace)
-    concurrently(workspace.spark, apply_roster_if_changed, lambda: upsert_date_dim(workspace, rows))
+    concurrently(
+        workspace.spark,
+        lambda: new_states and workspace.states.apply(new_states),
+        lambda: upsert_date_dim(workspace, rows),
+    )
     return upsert_facts(workspace, rows, version)
 
 
@@ -107,9 +118,10 @@ def load_staged(
     unmapped, seen = materialize_observing(unmapped, count=F.count("*"))
     if seen["count"]:
         workspace.log("refused_names", unmapped)
-        selected = selected.join(unmapped, "feed", "left_anti")
+        selected = selected.join(unmapped.select("feed").distinct(), "feed", "left_anti")
     load = load_rows(workspace, staging.newest_staged(selected), roster)
     if load.rows:
         held = quality.load_summary("fact_state_daily", load.table.read(), workspace.states.read())
-        workspace.summarize("loads", held.withColumn("rows_upserted", F.lit(load.rows).cast("long")))
+        upserted = F.lit(load.rows).cast("long")
+        workspace.summarize("loads", held.withColumn("rows_upserted", upserted))
     return load

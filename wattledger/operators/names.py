@@ -9,12 +9,6 @@ MAP_LABEL = "map_label"
 NON_STATE = "non_state"
 
 
-def _targets(rules: DataFrame, kind: str, source: str) -> DataFrame:
-    return rules.where(F.col("rule_kind") == kind).select(
-        F.col("raw_name").alias(source), F.col("target_name").alias("_target")
-    )
-
-
 def normalize_names(
     rows: DataFrame, rules: DataFrame, kind: str, source: str, target: str = "state_name"
 ) -> DataFrame:
@@ -22,19 +16,27 @@ def normalize_names(
 
     A rule matches the whole name, case included, and is applied once.
     """
-    return (
-        rows.join(_targets(rules, kind, source), source, "left")
-        .withColumn(target, F.coalesce("_target", source))
-        .drop("_target")
+    targets = rules.where(F.col("rule_kind") == kind).select(
+        F.col("raw_name").alias(source), "target_name"
     )
+    named = rows.join(targets, source, "left").withColumn(target, F.coalesce("target_name", source))
+    return named.drop("target_name")
 
 
-def flag_non_states(rows: DataFrame, rules: DataFrame, source: str) -> DataFrame:
-    """Add `is_non_state`: whether `source` names a utility or factory rather than a state."""
+def resolve_history_names(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the `state_name` of the history's `raw_name`, and `is_non_state` for a utility or plant.
+
+    Both come from one join, which Spark can split if a single name fills much of the history.
+    """
+    kind = F.col("rule_kind")
+    by_name = rules.groupBy("raw_name").agg(
+        F.max(F.when(kind == HISTORY_ALIAS, F.col("target_name"))).alias("state_name"),
+        F.bool_or(kind == NON_STATE).alias("is_non_state"),
+    )
     return (
-        rows.join(_targets(rules, NON_STATE, source), source, "left")
-        .withColumn("is_non_state", F.col("_target").isNotNull())
-        .drop("_target")
+        rows.join(by_name, "raw_name", "left")
+        .withColumn("state_name", F.coalesce("state_name", "raw_name"))
+        .fillna(False, ["is_non_state"])
     )
 
 

@@ -19,7 +19,8 @@ def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:
     """The first `limit` rows of each group. Spark cuts every group down before it shuffles."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    # With a hash in front, sorting settles most comparisons without looking at the keys.
+    place = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") <= limit).drop("_place")
 
 

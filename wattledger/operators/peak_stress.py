@@ -1,6 +1,6 @@
 """The peak-stress study: are peaks growing faster than average demand?"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.cluster import concurrently, materialize
@@ -52,14 +52,14 @@ def paired_fy_differences(ratios: DataFrame) -> DataFrame:
     years = ratios.groupBy("grid_code").agg(
         F.get(latest_first, 1).alias("prior_fy"), F.get(latest_first, 0).alias("recent_fy")
     )
-
-    def ratio_in(year: str) -> Column:
-        return F.max(F.when(F.col("fin_year") == F.col(year), F.col("peak_to_avg_ratio")))
-
+    by_year = F.map_from_entries(F.collect_list(F.struct("fin_year", "peak_to_avg_ratio")))
     return (
-        ratios.join(years, "grid_code")
-        .groupBy("grid_code", "state_name", "prior_fy", "recent_fy")
-        .agg(ratio_in("prior_fy").alias("prior_ratio"), ratio_in("recent_fy").alias("recent_ratio"))
+        ratios.groupBy("grid_code", "state_name")
+        .agg(by_year.alias("by_year"))
+        .join(years, "grid_code")
+        .withColumn("prior_ratio", F.try_element_at("by_year", "prior_fy"))
+        .withColumn("recent_ratio", F.try_element_at("by_year", "recent_fy"))
+        .drop("by_year")
         .withColumn("difference", F.col("recent_ratio") - F.col("prior_ratio"))
         .where(F.col("difference").isNotNull())
     )
@@ -87,6 +87,7 @@ def peak_stress_test(differences: DataFrame, alpha: float = inference.ALPHA) ->
     tests = offered(paired_t, "paired_t", "t_statistic", for_normal=True).union(
         offered(signed_rank, "signed_rank", "statistic", for_normal=False)
     )
+    decision = F.when(F.col("p_value") < alpha, "reject").otherwise("fail_to_reject")
     return (
         normality.withColumnRenamed("p_value", "normality_p")
         .join(tests, ["grid_code", "is_normal"])
@@ -100,6 +101,6 @@ def peak_stress_test(differences: DataFrame, alpha: float = inference.ALPHA) ->
             "test_name",
             "statistic",
             "p_value",
-            F.when(F.col("p_value") < alpha, "reject").otherwise("fail_to_reject").alias("decision"),
+            decision.alias("decision"),
         )
     )

@@ -13,13 +13,13 @@ from wattledger.schemas import FACT_KEY, STAGING_KEY
 ALL = "ALL"
 
 # An approximate quantile is off by at most one part in this many of the values.
-_QUANTILE_ACCURACY = 1000
+_QUANTILE_ACCURACY = 500
 
 
 def check_constraints(
     states: DataFrame, facts: DataFrame, weather: DataFrame, staged: DataFrame
 ) -> DataFrame:
-    """The rows that break each key, uniqueness, not-null and reference rule; 0 where none do."""
+    """The rows that break each key, uniqueness, not-null and foreign-key rule; 0 if none do."""
     checks = [
         _check_states(states),
         _check_daily("fact_state_daily", facts, FACT_KEY, "state_id", states),
@@ -54,16 +54,16 @@ def _check_states(states: DataFrame) -> DataFrame:
 
 
 def _check_daily(
-    name: str, rows: DataFrame, key: Sequence[str], reference: str, states: DataFrame
+    name: str, rows: DataFrame, key: Sequence[str], state_key: str, states: DataFrame
 ) -> DataFrame:
     """A state's dates are shuffled as one bit each, in blocks of 64, instead of as one row each."""
     day, size = F.unix_date("report_date"), F.col("size")
     day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.zeroifnull(day), 64))
-    known = states.select(reference, F.lit(True).alias("is_known")).distinct()
+    known = states.select(state_key, F.lit(True).alias("is_known")).distinct()
     blocks = (
-        rows.groupBy(reference, F.shiftright(day, 6), _any_null(key).alias("has_null"))
+        rows.groupBy(state_key, F.shiftright(day, 6), _any_null(key).alias("has_null"))
         .agg(F.count("*").alias("size"), F.bit_count(F.bit_or(day_bit)).alias("keys"))
-        .join(known, reference, "left")
+        .join(known, state_key, "left")
     )
     return _violations(
         name,
@@ -90,7 +90,9 @@ def load_summary(name: str, rows: DataFrame, states: DataFrame) -> DataFrame:
 
     regions = materialize(placed.agg(*totals(F.count("state_id"))))
     total = regions.agg(
-        F.lit(ALL).alias("grid_code"), F.lit(ALL).alias("region_code"), *totals(F.sum("state_count"))
+        F.lit(ALL).alias("grid_code"),
+        F.lit(ALL).alias("region_code"),
+        *totals(F.sum("state_count")),
     )
     return (
         regions.where(F.col("grid_code").isNotNull())

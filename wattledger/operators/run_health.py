@@ -28,11 +28,9 @@ def _was(kind: str) -> Column:
     return F.col("outcome") == kind
 
 
-def _logged_outcomes(runs: DataFrame) -> DataFrame:
-    return runs.select("run_id", "feed", outcome(F.col("download_status") == DOWNLOAD_FAILED))
-
-
-def _count_since_reset(rows: DataFrame, order: WindowSpec, resets: Column, adds: Column) -> DataFrame:
+def _count_since_reset(
+    rows: DataFrame, order: WindowSpec, resets: Column, adds: Column
+) -> DataFrame:
     """Add a counter `_count` that each row may first reset and then add to, and `_was_reset`."""
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total, at_reset = F.col("_total"), F.col("_at_reset")
@@ -73,7 +71,8 @@ def zero_load_monitor(runs: DataFrame) -> DataFrame:
 
     A long log is counted in slices, and each slice then takes over the streak of those before it.
     """
-    sliced = in_slices(_logged_outcomes(runs).distinct(), ["feed"], ["run_id"])
+    outcomes = runs.select("run_id", "feed", outcome(F.col("download_status") == DOWNLOAD_FAILED))
+    sliced = in_slices(outcomes.distinct(), ["feed"], ["run_id"])
     in_slice = Window.partitionBy("feed", SLICE).orderBy("run_id")
     across_slices = Window.partitionBy("feed").orderBy(SLICE)
     carried = (
@@ -98,17 +97,3 @@ def feed_health(judged: DataFrame) -> DataFrame:
         F.max("zero_streak").alias("longest_zero_streak"),
         F.max_by("status", "run_id").alias("last_status"),
     )
-
-
-def final_streaks(runs: DataFrame) -> DataFrame:
-    """Each feed's `zero_streak` at the end of a run log, found without sorting the log."""
-    outcomes, run_id = _logged_outcomes(runs), F.col("run_id")
-    feeds = outcomes.groupBy("feed").agg(F.max(F.when(_was("ok"), run_id)).alias("last_ok"))
-    since_ok = F.when(F.col("last_ok").isNull() | (run_id > F.col("last_ok")), run_id)
-    return (
-        feeds.join(outcomes.where(_was("empty")), "feed")
-        .groupBy("feed")
-        .agg(F.count_distinct(since_ok).alias("zero_streak"))
-        .join(feeds.select("feed"), "feed", "right")
-        .fillna(0)
-    )

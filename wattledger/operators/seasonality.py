@@ -16,7 +16,7 @@ def _components(series: DataFrame, key: str) -> DataFrame:
     return (
         pack_series(series, key, MIN_DAYS)
         .withColumn("parts", stl.weekly_components(F.col("values")))
-        .select(key, "status", "day_count", "first_date", F.posexplode_outer(day).alias("no", "day"))
+        .select("*", F.posexplode_outer(day).alias("no", "day"))
         .select(
             key,
             "status",

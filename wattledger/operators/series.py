@@ -30,7 +30,7 @@ def regularize_series(series: DataFrame, key: str, fill_days: int | None = FILL_
     """One row for every day from a series' first row to its last, with gaps filled in `filled_mu`.
 
     Only the first `fill_days` of a gap are filled (all of it for None): on the straight line across
-    the whole gap, or with the last value if no other follows. Days before the first value stay null.
+    the whole gap, or with the last value if none follows. Days before the first value stay null.
     """
     in_order = Window.partitionBy(key).orderBy("report_date")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

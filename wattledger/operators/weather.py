@@ -87,5 +87,8 @@ def newest_temperatures(screened: DataFrame, mismatches: DataFrame) -> DataFrame
     """The latest answer for each state and date, leaving out every feed with a mismatched city."""
     days = read_weather_json(screened.join(mismatches, "feed", "left_anti"))
     return dedup_keep_last(days, FACT_KEY, ["response_id", "day_no"]).select(
-        *FACT_KEY, "city", "response_id", *(F.col(t).try_cast(QUANTITY).alias(t) for t in TEMPERATURES)
+        *FACT_KEY,
+        "city",
+        "response_id",
+        *(F.col(name).try_cast(QUANTITY).alias(name) for name in TEMPERATURES),
     )

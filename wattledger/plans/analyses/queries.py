@@ -10,7 +10,7 @@ from wattledger.sources.snapshot import Snapshot
 
 
 def national_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily national energy, null when too few states reported; also the view `v_national_daily`."""
+    """Daily national energy, null if too few states reported; also the view `v_national_daily`."""
     data = Snapshot(spark, folder)
     totals = completeness.national_daily(data.facts, data.states)
     return publish.as_view(publish.NATIONAL_VIEW, totals)

@@ -32,7 +32,8 @@ def sliced_dashboard_cards(
 ) -> DataFrame:
     """Each grid's headline measures for its territories over a range of dates."""
     data = Snapshot(spark, folder)
-    cards = dashboard.dashboard_cards(data.facts, data.states, first_date, last_date, F.col("is_ut"))
+    territories = F.col("is_ut")
+    cards = dashboard.dashboard_cards(data.facts, data.states, first_date, last_date, territories)
     return as_doubles(cards).select(
         "grid_code",
         "total_energy_met_mu",

@@ -29,7 +29,7 @@ def clean_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the history export into the staging CSV, and read that back."""
     data = Snapshot(spark, folder)
     workspace = rehearsal(data)
-    backfill.stage_history(workspace, as_history_export(data.history), data.rules, multiline=True)
+    backfill.stage_history(workspace, as_history_export(data.history), data.rules)
     return as_doubles(workspace.state_staging.read().drop("stage_no"))
 
 

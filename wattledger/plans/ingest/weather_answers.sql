@@ -10,7 +10,8 @@ WITH bodies AS (
            json_extract(document, '$.daily.temperature_2m_min[*]') AS lows,
            json_extract(document, '$.daily.temperature_2m_mean[*]') AS means,
            json_type(document, ['$.daily.time', '$.daily.temperature_2m_max',
-                                '$.daily.temperature_2m_min', '$.daily.temperature_2m_mean']) AS kinds
+                                '$.daily.temperature_2m_min', '$.daily.temperature_2m_mean'])
+               AS kinds
     FROM bodies
 )
 SELECT *,

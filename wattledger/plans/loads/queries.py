@@ -35,7 +35,7 @@ def backfill_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Take the history through staging into a new star schema, and read its facts back."""
     data = Snapshot(spark, folder)
     workspace, export = rehearsal(data, copy_warehouse=False), as_history_export(data.history)
-    backfill.backfill_warehouse(workspace, export, data.rules, data.roster, multiline=True)
+    backfill.backfill_warehouse(workspace, export, data.rules, data.roster)
     calendar = workspace.dates.read().withColumnRenamed("date_id", "report_date")
     attributes = ("state_name", "grid_code", "region_code", "fin_year", "season")
     return as_doubles(
@@ -87,8 +87,8 @@ def daily_update_catchup(
 ) -> DataFrame:
     """The daily run for every date missed in a long stop, carrying each feed's streak along."""
     data = Snapshot(spark, folder)
-    workspace, files = rehearsal(data), data.report_files
-    return daily.catch_up(workspace, files, data.rules, data.roster, first_date, last_date, data.runs)
+    inputs = data.report_files, data.rules, data.roster
+    return daily.catch_up(rehearsal(data), *inputs, first_date, last_date, data.runs)
 
 
 def zero_load_monitor(spark: SparkSession, folder: str) -> DataFrame:

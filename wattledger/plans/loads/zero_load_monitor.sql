@@ -7,7 +7,8 @@ WITH runs AS (
     FROM runs
 ), streaks AS (
     SELECT *,
-           count(*) FILTER (loaded = 0) OVER (PARTITION BY feed, spell ORDER BY run_id) AS zero_streak
+           count(*) FILTER (loaded = 0) OVER (PARTITION BY feed, spell ORDER BY run_id)
+               AS zero_streak
     FROM spells
 )
 SELECT run_id, feed,

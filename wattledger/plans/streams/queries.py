@@ -29,7 +29,8 @@ def stream_apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
     data = Snapshot(spark, folder)
     workspace = rehearsal(data)
     through_stream(data.staged, "staged_at", lambda rows: loads.apply_corrections(workspace, rows))
-    return as_doubles(workspace.facts.read().select("report_date", "state_id", "stage_no", *MEASURES))
+    facts = workspace.facts.read()
+    return as_doubles(facts.select("report_date", "state_id", "stage_no", *MEASURES))
 
 
 def stream_weather_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,7 +44,8 @@ def state_trend_slopes(spark: SparkSession, folder: str) -> DataFrame:
 def seasonal_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each grid's last 30 days, forecast from the days before them."""
     fits = forecasts.fit_holdout(_national_series(spark, folder), GRID)
-    return forecasts.seasonal_forecast(run_fits(rehearsal(Snapshot(spark, folder)), fits, GRID), GRID)
+    workspace = rehearsal(Snapshot(spark, folder))
+    return forecasts.seasonal_forecast(run_fits(workspace, fits, GRID), GRID)
 
 
 def forecast_study(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,6 +88,12 @@ def cooling_regression(spark: SparkSession, folder: str) -> DataFrame:
     return cooling.cooling_regression(data.facts, data.weather, data.states)
 
 
+def cooling_fit_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each state's cooling regression can be trusted, judged by its residuals."""
+    data = Snapshot(spark, folder)
+    return cooling.cooling_fit_diagnostics(data.facts, data.weather, data.states)
+
+
 def cooling_threshold_search(spark: SparkSession, folder: str) -> DataFrame:
     """The temperature at which each state's own cooling demand sets in."""
     data = Snapshot(spark, folder)

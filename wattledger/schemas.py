@@ -31,6 +31,9 @@ FACT_KEY = ("state_id", "report_date")
 STAGING_KEY = ("report_date", "state_name")
 REGION_KEY = ("feed", "report_date", "region")
 
+# A feed is a desk that reports for its own states. Input that names none belongs to this one.
+DEFAULT_FEED = "default"
+
 
 def schema(base: StructType | None = None, /, **fields: DataType) -> StructType:
     """A schema of nullable `fields`, after those of `base`."""

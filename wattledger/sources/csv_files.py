@@ -1,12 +1,13 @@
 """Headed CSV files, always read by column name and with a declared schema."""
 
-from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wattledger import schemas
+from wattledger.functions.text import strip
 from wattledger.operators.ordering import number_rows
 
 # Quotes are doubled and cells are written untrimmed, so that any text survives a round trip.
@@ -26,33 +27,28 @@ HISTORY_HEADERS = {
     "Energy Met": "energy_met",
     "Energy Shortage": "energy_shortage",
 }
-DEFAULT_FEED = "default"
 
 
 def read_daily_csv(
-    spark: SparkSession,
-    path: str,
-    types: StructType | None = None,
-    multiline: bool = False,
-    renames: Mapping[str, str] | None = None,
+    spark: SparkSession, path: str | list[str], types: StructType | None = None, **options
 ) -> DataFrame:
     """Read files that share one header. Columns not named in `types` are text.
 
     Spark applies a schema by position, so it is declared in the order that the header gives, and a
-    file with another header is an error. `multiline` allows line breaks inside quoted cells, but
-    keeps a file from being split across tasks.
+    file with another header is an error.
     """
-    options = {**DIALECT, "multiLine": multiline, "enforceSchema": False}
+    # With a null marker that no text uses, an empty cell is null but a quoted one stays empty.
+    reader = spark.read.options(**DIALECT, enforceSchema=False, nullValue="\0", **options)
     declared = {field.name: field.dataType for field in types or []}
-    header = spark.read.options(**options).csv(path).columns
+    header = reader.csv(path).columns
     schema = StructType([StructField(name, declared.get(name, schemas.TEXT)) for name in header])
-    return spark.read.options(**options).schema(schema).csv(path).withColumnsRenamed(renames or {})
+    return reader.schema(schema).csv(path)
 
 
 def _in_input_order(lines: DataFrame, number: str) -> DataFrame:
     """Give every line a `feed` and a `number` that rises through the files, unless it has them."""
     if "feed" not in lines.columns:
-        lines = lines.withColumn("feed", F.lit(DEFAULT_FEED))
+        lines = lines.withColumn("feed", F.lit(schemas.DEFAULT_FEED))
     if number in lines.columns:
         return lines.withColumn(number, F.col(number).cast("long"))
     place = F.struct(
@@ -62,10 +58,26 @@ def _in_input_order(lines: DataFrame, number: str) -> DataFrame:
     return numbered.withColumnRenamed("position", number)
 
 
-def read_history_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """The lines of a history export, cells still text. `line_no` and `feed` columns are optional."""
-    lines = read_daily_csv(spark, path, multiline=multiline, renames=HISTORY_HEADERS)
-    return _in_input_order(lines, "line_no").select(*schemas.HISTORY_ROWS.names)
+@dataclass(frozen=True)
+class HistoryExport:
+    """A CSV file or folder with the history. The columns `line_no` and `feed` are optional.
+
+    `multiline` allows line breaks inside quoted cells, but keeps each file in a single task.
+    `date_format` is a Spark date pattern, for an export whose dates are not YYYY-MM-DD.
+    """
+
+    path: str
+    multiline: bool = False
+    date_format: str | None = None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The export's lines, cells still text."""
+        lines = read_daily_csv(spark, self.path, multiLine=self.multiline)
+        lines = _in_input_order(lines, "line_no").withColumnsRenamed(HISTORY_HEADERS)
+        if self.date_format:
+            iso_date = F.try_to_date(strip("date_text"), self.date_format).cast("string")
+            lines = lines.withColumn("date_text", F.coalesce(iso_date, "date_text"))
+        return lines.select(*schemas.HISTORY_ROWS.names)
 
 
 def write_history_csv(lines: DataFrame, path: str) -> None:
@@ -76,7 +88,7 @@ def write_history_csv(lines: DataFrame, path: str) -> None:
 
 def read_staged_csv(spark: SparkSession, path: str) -> DataFrame:
     """Tidy rows that another tool staged. Without a `stage_no` column, later lines are newer."""
-    rows = read_daily_csv(spark, path, schemas.STAGED_ROWS, renames={"state": "state_name"})
+    rows = read_daily_csv(spark, path, schemas.STAGED_ROWS).withColumnRenamed("state", "state_name")
     return _in_input_order(rows, "stage_no").select(
         "stage_no", "feed", *schemas.STAGING_KEY, *schemas.MEASURES
     )

@@ -18,11 +18,11 @@ def rehearsal(snapshot: Snapshot, copy_warehouse: bool = True) -> Workspace:
     return Workspace(snapshot.spark, root, snapshot if copy_warehouse else None)
 
 
-def as_history_export(lines: DataFrame) -> str:
-    """Write archived history lines as a CSV export, and return its path."""
+def as_history_export(lines: DataFrame) -> csv_files.HistoryExport:
+    """Write archived history lines as a CSV export."""
     path = scratch_folder(lines.sparkSession)
     csv_files.write_history_csv(lines, path)
-    return path
+    return csv_files.HistoryExport(path, multiline=True)
 
 
 def through_landing_folder(files: DataFrame) -> DataFrame:
@@ -30,9 +30,8 @@ def through_landing_folder(files: DataFrame) -> DataFrame:
     root = scratch_folder(files.sparkSession)
     # A folder cannot be named "", "." or "..", so such a part of a path gets a bare % added.
     escaped = F.concat_ws("/", F.url_encode("feed"), F.regexp_replace("path", "%", "%25"))
-    landing.write_files(
-        files.withColumn("path", F.regexp_replace(escaped, r"(?<![^/])(\.{0,2})(?![^/])", "$1%")), root
-    )
+    location = F.regexp_replace(escaped, r"(?<![^/])(\.{0,2})(?![^/])", "$1%")
+    landing.write_files(files.withColumn("path", location), root)
     landed = landing.read_report_folder(files.sparkSession, root)
     path = F.regexp_replace(F.regexp_replace("path", r"\A[^/]*/|%(?![^/])", ""), "%25", "%")
     return landed.withColumns({"feed": F.url_decode(F.rtrim("feed", F.lit("%"))), "path": path})

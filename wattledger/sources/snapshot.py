@@ -1,6 +1,7 @@
 """A folder of Parquet tables, each stored as `<name>.parquet`."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,57 +25,57 @@ class Snapshot:
         rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
         return rows.select(*schema.names)
 
-    @property
+    @cached_property
     def states(self) -> DataFrame:
         """The state dimension."""
         return self._read("dim_state", schemas.DIM_STATE)
 
-    @property
+    @cached_property
     def facts(self) -> DataFrame:
         """The four measures, one row per state and date."""
         return self._read("fact_state_daily", schemas.FACT_STATE_DAILY)
 
-    @property
+    @cached_property
     def weather(self) -> DataFrame:
         """Temperatures, one row per state and date."""
         return self._read("fact_weather_daily", schemas.FACT_WEATHER_DAILY)
 
-    @property
+    @cached_property
     def roster(self) -> DataFrame:
         """The master list of states."""
         return self._read("state_roster", schemas.STATE_ROSTER)
 
-    @property
+    @cached_property
     def rules(self) -> DataFrame:
         """Aliases, map labels and non-states."""
         return self._read("name_rules", schemas.NAME_RULES)
 
-    @property
+    @cached_property
     def cities(self) -> DataFrame:
         """The cities whose weather stands for a state."""
         return self._read("weather_cities", schemas.WEATHER_CITIES)
 
-    @property
+    @cached_property
     def history(self) -> DataFrame:
         """The lines of the history export, cells still text."""
         return spread(self._read("history_rows", schemas.HISTORY_ROWS), "line_no")
 
-    @property
+    @cached_property
     def report_files(self) -> DataFrame:
         """The landed report files, one per row."""
         return spread(self._read("report_files", schemas.REPORT_FILES), "path")
 
-    @property
+    @cached_property
     def staged(self) -> DataFrame:
         """Tidy rows waiting to be loaded."""
         return self._read("staged_rows", schemas.STAGED_ROWS)
 
-    @property
+    @cached_property
     def responses(self) -> DataFrame:
         """The weather service's answers."""
         return self._read("weather_responses", schemas.WEATHER_RESPONSES)
 
-    @property
+    @cached_property
     def runs(self) -> DataFrame:
         """The log of each feed's daily runs."""
         return self._read("load_runs", schemas.LOAD_RUNS)

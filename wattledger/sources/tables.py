@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,17 +12,26 @@ from wattledger import schemas
 from wattledger.cluster import materialize_observing, task_count
 from wattledger.sources import csv_files, folders
 
-PERIOD = "period"
-GRAINS = ("day", "month", "year")
+GRAINS = ("day", "month")
 
-# A table without dates has this one partition, so that it too is replaced only when a write commits.
+# A table without dates has this one partition, so that it too changes only when a write commits.
 _UNDATED = date(1970, 1, 1)
+_PERIOD = "period"
 _BUCKETS_PER_TASK = 2
 
 
+@dataclass(frozen=True)
+class Changes:
+    """Rows computed for an upsert, with their number and the partitions that they fall into."""
+
+    rows: DataFrame
+    count: int
+    periods: tuple[date, ...]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """A folder with one partition per day, month or year. It takes one writer at a time.
+    """A folder with one partition per day or month. It takes one writer at a time.
 
     With a `base`, the table is a copy of those rows made on write: a partition is read from the
     base until it is first changed. If the schema has `revised`, an upsert records in it whether a
@@ -38,126 +47,149 @@ class KeyedTable:
     file_format: str = "parquet"
     base: DataFrame | None = None
 
+    def __post_init__(self):
+        if self.grain not in GRAINS:
+            raise ValueError(f"grain must be one of {GRAINS}, not {self.grain!r}")
+
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         folders.create(self.spark, self.path)
 
     def read(self, periods: Collection[date] | None = None) -> DataFrame:
-        """All rows, or those of the given partitions."""
+        """All rows as they are now, or those of the partitions that begin on the given days."""
         return self._read(periods).drop(self._partition)
 
-    def period(self) -> Column:
-        """A row's partition: the first day of its period."""
-        if self.date_column is None:
-            return F.lit(_UNDATED)
-        day = F.col(self.date_column)
-        return day if self.grain == "day" else F.trunc(day, self.grain)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table by `rows`, which must not be read from it."""
-        sized = self._conform(rows).hint("rebalance", self._partition)
-        self._write(sized.sortWithinPartitions(self._partition, *self.key), "static")
+    def replace(self, rows: DataFrame) -> Changes:
+        """Replace the whole table by `rows`, once they have all been computed."""
+        changes = self.prepare(rows)
+        self._write(self._place(changes.rows, changes.periods), "static")
+        return changes
 
-    def upsert(self, changes: DataFrame, version: Sequence[str] = ()) -> "Upserted":
-        """Insert or replace whole rows, one per key; a null overwrites a value.
+    def upsert(self, rows: DataFrame, version: Sequence[str] = ()) -> Changes:
+        """Insert or replace whole rows, given one per key; a null overwrites a value.
 
-        With `version` columns, a stored row that is greater in them stays. Only the partitions with
-        changes are rewritten, in one shuffle that splits each into buckets to fill the cluster.
+        With `version` columns, a stored row that is greater in them stays.
         """
-        changes, seen = materialize_observing(
-            self._conform(changes),
-            rows=F.count("*"),
+        changes = self.prepare(rows)
+        self.apply(changes, version)
+        return changes
+
+    def prepare(self, rows: DataFrame) -> Changes:
+        """The first half of `upsert`: compute and check the rows, but leave the table alone."""
+        rows, seen = materialize_observing(
+            self._conform(rows),
+            count=F.count("*"),
             periods=F.collect_set(self._partition),
             keyless=F.count_if(F.array_contains(F.array(*map(F.isnull, self.key)), True)),
         )
         if seen["keyless"]:
             raise ValueError(f"{seen['keyless']} rows for {self.path} have a null in {self.key}")
-        done = Upserted(seen["rows"], tuple(seen["periods"]))
-        if done.rows:
-            self._write(self._merge(changes, done.periods, version), "dynamic")
-        return done
-
-    def _merge(
-        self, changes: DataFrame, periods: Sequence[date], version: Sequence[str]
-    ) -> DataFrame:
-        buckets = -(-_BUCKETS_PER_TASK * task_count(self.spark) // len(periods))
-        entity = [name for name in self.key if name != self.date_column]
-        placement = [self._partition, "_bucket"]
-        newest_first = Window.partitionBy(*placement, *self.key).orderBy(
-            *(F.desc(name) for name in (*version, "_is_new"))
-        )
+        return Changes(rows, seen["count"], tuple(seen["periods"]))
+
+    def apply(self, changes: Changes, version: Sequence[str] = ()) -> None:
+        """The second half of `upsert`: rewrite the partitions with changes, in one shuffle."""
+        if not changes.count:
+            return
         is_new = F.col("_is_new")
+        newest_first = Window.partitionBy(self._partition, *self.key, "_bucket").orderBy(
+            *map(F.desc, version), is_new.desc()
+        )
         merged = (
-            self._read(periods)
+            self._read(changes.periods)
             .withColumn("_is_new", F.lit(False))
-            .unionByName(changes.withColumn("_is_new", F.lit(True)))
-            .withColumn("_bucket", F.pmod(F.xxhash64(*entity), F.lit(buckets)))
-            .repartition(*placement)
-            .withColumns(
-                {
-                    "_wins": F.lag(is_new).over(newest_first).isNull(),
-                    "_replaces": F.lead(is_new).over(newest_first).isNotNull(),
-                }
+            .unionByName(changes.rows.withColumn("_is_new", F.lit(True)))
+            .transform(self._place, changes.periods)
+            .select(
+                "*",
+                F.lag(is_new).over(newest_first).isNull().alias("_wins"),
+                F.lead(is_new).over(newest_first).isNotNull().alias("_replaces"),
             )
             .where("_wins")
         )
         if "revised" in self.schema.names:
             revised = F.when(is_new, F.col("_replaces")).otherwise(F.col("revised"))
             merged = merged.withColumn("revised", revised)
-        return merged.select(*self.schema.names, self._partition)
+        self._write(merged, "dynamic")
+
+    def _place(self, rows: DataFrame, periods: Collection[date]) -> DataFrame:
+        """Shuffle rows to their writers, splitting partitions by key until all tasks have work."""
+        tasks = task_count(self.spark)
+        buckets = -(-_BUCKETS_PER_TASK * tasks // max(len(periods), 1))
+        entity = [name for name in self.key if name != self.date_column]
+        rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*entity), F.lit(buckets)))
+        if buckets == 1:
+            return rows.repartition(tasks, self._partition)
+        # Without a fixed count, Spark merges the buckets of a small table back into few files.
+        return rows.repartition(self._partition, "_bucket")
 
     @property
     def _partition(self) -> str:
-        return f"{PERIOD}_{self.grain}" if self.date_column else PERIOD
+        return f"{_PERIOD}_{self.grain}" if self.date_column else _PERIOD
 
-    def _stored_periods(self) -> list[date]:
-        found = [
-            name.partition("=")
-            for name in folders.child_names(self.spark, self.path)
-            if name.startswith(PERIOD)
-        ]
-        if any(column != self._partition for column, _, _ in found):
+    def _period(self) -> Column:
+        if self.date_column is None:
+            return F.lit(_UNDATED)
+        day = F.col(self.date_column)
+        return day if self.grain == "day" else F.trunc(day, "month")
+
+    def _lies_in(self, periods: Collection[date]) -> Column:
+        """A condition on the date itself, which Parquet can use to skip rows of the base."""
+        if self.date_column is None or self.grain == "day":
+            return self._period().isin(list(periods))
+        starts = {}
+        for month in sorted(periods):
+            starts[(month + timedelta(31)).replace(day=1)] = starts.pop(month, month)
+        day, inside = F.col(self.date_column), F.lit(False)
+        for end, start in starts.items():
+            inside |= (day >= start) & (day < end)
+        return inside
+
+    def _stored_periods(self) -> set[date]:
+        names = folders.child_names(self.spark, self.path)
+        found = [name.split("=") for name in names if name.startswith(_PERIOD)]
+        if any(column != self._partition for column, _ in found):
             raise ValueError(f"{self.path} is not partitioned by {self.grain}")
-        return [date.fromisoformat(value) for _, _, value in found]
+        return {date.fromisoformat(value) for _, value in found}
 
     def _read(self, periods: Collection[date] | None) -> DataFrame:
-        stored, period = self._stored_periods(), F.col(self._partition)
-        rows = self._read_files() if stored else self._conform(self.spark.range(0).limit(0))
-        if self.base is not None:
-            base = self.base
-            if periods and self.date_column:
-                base = base.where(F.col(self.date_column) >= min(periods))
-            rows = rows.unionByName(self._conform(base).where(~period.isin(stored)))
-        return rows if periods is None else rows.where(period.isin(list(periods)))
-
-    def _read_files(self) -> DataFrame:
+        stored = self._stored_periods()
+        rows = self._read_files(stored if periods is None else stored & set(periods))
+        if self.base is None:
+            return rows
+        if periods is None:
+            unchanged = ~self._lies_in(stored)
+        else:
+            unchanged = self._lies_in(set(periods) - stored)
+        return rows.unionByName(self._conform(self.base.where(unchanged)))
+
+    def _read_files(self, periods: Collection[date]) -> DataFrame:
+        if not periods:
+            return self._conform(self.spark.range(0).limit(0))
         schema = schemas.schema(self.schema, **{self._partition: schemas.DATE})
+        paths = [f"{self.path}/{self._partition}={period}" for period in sorted(periods)]
         if self.file_format == "csv":
-            rows = csv_files.read_daily_csv(self.spark, self.path, schema, multiline=True)
+            rows = csv_files.read_daily_csv(
+                self.spark, paths, schema, multiLine=True, basePath=self.path
+            )
         else:
-            rows = self.spark.read.schema(schema).parquet(self.path)
-        return rows.select(*schema.names)
+            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        return rows.selectExpr(*schema.names)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns and the partition; a column that `rows` lacks is null."""
-        given = set(rows.columns)
+        given = {name: name for name in rows.columns}
         columns = [
-            (F.col(field.name) if field.name in given else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
+            f"CAST({given.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) {field.name}"
             for field in self.schema
         ]
-        return rows.select(*columns).withColumn(self._partition, self.period())
+        return rows.selectExpr(*columns).withColumn(self._partition, self._period())
 
     def _write(self, rows: DataFrame, overwrite: str) -> None:
         options = csv_files.DIALECT if self.file_format == "csv" else {}
-        writer = rows.write.mode("overwrite").options(partitionOverwriteMode=overwrite, **options)
-        writer.partitionBy(self._partition).save(self.path, self.file_format)
-
-
-@dataclass(frozen=True)
-class Upserted:
-    """How many rows an upsert was given, and the partitions that they fell into."""
-
-    rows: int = 0
-    periods: tuple[date, ...] = ()
+        (
+            rows.selectExpr(*self.schema.names, self._partition)
+            .write.mode("overwrite")
+            .options(partitionOverwriteMode=overwrite, **options)
+            .partitionBy(self._partition)
+            .save(self.path, self.file_format)
+        )

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,12 @@ STORED_FACTS = schema(
     schemas.FACT_STATE_DAILY, revised=FLAG, feed=TEXT, stage_no=LONG, landed_at=INSTANT, path=TEXT
 )
 STORED_WEATHER = schema(schemas.FACT_WEATHER_DAILY, revised=FLAG, city=TEXT, response_id=LONG)
-STATE_STAGING = schema(report_date=DATE, state_name=TEXT, feed=TEXT, stage_no=LONG, **MEASURE_FIELDS)
-REGION_STAGING = schema(feed=TEXT, report_date=DATE, region=TEXT, is_national=FLAG, **MEASURE_FIELDS)
+STATE_STAGING = schema(
+    report_date=DATE, state_name=TEXT, feed=TEXT, stage_no=LONG, **MEASURE_FIELDS
+)
+REGION_STAGING = schema(
+    feed=TEXT, report_date=DATE, region=TEXT, is_national=FLAG, **MEASURE_FIELDS
+)
 
 
 @dataclass(frozen=True)
@@ -68,36 +73,36 @@ class Workspace:
             base=base,
         )
 
-    @property
+    @cached_property
     def states(self) -> KeyedTable:
         """The state dimension."""
         base = self.base and self.base.states
         return self.table("warehouse/dim_state.parquet", schemas.DIM_STATE, ["state_id"], base=base)
 
-    @property
+    @cached_property
     def dates(self) -> KeyedTable:
         """The date dimension."""
         return self.table("warehouse/dim_date.parquet", schemas.DIM_DATE, ["date_id"])
 
-    @property
+    @cached_property
     def facts(self) -> KeyedTable:
         """The four measures by state and date."""
         path, base = "warehouse/fact_state_daily.parquet", self.base and self.base.facts
         return self.table(path, STORED_FACTS, schemas.FACT_KEY, "report_date", base)
 
-    @property
+    @cached_property
     def weather(self) -> KeyedTable:
         """Temperatures by state and date."""
         path, base = "warehouse/fact_weather_daily.parquet", self.base and self.base.weather
         return self.table(path, STORED_WEATHER, schemas.FACT_KEY, "report_date", base)
 
-    @property
+    @cached_property
     def state_staging(self) -> KeyedTable:
         """Tidy state rows from the history and the reports."""
         key = schemas.STAGING_KEY
         return self.table("staging/state_daily.csv", STATE_STAGING, key, "report_date")
 
-    @property
+    @cached_property
     def region_staging(self) -> KeyedTable:
         """The reports' subtotals and totals."""
         key = schemas.REGION_KEY

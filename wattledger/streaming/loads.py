@@ -27,7 +27,7 @@ def incremental_load(
     """Parse, vet and load report files as they land. The file that landed last wins.
 
     A file that fails, or names a state off the roster, is logged and loads nothing. The log
-    `report_batches` holds the rows that each batch brought.
+    `report_batches` counts the rows that each batch wrote.
     """
 
     def apply(batch: DataFrame, run: str) -> None:
@@ -41,8 +41,9 @@ def incremental_load(
             lambda: workspace.log(FAILURE_LOG, reports.failed_files(vetted), run),
             lambda: workspace.log(MISMATCH_LOG, reports.reconcile_totals(parsed), run),
         )
-        loaded = F.lit(load.rows).cast("long").alias("rows_loaded")
-        workspace.summarize("report_batches", vetted.agg(F.count("*").alias("files"), loaded), run)
+        summary = load.written().agg(F.count("*").alias("rows_loaded"))
+        file_count = vetted.agg(F.count("*")).scalar()
+        workspace.summarize("report_batches", summary.withColumn("files", file_count), run)
 
     return start_stream(workspace, "reports", files, apply, every)
 

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger import schemas
-from wattledger.cluster import materialize
 from wattledger.operators import completeness, run_health, staging
 from wattledger.operators.completeness import GRID_DAY
 from wattledger.schemas import DATE, DOUBLE, LONG, QUANTITY, TEXT, schema
 from wattledger.sources.tables import KeyedTable
 from wattledger.sources.workspace import Workspace
-from wattledger.streaming.runner import start_stream
+from wattledger.streaming.runner import remember, start_stream
 
 _LATEST_ENERGY = schema(
     report_date=DATE, state_name=TEXT, grid_code=TEXT, stage_no=LONG, energy_met_mu=QUANTITY
@@ -46,9 +45,9 @@ def track_national_totals(
     latest = workspace.table(path, _LATEST_ENERGY, schemas.STAGING_KEY, "report_date")
 
     def apply(batch: DataFrame, run: str) -> None:
-        listed = batch.join(roster.select("state_name", "grid_code"), "state_name")
-        changed = latest.upsert(staging.newest_staged(listed), ["stage_no"])
-        touched = listed.select(*GRID_DAY).distinct()
+        listed = staging.newest_staged(batch).join(roster, "state_name")
+        changed = latest.upsert(listed, ["stage_no"])
+        touched = changed.rows.select(*GRID_DAY).distinct()
         figures = latest.read(changed.periods).join(touched, GRID_DAY, "left_semi")
         national_totals(workspace).upsert(completeness.national_daily(figures, roster))
 
@@ -66,13 +65,12 @@ def watch_runs(workspace: Workspace, runs: DataFrame, every: str | None = None)
     A late run can split or join any earlier streak, so the runs seen are kept, and the feeds that a
     batch touches are judged anew from them.
     """
-    seen = workspace.table("status/seen_runs.parquet", schemas.LOAD_RUNS, ["run_id"], "target_date")
 
     def apply(batch: DataFrame, run: str) -> None:
-        seen.upsert(batch.distinct())
-        touched = seen.read().join(batch.select("feed").distinct(), "feed", "left_semi")
-        health = materialize(run_health.feed_health(run_health.zero_load_monitor(touched)))
-        feed_health(workspace).upsert(health)
+        seen = remember(workspace, "seen_runs", batch, run)
+        touched = seen.join(batch.select("feed").distinct(), "feed", "left_semi")
+        judged = run_health.zero_load_monitor(touched)
+        health = feed_health(workspace).upsert(run_health.feed_health(judged)).rows
         failing = health.where(health.zero_streak >= run_health.FAILING_STREAK)
         workspace.log("failing_feeds", failing, run)
 

@@ -21,13 +21,21 @@ def start_stream(
 ) -> StreamingQuery:
     """Call `apply(batch, run)` for each batch, going on from where the stream last stopped.
 
-    `run` names the batch and is the same when it is replayed. With an interval such as "5 minutes"
-    as `every` the stream keeps running; without, it ends when it has caught up.
+    `run` names the batch, sorts after those before it and stays the same on a replay. With an
+    interval such as "5 minutes" as `every` the stream keeps running; without, it ends when it has
+    caught up.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
-        rows.writeStream.foreachBatch(lambda batch, number: apply(batch, f"{name}-{number}"))
+        rows.writeStream.foreachBatch(lambda batch, number: apply(batch, f"{name}-{number:010}"))
         .option("checkpointLocation", f"{workspace.root}/streams/{name}")
         .trigger(**trigger)
         .start()
     )
+
+
+def remember(workspace: Workspace, name: str, batch: DataFrame, run: str) -> DataFrame:
+    """Keep a batch under `name`, once even if replayed, and read all kept rows with their `run`."""
+    folder = f"{workspace.root}/status/{name}"
+    batch.write.mode("overwrite").parquet(f"{folder}/run={run}")
+    return workspace.spark.read.schema(batch.schema).parquet(folder)

@@ -1,25 +1,21 @@
 """A live list of demand spikes that stays right when reports come late.
 
-Spark's state store remembers each state's peaks, twelve bytes a day. For each batch it gives back
-only the stretch around the new reports, and the batch operator judges that stretch.
+A report of any age changes the baseline of the reports after it, so all peaks seen so far have to
+be kept. They are appended to a table rather than held in executor memory, and each batch judges
+anew only the states it touches, from their earliest new report on.
 """
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from wattledger.functions.quantities import from_ticks, to_ticks
+from wattledger.cluster import broadcast_if_small
 from wattledger.operators.dimensions import with_state
 from wattledger.operators.peaks import BASELINE_REPORTS, judge_spikes, rolling_max
 from wattledger.schemas import DATE, DOUBLE, FACT_KEY, FLAG, LONG, schema
 from wattledger.sources.tables import KeyedTable
 from wattledger.sources.workspace import Workspace
-from wattledger.streaming.runner import start_stream
+from wattledger.streaming.runner import remember, start_stream
 
 # A spike that a late report withdraws keeps its row, with `is_spike` no longer true.
 _VERDICTS = schema(
@@ -30,10 +26,6 @@ _VERDICTS = schema(
     is_30_report_high=FLAG,
     is_spike=FLAG,
 )
-_REPORT = np.dtype([("day", "<i4"), ("ticks", "<i8")])
-
-# Stands for a null peak, since pandas would turn whole numbers with nulls into inexact floats.
-_NO_PEAK = -(2**63)
 
 
 def _verdicts(workspace: Workspace) -> KeyedTable:
@@ -42,68 +34,60 @@ def _verdicts(workspace: Workspace) -> KeyedTable:
 
 def live_spikes(workspace: Workspace) -> DataFrame:
     """The spikes as they stand after the last batch."""
-    return with_state(_verdicts(workspace).read().where("is_spike"), workspace.states.read()).select(
+    spikes = _verdicts(workspace).read().where("is_spike")
+    return with_state(spikes, workspace.states.read()).select(
         "state_name", "report_date", "peak_demand_mw", "threshold_mw", "is_30_report_high"
     )
 
 
-def track_spikes(workspace: Workspace, facts: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Judge each arriving fact, and again the later days whose baseline it changes."""
+def track_spikes(
+    workspace: Workspace, facts: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Judge each arriving fact, and again the later days whose baseline it changes.
+
+    A fact that comes again in a later batch replaces the earlier one.
+    """
     verdicts = _verdicts(workspace)
-    stretches = (
-        facts.select(
-            "state_id",
-            F.unix_date("report_date").alias("day"),
-            F.coalesce(to_ticks("peak_demand_mw").cast("long"), F.lit(_NO_PEAK)).alias("ticks"),
-        )
-        .groupBy("state_id")
-        .applyInPandasWithState(
-            _recall_neighbours,
-            "state_id bigint, day int, ticks bigint, is_affected boolean",
-            "reports binary",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
 
     def apply(batch: DataFrame, run: str) -> None:
-        peaks = batch.select(
-            "state_id",
-            F.date_from_unix_date("day").alias("report_date"),
-            from_ticks(F.nullif("ticks", F.lit(_NO_PEAK))).alias("peak_demand_mw"),
-            "is_affected",
-        )
+        seen = remember(workspace, "seen_peaks", batch.select(*FACT_KEY, "peak_demand_mw"), run)
+        stretches = _stretches(seen, run)
         listed = verdicts.read().where("is_spike").select(*FACT_KEY, F.lit(True).alias("is_listed"))
         verdicts.upsert(
-            judge_spikes(peaks)
-            .withColumn("is_30_report_high", F.col("peak_demand_mw") >= rolling_max())
-            .where("is_affected")
+            judge_spikes(stretches.withColumn("recent_high", rolling_max()))
+            .withColumn("is_30_report_high", F.col("peak_demand_mw") >= F.col("recent_high"))
+            .where(F.col("report_date") >= F.col("changed_from"))
             .join(listed, list(FACT_KEY), "left")
             .where(F.col("is_spike") | F.col("is_listed"))
         )
 
-    return start_stream(workspace, "spikes", stretches, apply, every)
-
-
-def _recall_neighbours(
-    key: tuple[int], batches: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Remember a state's new reports, and give those within one baseline of any of them."""
-    arrived = [np.rec.fromarrays([b["day"], b["ticks"]], dtype=_REPORT) for b in batches]
-    arrived_count = sum(map(len, arrived))
-    reports = np.concatenate([*arrived, np.frombuffer(state.get[0] if state.exists else b"", _REPORT)])
-    _, sources = np.unique(reports["day"], return_index=True)
-    reports = reports[sources]
-    state.update((reports.tobytes(),))
-
-    reach = np.convolve(sources < arrived_count, np.ones(BASELINE_REPORTS + 1)) > 0
-    affected, in_a_baseline = reach[: len(reports)], reach[BASELINE_REPORTS:]
-    wanted = affected | in_a_baseline
-    yield pd.DataFrame(
-        {
-            "state_id": key[0],
-            "day": reports["day"][wanted],
-            "ticks": reports["ticks"][wanted],
-            "is_affected": affected[wanted],
-        }
+    return start_stream(workspace, "spikes", facts, apply, every)
+
+
+def _stretches(seen: DataFrame, run: str) -> DataFrame:
+    """Each touched state's peaks, from a full baseline before its `changed_from` date on.
+
+    A baseline counts reports, not days, so monthly counts tell how far back it reaches.
+    """
+    day, month, state = F.col("report_date"), F.col("month"), Window.partitionBy("state_id")
+    day_bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth(day) - 1)
+    before_change = F.when(F.last_day(month) < F.col("changed_from"), F.col("reports"))
+    reach = (
+        seen.groupBy("state_id", F.trunc(day, "month").alias("month"))
+        .agg(
+            F.bit_count(F.bit_or(day_bit)).alias("reports"),
+            F.min(F.when(F.col("run") == run, day)).alias("changed_from"),
+        )
+        .withColumn("changed_from", F.min("changed_from").over(state))
+        .where(F.isnotnull("changed_from"))
+        .withColumn("baseline", F.sum(before_change).over(state.orderBy(month.desc())))
+        .groupBy("state_id", "changed_from")
+        .agg(F.max(F.when(F.col("baseline") >= BASELINE_REPORTS, month)).alias("read_from"))
+    )
+    in_order = state.orderBy(day, "run", "peak_demand_mw")
+    return (
+        seen.join(broadcast_if_small(reach), "state_id")
+        .where(F.isnull("read_from") | (day >= F.col("read_from")))
+        .withColumn("is_replaced", F.lead(day).over(in_order).eqNullSafe(day))
+        .where(~F.col("is_replaced"))
     )
