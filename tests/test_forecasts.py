@@ -1,6 +1,7 @@
 """Forecasts: recovery of known coefficients, held-out accuracy, and the scores built on them."""
 
 from datetime import timedelta
+from statistics import fmean
 
 import numpy as np
 import pytest

@@ -31,7 +31,8 @@ def test_a_load_refuses_whole_feeds_and_is_finished_by_a_rerun(make, workspace,
     assert (no_facts, *map(len, dimensions)) == ([], 2, 3)
     for action in ("inserted", "updated"):
         load = warehouse.load_staged(workspace, arrived, roster)
-        assert rows(load.table_with_actions(), "action") == [(action,)] * load.rows
+        assert (load.rows, load.refusals) == (2, 1)
+        assert rows(load.table_with_actions(), "action") == [(action,)] * 2
         assert contents(workspace) == [[(1, day(0), 1), (2, day(2), 2)], *dimensions]
     logged = rows(workspace.read_log("refused_names"), "feed", "state_name")
     assert set(logged) == {("X", "* provisional")}

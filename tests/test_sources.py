@@ -47,6 +47,18 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(make, workspace):
     assert rows(table.read(), *VALUES) == [(1, day(0), 1), (2, day(0), 2)]
 
 
+def test_a_partition_caught_in_the_middle_of_its_swap_is_not_lost(make, workspace):
+    table = workspace.facts
+    table.upsert(make.facts(fact(1, 0, 1), fact(2, 0, 2)))
+    # What a writer leaves if it dies after deleting a partition and before moving the new one in.
+    staging = Path(table.path, ".spark-staging-1")
+    staging.mkdir()
+    (staging / "_SUCCESS").touch()
+    Path(table.path, "period_month=2024-01-01").rename(staging / "period_month=2024-01-01")
+    table.upsert(make.facts(fact(1, 0, 9)))
+    assert rows(table.read(), *VALUES) == [(1, day(0), 9), (2, day(0), 2)]
+
+
 def test_null_keys_and_another_grain_are_refused(make, workspace):
     with pytest.raises(ValueError, match="have a null"):
         workspace.facts.upsert(make.facts({"state_id": 1}))

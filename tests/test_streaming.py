@@ -93,7 +93,7 @@ def test_a_withdrawn_figure_closes_the_gate_despite_a_stop(make, workspace, deli
     assert rows(monitors.national_totals(workspace).read()) == [("G", day(0), None, 1)]
 
 
-def test_a_late_run_splits_a_streak(make, workspace, deliver):
+def test_a_streak_goes_on_across_batches_until_a_late_run_splits_it(make, workspace, deliver):
     def start(runs):
         return monitors.watch_runs(workspace, runs)
 
@@ -101,10 +101,11 @@ def test_a_late_run_splits_a_streak(make, workspace, deliver):
         when = {"run_at": hour(run_id), "target_date": day(run_id), "download_status": "downloaded"}
         return when | {"run_id": run_id, "feed": "F", "rows_loaded": loaded}
 
-    deliver(start, make.runs(run(1, 0), run(3, 0)))
-    assert rows(monitors.feed_health(workspace).read()) == [("F", 2, 0, 1, 2, 2, "fail")]
+    deliver(start, make.runs(run(1, 0)))
+    deliver(start, make.runs(run(3, 0)))
+    assert rows(monitors.feed_health(workspace).read()) == [("F", 2, 0, 1, 2, 2, "fail", 3)]
     deliver(start, make.runs(run(2, 7), run(3, 0)))
-    assert rows(monitors.feed_health(workspace).read()) == [("F", 3, 0, 0, 1, 1, "warn")]
+    assert rows(monitors.feed_health(workspace).read()) == [("F", 3, 0, 0, 1, 1, "warn", 3)]
     assert rows(workspace.read_log("failing_feeds"), "feed") == [("F",)]
 
 

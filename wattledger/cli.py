@@ -41,14 +41,16 @@ class Commands:
         """Clean a history export into staging."""
         backfill.stage_history(self.workspace, self._export(), self.config.rules)
 
-    def backfill(self) -> None:
+    def backfill(self) -> int:
         """Clean a history export and load it into a new warehouse."""
         rules, roster = self.config.rules, self.config.roster
-        _tell(backfill.backfill_warehouse(self.workspace, self._export(), rules, roster))
+        return _conclude(backfill.backfill_warehouse(self.workspace, self._export(), rules, roster))
 
     def missing_reports(self) -> None:
         """List the report files that a range of dates still lacks."""
         feeds, dates = daily.recorded_runs(self.workspace).read(), self.options.dates
+        if self.feed:
+            feeds = self.spark.createDataFrame([(self.feed,)], "feed string")
         self._show(reports.list_missing_reports(self.workspace, self._files(), feeds, *dates))
 
     def stage_reports(self) -> None:
@@ -59,19 +61,20 @@ class Commands:
         else:
             reports.stage_archive(self.workspace, folder, self.config.rules, self.feed)
 
-    def load(self) -> None:
+    def load(self) -> int:
         """Load the staged rows, or those of another CSV, into the warehouse."""
         if self.options.csv:
             staged = csv_files.read_staged_csv(self.spark, self.options.csv)
         else:
             staged = self.workspace.state_staging.read()
-        _tell(warehouse.load_staged(self.workspace, staged, self.config.roster, self.options.since))
+        roster, since = self.config.roster, self.options.since
+        return _conclude(warehouse.load_staged(self.workspace, staged, roster, since))
 
-    def load_weather(self) -> None:
+    def load_weather(self) -> int:
         """Load the weather answers in a folder that has one folder per city."""
         responses = landing.read_weather_folder(self.spark, self.options.landing)
         cities, since = self.config.cities, self.options.since
-        _tell(weather.load_weather(self.workspace, responses, cities, since))
+        return _conclude(weather.load_weather(self.workspace, responses, cities, since))
 
     def daily(self) -> int:
         """Load each feed's report of one date; exit with 1 on a fault, but not on an outage."""
@@ -140,8 +143,9 @@ class Commands:
         return runs.agg(F.max("exit_code")).first()[0] or 0
 
 
-def _tell(load: warehouse.Load) -> None:
-    print(f"{load.rows} rows upserted")
+def _conclude(load: warehouse.Load) -> int:
+    print(f"{load.rows} rows upserted; {load.refusals} names or cities refused")
+    return int(load.refusals > 0)
 
 
 def build_parser() -> argparse.ArgumentParser:

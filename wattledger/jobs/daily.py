@@ -126,8 +126,7 @@ def _carried_streaks(
     recorded = recorded_runs(workspace).read().where(F.col("target_date") < first_date)
     known = recorded.unionByName(files.select("feed").distinct(), allowMissingColumns=True)
     if earlier_runs is not None:
-        logged = run_health.feed_health(run_health.zero_load_monitor(earlier_runs))
-        known = known.unionByName(logged, allowMissingColumns=True)
+        known = known.unionByName(run_health.feed_health(earlier_runs), allowMissingColumns=True)
     latest = dedup_keep_last(known, ["feed"], ["target_date", "zero_streak"])
     return latest.select("feed", F.col("zero_streak").alias("carried_streak"))
 

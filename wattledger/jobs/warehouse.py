@@ -5,7 +5,7 @@ is an upsert, so a load that stopped halfway is finished by running it again.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 from functools import partial
 
@@ -20,12 +20,16 @@ from wattledger.sources.workspace import Workspace
 
 @dataclass(frozen=True)
 class Load:
-    """One upsert into a fact table: its stamp, how many rows it brought and where they went."""
+    """One upsert into a fact table: its stamp, how many rows it brought and where they went.
+
+    `refusals` counts the unknown names or mismatched cities for which feeds were left out.
+    """
 
     table: KeyedTable
     loaded_at: datetime | None = None
     rows: int = 0
     periods: tuple[date, ...] = ()
+    refusals: int = 0
 
     def written(self) -> DataFrame:
         """The rows that this load wrote, read back."""
@@ -61,6 +65,7 @@ def register_tables(workspace: Workspace) -> dict[str, DataFrame]:
 
 def upsert_state_dim(workspace: Workspace, roster: DataFrame) -> DataFrame:
     """Apply the roster to the stored dimension, and return all states with their `action`."""
+    workspace.states.recover()
     states = materialize(dimensions.build_state_dim(workspace.states.read(), roster))
     workspace.states.upsert(states.where(F.col("action") != "kept"))
     return states
@@ -68,6 +73,7 @@ def upsert_state_dim(workspace: Workspace, roster: DataFrame) -> DataFrame:
 
 def upsert_date_dim(workspace: Workspace, dated: DataFrame) -> None:
     """Extend the stored calendar over the dates of `dated`, leaving no gap to the stored ones."""
+    workspace.dates.recover()
     stored = workspace.dates.read()
     known = dated.select("report_date").union(stored.select("date_id"))
     calendar = dimensions.build_date_dim(known)
@@ -86,6 +92,7 @@ def load_rows(
     """Load rows whose names are all on the roster. Without rows, nothing is written."""
 
     def roster_changes() -> Changes | None:
+        workspace.states.recover()
         stored = workspace.states.read()
         if roster.join(stored, list(dimensions.STATE_ATTRIBUTES), "left_anti").isEmpty():
             return None
@@ -96,12 +103,12 @@ def load_rows(
     )
     if not seen["count"]:
         return Load(workspace.facts)
-    create_star_schema(workspace)
     concurrently(
         workspace.spark,
         lambda: new_states and workspace.states.apply(new_states),
         lambda: upsert_date_dim(workspace, rows),
     )
+    create_star_schema(workspace)
     return upsert_facts(workspace, rows, version)
 
 
@@ -124,4 +131,4 @@ def load_staged(
         held = quality.load_summary("fact_state_daily", load.table.read(), workspace.states.read())
         upserted = F.lit(load.rows).cast("long")
         workspace.summarize("loads", held.withColumn("rows_upserted", upserted))
-    return load
+    return replace(load, refusals=seen["count"])

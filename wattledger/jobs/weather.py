@@ -1,6 +1,7 @@
 """Loading the weather service's answers into the weather table."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -58,4 +59,4 @@ def load_weather(
     )
     listed = cities.agg(F.count("*")).scalar()
     workspace.summarize("weather_loads", summary.withColumn("cities_listed", listed))
-    return load
+    return replace(load, refusals=mismatches.count())

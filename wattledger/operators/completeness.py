@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.cluster import broadcast_if_small
+from wattledger.functions import day_sets
 from wattledger.functions.quantities import rounded_ratio
 from wattledger.operators.dimensions import calendar_span, date_bounds, with_state
 
@@ -52,9 +53,27 @@ def national_daily(
 
 
 def _gap_days(facts: DataFrame, states: DataFrame, min_share: Fraction) -> DataFrame:
-    """The incomplete grid days. They are rare, so they are the cheap side to join to the facts."""
-    days = grid_days(facts, states, min_share=min_share)
-    return broadcast_if_small(days.where(~F.col("is_complete_day")).select(*GRID_DAY))
+    """Each grid's incomplete days, as one set of `gaps` per block of days that has any.
+
+    That is usually small enough to broadcast. If not, a shuffle by block keeps a state's successive
+    days together, so that they can still be summed before the next shuffle.
+    """
+    day_number = F.unix_date("report_date")
+    return broadcast_if_small(
+        grid_days(facts, states, min_share=min_share)
+        .where(~F.col("is_complete_day"))
+        .groupBy("grid_code", day_sets.block(day_number).alias("block"))
+        .agg(F.bit_or(day_sets.bit(day_number)).alias("gaps"))
+    )
+
+
+def _flag_gap_days(facts: DataFrame, gaps: DataFrame) -> DataFrame:
+    day_number = F.unix_date("report_date")
+    return (
+        facts.withColumn("block", day_sets.block(day_number))
+        .join(gaps, ["grid_code", "block"], "left")
+        .withColumn("is_gap_day", day_sets.contains(F.col("gaps"), day_number))
+    )
 
 
 def gate_facts(
@@ -64,9 +83,8 @@ def gate_facts(
 
     Pass whole grids and filter by state afterwards, or the filter will close the gate.
     """
-    gaps = _gap_days(facts, states, min_share).withColumn("_gap", F.lit(True))
-    complete = F.col("_gap").isNull()
-    return facts.join(gaps, GRID_DAY, "left").select(
+    complete = ~F.col("is_gap_day")
+    return _flag_gap_days(facts, _gap_days(facts, states, min_share)).select(
         *facts.columns,
         F.when(complete, F.col("energy_met_mu")).alias("gated_energy"),
         F.when(complete, F.col("energy_shortage_mu")).alias("gated_shortage"),
@@ -98,17 +116,18 @@ def gap_day_survivors(
     """The states that still give a value on days when their grid's data collapses."""
     gaps = _gap_days(facts, states, min_share)
     survivors = (
-        facts.where(F.col("energy_met_mu").isNotNull())
-        .join(gaps, GRID_DAY, "left_semi")
+        _flag_gap_days(facts, gaps)
+        .where(F.col("is_gap_day") & F.col("energy_met_mu").isNotNull())
         .groupBy("grid_code", "state_id")
         .agg(
             F.count("*").alias("days_survived"),
             F.count_if(F.col("energy_met_mu") == 0).alias("zero_value_days"),
         )
     )
+    gap_counts = gaps.groupBy("grid_code").agg(F.sum(F.bit_count("gaps")).alias("gap_days"))
     return (
         with_state(survivors, states)
-        .join(gaps.groupBy("grid_code").agg(F.count("*").alias("gap_days")), "grid_code")
+        .join(gap_counts, "grid_code")
         .select(
             "grid_code",
             "state_name",

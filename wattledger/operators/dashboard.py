@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions import dates
+from wattledger.functions import dates, day_sets
 from wattledger.functions.quantities import ratio
 from wattledger.operators.completeness import GRID_DAY, MIN_REPORTING_SHARE, gate_facts, grid_days
 from wattledger.operators.dimensions import with_state
@@ -20,10 +20,9 @@ from wattledger.operators.measures import (
 )
 from wattledger.schemas import FACT_KEY, MEASURES
 
-# A set of a year's days is held as one bit a day in six 64-bit words. Unlike distinct counts, such
-# sets can be merged from states into regions and grids without going back to the facts.
-_WORD_BITS = 64
-_DAY_WORDS = [f"days_{word}" for word in range(6)]
+# The columns that hold the set of a year's days. Unlike distinct counts, such sets can be merged
+# from states into regions and grids without going back to the facts.
+_YEAR_BLOCKS = [f"days_{block}" for block in range(366 // day_sets.BLOCK_DAYS + 1)]
 
 
 def dashboard_daily(
@@ -73,7 +72,7 @@ def yearly_measures(
     )
     member = ["grid_code", "level", "member"]
     sums = ("energy", "shortage", "base", "closing_energy", "carried_energy")
-    day_sets = ("closing_days", "carried_days", *_DAY_WORDS)
+    sets = ("closing_days", "carried_days", *_YEAR_BLOCKS)
     years = (
         _state_years(gate_facts(facts, states, min_share), calendar_end(facts))
         .join(states.select("state_id", "state_name", "region_code"), "state_id", "left")
@@ -83,7 +82,7 @@ def yearly_measures(
         .agg(
             F.max("peak").alias("peak"),
             *(F.sum(name).alias(name) for name in sums),
-            *(F.bit_count(F.zeroifnull(F.bit_or(name))).alias(name) for name in day_sets),
+            *(F.bit_count(F.zeroifnull(F.bit_or(name))).alias(name) for name in sets),
         )
     )
 
@@ -100,7 +99,7 @@ def yearly_measures(
         "member",
         *_six_measures(
             prior=year_before("base"),
-            day_count=sum(F.col(name) for name in _DAY_WORDS),
+            day_count=sum(F.col(name) for name in _YEAR_BLOCKS),
             rolling_average=ratio(in_closing_window("energy"), in_closing_window("days")),
         ),
     )
@@ -115,14 +114,11 @@ def _state_years(gated: DataFrame, last_day: date) -> DataFrame:
     """
     day, energy = F.col("report_date"), F.col("gated_energy")
 
-    def bit(number: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), number % _WORD_BITS)
-
     def window(name: str, age: Column, applies: Column) -> list[Column]:
         inside = applies & (age < ROLLING_DAYS) & energy.isNotNull()
         return [
             F.sum(F.when(inside, energy)).alias(f"{name}_energy"),
-            F.bit_or(F.when(inside, bit(age))).alias(f"{name}_days"),
+            F.bit_or(F.when(inside, day_sets.bit(age))).alias(f"{name}_days"),
         ]
 
     age, in_last_year = F.col("age"), F.col("year") == dates.fin_year_start(F.lit(last_day))
@@ -140,8 +136,8 @@ def _state_years(gated: DataFrame, last_day: date) -> DataFrame:
             *window("closing", age, F.lit(True)),
             *window("carried", F.datediff(F.lit(last_day), day), ~in_last_year),
             *(
-                F.bit_or(F.when(F.floor(age / _WORD_BITS) == word, bit(age))).alias(name)
-                for word, name in enumerate(_DAY_WORDS)
+                F.bit_or(F.when(day_sets.block(age) == block, day_sets.bit(age))).alias(name)
+                for block, name in enumerate(_YEAR_BLOCKS)
             ),
         )
     )

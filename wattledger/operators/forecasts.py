@@ -9,11 +9,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.cluster import broadcast_if_small, materialize
+from wattledger.cluster import materialize, materialize_observing
 from wattledger.functions.sarima import weekly_forecast
 from wattledger.operators.completeness import MIN_REPORTING_SHARE, national_daily
 from wattledger.operators.ordering import top_rows
 from wattledger.operators.series import FITTED, in_date_order, pack_series
+from wattledger.schemas import FACT_KEY
 
 HORIZON_DAYS = 30
 MIN_TRAINING_DAYS = 60
@@ -90,14 +91,11 @@ def forecast_error(holdout: DataFrame, key: str, floor: float = GAP_DAY_FLOOR_MU
 def worst_miss_drilldown(holdout: DataFrame, facts: DataFrame, states: DataFrame) -> DataFrame:
     """The state rows behind each grid's worst miss, to tell a data gap from a model fault."""
     worst = top_rows(holdout, ["grid_code"], [_miss().desc(), "report_date"], 1)
-    wanted = broadcast_if_small(states.join(worst, "grid_code"))
-    days = [row.report_date for row in wanted.select("report_date").distinct().collect()]
-    found = (
-        facts.where(F.col("report_date").isin(days))
-        .join(wanted, ["state_id", "report_date"], "left_semi")
-        .select("state_id", "energy_met_mu", F.lit(True).alias("has_fact"))
+    worst, seen = materialize_observing(worst, days=F.collect_set("report_date"))
+    found = facts.where(F.col("report_date").isin(seen["days"])).select(
+        *FACT_KEY, "energy_met_mu", F.lit(True).alias("has_fact")
     )
-    rows = materialize(wanted.join(found, "state_id", "left"))
+    rows = materialize(states.join(worst, "grid_code").join(found, list(FACT_KEY), "left"))
     reporting = rows.groupBy("grid_code").agg(F.count("energy_met_mu").alias("states_reporting"))
     return rows.join(reporting, "grid_code").select(
         "grid_code",

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.cluster import materialize
+from wattledger.functions import day_sets
 from wattledger.operators.dimensions import date_bounds
 from wattledger.schemas import FACT_KEY, STAGING_KEY
 
@@ -56,12 +57,12 @@ def _check_states(states: DataFrame) -> DataFrame:
 def _check_daily(
     name: str, rows: DataFrame, key: Sequence[str], state_key: str, states: DataFrame
 ) -> DataFrame:
-    """A state's dates are shuffled as one bit each, in blocks of 64, instead of as one row each."""
+    """A state's dates are shuffled as sets of days, instead of as one row each."""
     day, size = F.unix_date("report_date"), F.col("size")
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.zeroifnull(day), 64))
+    day_bit = day_sets.bit(F.zeroifnull(day))
     known = states.select(state_key, F.lit(True).alias("is_known")).distinct()
     blocks = (
-        rows.groupBy(state_key, F.shiftright(day, 6), _any_null(key).alias("has_null"))
+        rows.groupBy(state_key, day_sets.block(day), _any_null(key).alias("has_null"))
         .agg(F.count("*").alias("size"), F.bit_count(F.bit_or(day_bit)).alias("keys"))
         .join(known, state_key, "left")
     )

@@ -66,34 +66,50 @@ def judge_runs(runs: DataFrame, order: WindowSpec) -> DataFrame:
     )
 
 
-def zero_load_monitor(runs: DataFrame) -> DataFrame:
+def zero_load_monitor(runs: DataFrame, before: DataFrame | None = None) -> DataFrame:
     """Replay a run log: every distinct run's status and the streak after it.
 
-    A long log is counted in slices, and each slice then takes over the streak of those before it.
+    `before` gives the `zero_streak` that feeds had before these runs. A long log is counted in
+    slices, and each slice then takes over the streak of those before it.
     """
     outcomes = runs.select("run_id", "feed", outcome(F.col("download_status") == DOWNLOAD_FAILED))
     sliced = in_slices(outcomes.distinct(), ["feed"], ["run_id"])
     in_slice = Window.partitionBy("feed", SLICE).orderBy("run_id")
-    across_slices = Window.partitionBy("feed").orderBy(SLICE)
-    carried = (
+    across_slices = Window.partitionBy("feed").orderBy(F.asc_nulls_first(SLICE))
+    slices = (
         _count_empty_runs(sliced, in_slice)
         .groupBy("feed", SLICE)
         .agg(F.bool_or("_was_reset").alias("resets"), F.max_by("_count", "run_id").alias("adds"))
-        .transform(_count_since_reset, across_slices, F.col("resets"), F.col("adds"))
-        .select("feed", SLICE, F.lag("_count").over(across_slices).alias("carried_streak"))
+    )
+    if before is not None:
+        opening = before.select("feed", F.col("zero_streak").alias("adds"))
+        slices = slices.unionByName(opening, allowMissingColumns=True)
+    carried = _count_since_reset(slices, across_slices, F.col("resets"), F.col("adds")).select(
+        "feed", SLICE, F.lag("_count").over(across_slices).alias("carried_streak")
     )
     return judge_runs(sliced.join(carried, ["feed", SLICE]), in_slice).select(
         "run_id", "feed", "status", "zero_streak", "exit_code"
     )
 
 
-def feed_health(judged: DataFrame) -> DataFrame:
-    """One row per feed, from its judged runs."""
-    return judged.groupBy("feed").agg(
-        F.count("*").alias("run_count"),
-        F.count_if(F.col("status") == "outage").alias("outage_count"),
-        F.count_if(F.col("status") == "fail").alias("fail_count"),
-        F.max_by("zero_streak", "run_id").alias("zero_streak"),
-        F.max("zero_streak").alias("longest_zero_streak"),
-        F.max_by("status", "run_id").alias("last_status"),
+def feed_health(runs: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """Sum up each feed's run log, going on from its health `before` these runs, if given."""
+    parts = zero_load_monitor(runs, before).select(
+        "feed",
+        F.lit(1).alias("run_count"),
+        (F.col("status") == "outage").cast("int").alias("outage_count"),
+        (F.col("status") == "fail").cast("int").alias("fail_count"),
+        "zero_streak",
+        F.col("zero_streak").alias("longest_zero_streak"),
+        F.col("status").alias("last_status"),
+        F.col("run_id").alias("last_run_id"),
+    )
+    if before is not None:
+        parts = parts.union(before.select(*parts.columns))
+    return parts.groupBy("feed").agg(
+        *(F.sum(name).alias(name) for name in ("run_count", "outage_count", "fail_count")),
+        F.max_by("zero_streak", "last_run_id").alias("zero_streak"),
+        F.max("longest_zero_streak").alias("longest_zero_streak"),
+        F.max_by("last_status", "last_run_id").alias("last_status"),
+        F.max("last_run_id").alias("last_run_id"),
     )

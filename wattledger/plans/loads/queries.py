@@ -25,7 +25,7 @@ def build_state_dim(spark: SparkSession, folder: str) -> DataFrame:
 def build_date_dim(spark: SparkSession, folder: str) -> DataFrame:
     """Store the calendar that covers all stored and staged dates."""
     data = Snapshot(spark, folder)
-    workspace = rehearsal(data)
+    workspace = rehearsal(data, copy_warehouse=False)
     dated = data.facts.select("report_date").union(data.staged.select("report_date"))
     warehouse.upsert_date_dim(workspace, dated)
     return workspace.dates.read()

@@ -63,7 +63,7 @@ def stream_zero_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
     data = Snapshot(spark, folder)
     workspace = rehearsal(data)
     through_stream(data.runs, "run_at", lambda runs: monitors.watch_runs(workspace, runs))
-    return monitors.feed_health(workspace).read()
+    return monitors.feed_health(workspace).read().drop("last_run_id")
 
 
 def stream_demand_spikes(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,19 @@ def create(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a path that is not yet taken."""
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def changed_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder was last changed, in milliseconds since 1970."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)

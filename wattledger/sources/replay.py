@@ -34,7 +34,8 @@ def through_landing_folder(files: DataFrame) -> DataFrame:
     landing.write_files(files.withColumn("path", location), root)
     landed = landing.read_report_folder(files.sparkSession, root)
     path = F.regexp_replace(F.regexp_replace("path", r"\A[^/]*/|%(?![^/])", ""), "%25", "%")
-    return landed.withColumns({"feed": F.url_decode(F.rtrim("feed", F.lit("%"))), "path": path})
+    feed = F.url_decode(F.regexp_replace("feed", "%$", ""))
+    return landed.withColumns({"feed": feed, "path": path})
 
 
 def through_stream(

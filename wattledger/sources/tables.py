@@ -17,6 +17,7 @@ GRAINS = ("day", "month")
 # A table without dates has this one partition, so that it too changes only when a write commits.
 _UNDATED = date(1970, 1, 1)
 _PERIOD = "period"
+_SPARK_STAGING = ".spark-staging-"
 _BUCKETS_PER_TASK = 2
 
 
@@ -59,6 +60,21 @@ class KeyedTable:
         """All rows as they are now, or those of the partitions that begin on the given days."""
         return self._read(periods).drop(self._partition)
 
+    def recover(self) -> None:
+        """Put back a partition that a writer was swapping when it died. Writers call this first.
+
+        Spark commits by deleting a partition and then moving the new one in from a staging folder.
+        In between, that staged copy is the only one.
+        """
+        names = folders.child_names(self.spark, self.path)
+        left_behind = [f"{self.path}/{name}" for name in names if name.startswith(_SPARK_STAGING)]
+        for folder in sorted(left_behind, key=lambda path: -folders.changed_at(self.spark, path)):
+            staged = folders.child_names(self.spark, folder)
+            if "_SUCCESS" in staged:
+                for name in {name for name in staged if name.startswith(_PERIOD)} - set(names):
+                    folders.move(self.spark, f"{folder}/{name}", f"{self.path}/{name}")
+                    names.append(name)
+
     def replace(self, rows: DataFrame) -> Changes:
         """Replace the whole table by `rows`, once they have all been computed."""
         changes = self.prepare(rows)
@@ -90,6 +106,7 @@ class KeyedTable:
         """The second half of `upsert`: rewrite the partitions with changes, in one shuffle."""
         if not changes.count:
             return
+        self.recover()
         is_new = F.col("_is_new")
         newest_first = Window.partitionBy(self._partition, *self.key, "_bucket").orderBy(
             *map(F.desc, version), is_new.desc()

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattledger import schemas
+from wattledger.cluster import materialize
+from wattledger.operators.dimensions import build_date_dim
 from wattledger.schemas import DATE, FLAG, INSTANT, LONG, MEASURE_FIELDS, TEXT, schema
 from wattledger.sources.snapshot import Snapshot
 from wattledger.sources.tables import KeyedTable
@@ -81,8 +83,9 @@ class Workspace:
 
     @cached_property
     def dates(self) -> KeyedTable:
-        """The date dimension."""
-        return self.table("warehouse/dim_date.parquet", schemas.DIM_DATE, ["date_id"])
+        """The date dimension. A snapshot may have none, so a copy derives it from the facts."""
+        base = self.base and materialize(build_date_dim(self.base.facts))
+        return self.table("warehouse/dim_date.parquet", schemas.DIM_DATE, ["date_id"], base=base)
 
     @cached_property
     def facts(self) -> KeyedTable:

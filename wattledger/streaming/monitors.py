@@ -1,9 +1,11 @@
 """Streams that keep a small result current: national totals and the health of each feed."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger import schemas
+from wattledger.cluster import concurrently, materialize_observing
 from wattledger.operators import completeness, run_health, staging
 from wattledger.operators.completeness import GRID_DAY
 from wattledger.schemas import DATE, DOUBLE, LONG, QUANTITY, TEXT, schema
@@ -25,6 +27,7 @@ _FEED_HEALTH = schema(
     zero_streak=LONG,
     longest_zero_streak=LONG,
     last_status=TEXT,
+    last_run_id=LONG,
 )
 
 
@@ -62,15 +65,22 @@ def feed_health(workspace: Workspace) -> KeyedTable:
 def watch_runs(workspace: Workspace, runs: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each feed's health current, and raise an alarm in the log `failing_feeds`.
 
-    A late run can split or join any earlier streak, so the runs seen are kept, and the feeds that a
-    batch touches are judged anew from them.
+    A feed goes on from its stored health. A late or repeated run may split an earlier streak, so
+    all runs are kept as well, and a feed that gets one is judged anew from its first run.
     """
+    table = feed_health(workspace)
 
     def apply(batch: DataFrame, run: str) -> None:
-        seen = remember(workspace, "seen_runs", batch, run)
-        touched = seen.join(batch.select("feed").distinct(), "feed", "left_semi")
-        judged = run_health.zero_load_monitor(touched)
-        health = feed_health(workspace).upsert(run_health.feed_health(judged)).rows
+        is_late = F.col("first_run_id") <= F.col("last_run_id")
+        arrived = batch.groupBy("feed").agg(F.min("run_id").alias("first_run_id"))
+        seen, (known, found) = concurrently(
+            workspace.spark,
+            lambda: remember(workspace, "seen_runs", batch, run),
+            lambda: materialize_observing(table.read().join(arrived, "feed"), late=F.some(is_late)),
+        )
+        if found["late"]:
+            batch = batch.unionByName(seen.drop("run").join(known.where(is_late), "feed", "semi"))
+        health = table.upsert(run_health.feed_health(batch, known.where(~is_late))).rows
         failing = health.where(health.zero_streak >= run_health.FAILING_STREAK)
         workspace.log("failing_feeds", failing, run)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.cluster import broadcast_if_small
+from wattledger.functions import day_sets
 from wattledger.operators.dimensions import with_state
 from wattledger.operators.peaks import BASELINE_REPORTS, judge_spikes, rolling_max
 from wattledger.schemas import DATE, DOUBLE, FACT_KEY, FLAG, LONG, schema
@@ -67,27 +68,27 @@ def track_spikes(
 def _stretches(seen: DataFrame, run: str) -> DataFrame:
     """Each touched state's peaks, from a full baseline before its `changed_from` date on.
 
-    A baseline counts reports, not days, so monthly counts tell how far back it reaches.
+    A baseline counts reports, not days, so counts per block of days tell how far back it reaches.
     """
-    day, month, state = F.col("report_date"), F.col("month"), Window.partitionBy("state_id")
-    day_bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth(day) - 1)
-    before_change = F.when(F.last_day(month) < F.col("changed_from"), F.col("reports"))
+    day, block, state = F.col("report_date"), F.col("block"), Window.partitionBy("state_id")
+    seen = seen.withColumn("block", day_sets.block(F.unix_date(day)))
+    before_change = F.when(block < day_sets.block(F.unix_date("changed_from")), F.col("reports"))
     reach = (
-        seen.groupBy("state_id", F.trunc(day, "month").alias("month"))
+        seen.groupBy("state_id", block)
         .agg(
-            F.bit_count(F.bit_or(day_bit)).alias("reports"),
+            F.bit_count(F.bit_or(day_sets.bit(F.unix_date(day)))).alias("reports"),
             F.min(F.when(F.col("run") == run, day)).alias("changed_from"),
         )
         .withColumn("changed_from", F.min("changed_from").over(state))
         .where(F.isnotnull("changed_from"))
-        .withColumn("baseline", F.sum(before_change).over(state.orderBy(month.desc())))
+        .withColumn("baseline", F.sum(before_change).over(state.orderBy(block.desc())))
         .groupBy("state_id", "changed_from")
-        .agg(F.max(F.when(F.col("baseline") >= BASELINE_REPORTS, month)).alias("read_from"))
+        .agg(F.max(F.when(F.col("baseline") >= BASELINE_REPORTS, block)).alias("first_block"))
     )
     in_order = state.orderBy(day, "run", "peak_demand_mw")
     return (
         seen.join(broadcast_if_small(reach), "state_id")
-        .where(F.isnull("read_from") | (day >= F.col("read_from")))
+        .where(F.isnull("first_block") | (block >= F.col("first_block")))
         .withColumn("is_replaced", F.lead(day).over(in_order).eqNullSafe(day))
         .where(~F.col("is_replaced"))
     )
