@@ -63,7 +63,10 @@ def weather() -> list[dict]:
             mean = round(24 + 9 * math.sin(number / 58) + chance.uniform(-2, 2), 1)
             mean = {10: 26, 11: (10, 35)[number % 2], 12: mean - 20}.get(n, mean)
             known = None if number % 41 == 0 else round(mean, 1)
-            records.append({"state_id": n, "report_date": when, "tmean_c": known, "tmax_c": 40})
+            if (number + n) % 150 > 1:
+                records.append({"state_id": n, "report_date": when, "tmean_c": known, "tmax_c": 40})
+    outside = START - timedelta(9), END + timedelta(9), END + timedelta(20)
+    records += [{"state_id": 9, "report_date": when} for when in outside]
     return records
 
 
@@ -160,8 +163,9 @@ def staged_rows() -> list[dict]:
 
 def cities() -> list[dict]:
     listed = [("a", "A", 1, "S1"), ("a2", "A", 1, "S1"), ("b", "B", 9, "S9"), ("c", "B", 10, "S11")]
-    listed.append(("d", "C", 97, "Nowhere"))
-    return [dict(zip(schemas.WEATHER_CITIES.names, city)) for city in listed]
+    listed += [("d", "C", 97, "Nowhere"), ("e", "C", 31, "No Facts")]
+    fields = "city", "feed", "state_id", "state_name"
+    return [dict(zip(fields, city), lat=1.5, lon=-2.5) for city in listed]
 
 
 def weather_body(days: list, values: list, **arrays) -> str:

@@ -1,6 +1,7 @@
 """Stored tables, CSV exports, landing folders and logs."""
 
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -37,6 +38,16 @@ def test_a_copy_stores_only_what_changes(make, workspace, grain):
     assert len(list(Path(table.path).glob("period*"))) == 3
 
 
+@pytest.mark.parametrize("grain", ["day", "month"])
+def test_mistyped_years_find_their_partitions(make, workspace, grain):
+    days = [date(1, 1, 1), date(224, 3, 1), date(1582, 10, 1), date(9999, 12, 31)]
+    table = replace(workspace.facts, base=make.facts(*(fact(1, d) for d in days)), grain=grain)
+    for state_id in (2, 3):
+        table.upsert(make.facts(*(fact(state_id, d) for d in days)))
+    expected = [(state_id, d) for state_id in (1, 2, 3) for d in days]
+    assert rows(table.read(), "state_id", "report_date") == expected
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(make, workspace):
     table = workspace.facts
     table.upsert(make.facts(fact(1, 0, 1), fact(2, 0, 2)))
@@ -103,6 +114,17 @@ def test_a_landing_folder_is_read_whole_or_in_part(spark, tmp_path):
         landing.read_report_folder(spark, str(tmp_path / "absent"))
 
 
+def test_a_wide_tree_is_listed_whole_and_only_wanted_files_are_opened(spark, tmp_path):
+    paths = [f"F/{year}/{month}/report.xls" for year in range(6) for month in range(6)]
+    for path in paths:
+        (tmp_path / path).parent.mkdir(parents=True)
+        (tmp_path / path).write_bytes(b"x")
+    files = landing.read_report_folder(spark, str(tmp_path))
+    (tmp_path / paths[-1]).unlink()
+    assert rows(files.select("path")) == [(path,) for path in paths]
+    assert rows(files.where(F.col("path") == paths[0]), "content") == [(b"x",)]
+
+
 def test_a_log_keeps_earlier_runs_and_replaces_a_replayed_one(spark, workspace):
     for number, run in enumerate([None, None, "batch", "batch"]):
         assert workspace.log("notes", spark.range(number, number + 1), run) == 1

@@ -76,17 +76,17 @@ NAME_RULES = {
     names.MAP_LABEL: {"Jammu and Kashmir and Ladakh": "Jammu and Kashmir"},
 }
 
-# The cities whose weather stands for a state.
-CITIES = {
-    "Delhi": "Delhi",
-    "Mumbai": "Maharashtra",
-    "Chennai": "Tamil Nadu",
-    "Kolkata": "West Bengal",
-    "Bengaluru": "Karnataka",
-    "Ahmedabad": "Gujarat",
-    "Lucknow": "Uttar Pradesh",
-    "Bhubaneswar": "Odisha",
-}
+# The cities whose weather stands for a state, with their latitude and longitude.
+CITIES = (
+    ("Delhi", "Delhi", 28.6139, 77.2090),
+    ("Mumbai", "Maharashtra", 19.0760, 72.8777),
+    ("Chennai", "Tamil Nadu", 13.0827, 80.2707),
+    ("Kolkata", "West Bengal", 22.5726, 88.3639),
+    ("Bengaluru", "Karnataka", 12.9716, 77.5946),
+    ("Ahmedabad", "Gujarat", 23.0225, 72.5714),
+    ("Lucknow", "Uttar Pradesh", 26.8467, 80.9462),
+    ("Bhubaneswar", "Odisha", 20.2961, 85.8245),
+)
 
 _REGION_OF = {name: region for region, members in REGIONS.items() for name in members}
 _NUMBER_OF = {name: number for number, name in enumerate(_REGION_OF, 1)}
@@ -116,5 +116,8 @@ class India:
     @property
     def cities(self) -> DataFrame:
         """The weather cities, with the ids that their states get in a new warehouse."""
-        cities = [(city, DEFAULT_FEED, _NUMBER_OF[name], name) for city, name in CITIES.items()]
+        cities = [
+            (city, DEFAULT_FEED, lat, lon, _NUMBER_OF[name], name)
+            for city, name, lat, lon in CITIES
+        ]
         return self.spark.createDataFrame(cities, schemas.WEATHER_CITIES)

@@ -36,11 +36,11 @@ def dashboard_daily(
     Completeness is aggregated and joined back rather than windowed, so a large grid's day never
     has to pass through one task, and a filter on the result cannot change it.
     """
-    named = with_state(facts, states, "region_code")
-    days = grid_days(named, states, min_share=min_share)
+    days = grid_days(facts.join(states, "state_id", "left_semi"), states, min_share=min_share)
     return (
-        named.join(weather.select(*FACT_KEY, "tmean_c"), list(FACT_KEY), "left")
-        .join(days, GRID_DAY, "left")
+        facts.join(days, GRID_DAY, "left")
+        .join(weather.select(*FACT_KEY, "tmean_c"), list(FACT_KEY), "left")
+        .transform(with_state, states, "region_code")
         .select(
             "report_date",
             "state_name",

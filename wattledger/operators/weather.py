@@ -1,10 +1,11 @@
 """From a weather service's JSON answers to daily temperatures."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
 from wattledger.functions.text import to_iso_date
+from wattledger.operators.dimensions import calendar_span
 from wattledger.operators.ordering import dedup_keep_last
 from wattledger.schemas import FACT_KEY, QUANTITY, TEMPERATURES, TEXT, schema
 
@@ -92,3 +93,26 @@ def newest_temperatures(screened: DataFrame, mismatches: DataFrame) -> DataFrame
         "response_id",
         *(F.col(name).try_cast(QUANTITY).alias(name) for name in TEMPERATURES),
     )
+
+
+def missing_weather_requests(cities: DataFrame, weather: DataFrame, facts: DataFrame) -> DataFrame:
+    """One request per city and run of days on which its state has no weather row.
+
+    The days run from the earliest fact of the whole table to the latest.
+    """
+    in_order = Window.partitionBy("state_id").orderBy(F.asc_nulls_first("report_date"))
+    first, last = calendar_span(facts)
+    # An undated row in front of each state's days opens the gap before the first of them.
+    openings = cities.select("state_id").distinct()
+    gaps = (
+        weather.select(*FACT_KEY)
+        .unionByName(openings, allowMissingColumns=True)
+        .withColumn("resumes", F.lead("report_date").over(in_order))
+        .withColumn("start_date", F.greatest(F.date_add("report_date", 1), first))
+        .withColumn("end_date", F.least(F.date_sub("resumes", 1), last))
+        .withColumn("day_count", F.datediff("end_date", "start_date") + 1)
+        .where((F.col("day_count") > 0) & first.isNotNull())
+    )
+    return cities.join(gaps, "state_id").select(
+        "city", "feed", "lat", "lon", "start_date", "end_date", "day_count"
+    )

@@ -115,6 +115,12 @@ def reconcile_totals(spark: SparkSession, folder: str) -> DataFrame:
     return as_doubles(reports.reconcile_totals(_parsed_reports(Snapshot(spark, folder))))
 
 
+def missing_weather_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The date ranges to ask the weather service for, so that every city covers the facts' days."""
+    data = Snapshot(spark, folder)
+    return weather.missing_weather_requests(data.cities, data.weather, data.facts)
+
+
 def read_weather_json(spark: SparkSession, folder: str) -> DataFrame:
     """The weather service's usable answers, one row per answer and day."""
     data = Snapshot(spark, folder)

@@ -60,7 +60,9 @@ FACT_WEATHER_DAILY = schema(
 
 STATE_ROSTER = schema(roster_no=LONG, state_name=TEXT, grid_code=TEXT, region_code=TEXT, is_ut=FLAG)
 NAME_RULES = schema(raw_name=TEXT, rule_kind=TEXT, target_name=TEXT)
-WEATHER_CITIES = schema(city=TEXT, feed=TEXT, state_id=LONG, state_name=TEXT)
+WEATHER_CITIES = schema(
+    city=TEXT, feed=TEXT, lat=DOUBLE, lon=DOUBLE, state_id=LONG, state_name=TEXT
+)
 
 HISTORY_ROWS = schema(
     line_no=LONG,

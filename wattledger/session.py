@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark removes a checkpoint once no DataFrame refers to it, which long-running streams need.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A row that goes to Python is a whole file or a whole series.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     # The jobs run many short plans, and a stream the same ones again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column costs more than planning most queries.

@@ -73,6 +73,8 @@ class HistoryExport:
     def read(self, spark: SparkSession) -> DataFrame:
         """The export's lines, cells still text."""
         lines = read_daily_csv(spark, self.path, multiLine=self.multiline)
+        if missing := [header for header in HISTORY_HEADERS if header not in lines.columns]:
+            raise ValueError(f"{self.path} lacks the columns {missing}")
         lines = _in_input_order(lines, "line_no").withColumnsRenamed(HISTORY_HEADERS)
         if self.date_format:
             iso_date = F.try_to_date(strip("date_text"), self.date_format).cast("string")

@@ -73,7 +73,7 @@ class Snapshot:
     @cached_property
     def responses(self) -> DataFrame:
         """The weather service's answers."""
-        return self._read("weather_responses", schemas.WEATHER_RESPONSES)
+        return spread(self._read("weather_responses", schemas.WEATHER_RESPONSES), "response_id")
 
     @cached_property
     def runs(self) -> DataFrame:

@@ -21,6 +21,11 @@ _SPARK_STAGING = ".spark-staging-"
 _BUCKETS_PER_TASK = 2
 
 
+def _literal(day: date) -> Column:
+    """Unlike `F.lit`, this also takes a mistyped year before 1000."""
+    return F.expr(f"DATE '{day}'")
+
+
 @dataclass(frozen=True)
 class Changes:
     """Rows computed for an upsert, with their number and the partitions that they fall into."""
@@ -152,13 +157,14 @@ class KeyedTable:
     def _lies_in(self, periods: Collection[date]) -> Column:
         """A condition on the date itself, which Parquet can use to skip rows of the base."""
         if self.date_column is None or self.grain == "day":
-            return self._period().isin(list(periods))
-        starts = {}
+            return self._period().isin(*map(_literal, periods))
+        spans = []
         for month in sorted(periods):
-            starts[(month + timedelta(31)).replace(day=1)] = starts.pop(month, month)
-        day, inside = F.col(self.date_column), F.lit(False)
-        for end, start in starts.items():
-            inside |= (day >= start) & (day < end)
+            follows = spans and month - spans[-1][1] <= timedelta(31)
+            spans.append((spans.pop()[0] if follows else month, month))
+        inside = F.lit(False)
+        for first, last in spans:
+            inside |= F.col(self.date_column).between(_literal(first), F.last_day(_literal(last)))
         return inside
 
     def _stored_periods(self) -> set[date]:

@@ -76,7 +76,7 @@ def load_weather_responses(
         mismatches, screened = concurrently(
             workspace.spark,
             lambda: verify_cities(workspace, cities, run),
-            lambda: materialize(weather.screen_responses(batch, cities)),
+            lambda: materialize(weather.screen_responses(spread(batch, "response_id"), cities)),
         )
         days = weather.newest_temperatures(screened, mismatches)
         concurrently(
