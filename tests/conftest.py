@@ -13,13 +13,16 @@ from wattledger.plans.catalog import named_queries
 from wattledger.session import build_session
 from wattledger.sources.workspace import Workspace
 
+# Test plans are too short for the JVM's optimizing compiler to pay off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -81,33 +84,32 @@ def awkward_folder(tmp_path_factory):
     return awkward.write_snapshot(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward"])
-def folder(request, awkward_folder):
-    return sample_folder("sf0.01") if request.param == "sample" else awkward_folder
-
-
 @pytest.fixture(scope="session")
 def query(spark):
     """Runs a named query on a snapshot folder, once however many tests ask for it."""
     queries = named_queries()
+    return cache(lambda name, folder: queries[name](spark, folder).toArrow())
 
-    @cache
-    def outcome(name: str, folder: str):
-        with ThreadPoolExecutor(1) as pool:
-            return pool.submit(lambda: queries[name](spark, folder).toArrow())
-
-    return lambda name, folder: outcome(name, folder).result()
 
+def run_ahead(request, query, folder: str) -> str:
+    """If many tests will use the folder, run its queries side by side, which is much quicker.
 
-@pytest.fixture
-def run_ahead(request, query):
-    """Runs the queries of all selected cases of a test side by side, which is much quicker."""
-    cases = [item for item in request.session.items if item.function is request.function]
-    names = {case.callspec.params["name"] for case in cases}
-
-    def run(folder: str) -> None:
-        with ThreadPoolExecutor(4) as pool:
-            for name in names:
+    A query that fails here is run again by its test, and fails there.
+    """
+    if sum(request.fixturename in item.fixturenames for item in request.session.items) > 60:
+        with ThreadPoolExecutor(6) as pool:
+            for name in named_queries():
                 pool.submit(query, name, folder)
+    return folder
 
-    return run
+
+@pytest.fixture(scope="session", params=["sample", "awkward"])
+def folder(request, query, awkward_folder):
+    chosen = sample_folder("sf0.01") if request.param == "sample" else awkward_folder
+    return run_ahead(request, query, chosen)
+
+
+@pytest.fixture(scope="session")
+def empty_folder(request, query, tmp_path_factory):
+    empty = awkward.write_snapshot(tmp_path_factory.mktemp("empty"), empty=True)
+    return run_ahead(request, query, empty)

@@ -1,9 +1,10 @@
 """A first-time user's way from raw files to an analysis, with the built-in configuration."""
 
 from tests.awkward import weather_body
-from tests.support import html_report, rows
+from tests.support import day, html_report, report, rows, staged
 from wattledger.cli import main
 from wattledger.india import India
+from wattledger.sources.landing import write_files
 
 # Made-up figures under real names.
 HISTORY = """Date,State,Max Demand Met,Shortage During Peak,Energy Met,Max OD,Energy Shortage
@@ -48,6 +49,27 @@ def test_from_raw_files_to_an_analysis(workspace, tmp_path, capsys):
     assert "02.06.25" not in printed
 
 
+def test_feed_folders_with_another_configuration(
+    spark, make, workspace, awkward_folder, tmp_path, capsys
+):
+    def run(*arguments):
+        options = ["--workspace", workspace.root, "--config", awkward_folder, "--feed-folders"]
+        return main([*options, *map(str, arguments)])
+
+    raw, inbox = tmp_path / "raw", tmp_path / "inbox"
+    sound, refused = report(0, html_report(["A&amp;B", 5])), report(0, html_report(["?"]), "X")
+    write_files(make.files(sound, refused), str(raw))
+    make.staged(staged(1, "S5", 1, 6)).write.parquet(str(inbox))
+    assert (run("stage-reports", raw, "--file", sound["path"]), run("load")) == (0, 0)
+    assert (run("stage-reports", raw), run("load")) == (0, 1)
+    assert "1 rows upserted; 1 names or cities refused" in capsys.readouterr().out
+    assert run("catch-up", raw, day(1), day(2)) == 0
+    assert run("stream", "corrections", inbox) == 0
+    assert run("publish") == 0
+    ranking = spark.read.parquet(f"{workspace.root}/published/state_ranking.parquet")
+    assert rows(ranking) == [("G", 1, "S5", 11, 100)]
+
+
 def test_the_built_in_configuration_is_consistent(spark):
     india = India(spark)
     roster = dict(rows(india.roster, "state_name", "roster_no"))

@@ -90,28 +90,33 @@ def load_rows(
     workspace: Workspace, rows: DataFrame, roster: DataFrame, version: Sequence[str] = ()
 ) -> Load:
     """Load rows whose names are all on the roster. Without rows, nothing is written."""
-
-    def roster_changes() -> Changes | None:
-        workspace.states.recover()
-        stored = workspace.states.read()
-        if roster.join(stored, list(dimensions.STATE_ATTRIBUTES), "left_anti").isEmpty():
-            return None
-        return workspace.states.prepare(dimensions.build_state_dim(stored, roster))
-
-    (rows, seen), new_states = concurrently(
-        workspace.spark, partial(materialize_observing, rows, count=F.count("*")), roster_changes
+    (rows, seen), state_changes = concurrently(
+        workspace.spark,
+        partial(materialize_observing, rows, count=F.count("*")),
+        partial(_roster_changes, workspace, roster),
     )
     if not seen["count"]:
         return Load(workspace.facts)
     concurrently(
         workspace.spark,
-        lambda: new_states and workspace.states.apply(new_states),
-        lambda: upsert_date_dim(workspace, rows),
+        partial(workspace.states.apply, state_changes),
+        partial(upsert_date_dim, workspace, rows),
     )
     create_star_schema(workspace)
     return upsert_facts(workspace, rows, version)
 
 
+def _roster_changes(workspace: Workspace, roster: DataFrame) -> Changes:
+    """What the roster changes in the state dimension, which on most days is nothing."""
+    workspace.states.recover()
+    stored = workspace.states.read()
+    differing = roster.join(stored, list(dimensions.STATE_ATTRIBUTES), "left_anti")
+    if differing.isEmpty():
+        return Changes(differing, count=0, periods=())
+    states = dimensions.build_state_dim(stored, differing)
+    return workspace.states.prepare(states.where(F.col("action") != "kept"))
+
+
 def load_staged(
     workspace: Workspace, staged: DataFrame, roster: DataFrame, since: date | None = None
 ) -> Load:

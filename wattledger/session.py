@@ -11,12 +11,15 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Daily figures compress so well that a small shuffle block is still worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Spark removes a checkpoint once no DataFrame refers to it, which long-running streams need.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A row that goes to Python is a whole file or a whole series.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
-    # The jobs run many short plans, and a stream the same ones again for every batch.
+    # The jobs run many short plans, whose generated code should be compiled once and shared.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every Column costs more than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
