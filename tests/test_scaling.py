@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day, hour, rows, run_sql
 from wattledger import cluster
-from wattledger.operators import ordering, run_health
+from wattledger.operators import joins, ordering, run_health
 from wattledger.plans.catalog import named_queries, sql_statement
 
 STANDARD_ANALYSES = (
@@ -110,12 +110,25 @@ def test_only_a_side_within_the_limit_is_broadcast(spark, configure, capsys):
 
     def joined(width: int) -> str:
         side = spark.range(10**6).where("id < 100").withColumn("text", F.repeat(F.lit("x"), width))
-        return plan_of(spark.range(10**7).join(cluster.broadcast_if_small(side), "id"), capsys)
+        return plan_of(spark.range(10**7).join(joins.broadcast_if_small(side), "id"), capsys)
 
     assert "Broadcast" in joined(width=10)
     assert "Broadcast" not in joined(width=1000)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_lookup_spreads_frequent_keys_and_loses_no_row(spark, as_if_large, how):
+    facts = spark.range(9000).selectExpr(
+        "id", "CASE id % 6 WHEN 0 THEN id WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE 4 END AS key"
+    )
+    table = spark.range(0, 9000, 4).selectExpr("id AS key", "-id AS value")
+    joined = joins.lookup(facts, table, "key", how)
+    expected = rows(facts.join(table, "key", how))
+    assert rows(joined) == expected
+    sizes = rows(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(sizes)[0] < len(expected) / 3
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in cluster.scratch_folder(spark)
 

@@ -1,7 +1,6 @@
-"""How the jobs use a cluster: shared scratch space, checkpoints, broadcasts and parallel steps."""
+"""How the jobs use a cluster: shared scratch space, checkpoints and parallel steps."""
 
 import atexit
-import re
 import shutil
 import tempfile
 import threading
@@ -13,11 +12,9 @@ from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_BYTES_PER_FIELD = 16
 _folder_lock = threading.Lock()
 
 
@@ -61,25 +58,6 @@ def materialize_observing(rows: DataFrame, /, **metrics: Column) -> tuple[DataFr
     return materialize(rows.observe(observation, *named)), observation.get
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure a flat join side and mark it for broadcast only if it fits the session's limit.
-
-    Adaptive execution learns a derived side's size only after it has shuffled the other side too.
-    Measuring first spares the facts that shuffle; a side that is too large is joined by shuffle.
-    """
-    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
-    fixed_width = F.lit(_BYTES_PER_FIELD * len(rows.columns))
-    width = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed_width)
-    stored, seen = materialize_observing(rows, size=F.zeroifnull(F.sum(width)))
-    return F.broadcast(stored) if seen["size"] <= _broadcast_limit(rows.sparkSession) else stored
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-
-
 def task_count(spark: SparkSession) -> int:
     """How many tasks a costly step should get: the shuffle width, and at least one per core."""
     shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wattledger.cluster import concurrently, materialize, materialize_observing
 from wattledger.operators import dimensions, quality, staging
+from wattledger.operators.joins import lookup
 from wattledger.sources.tables import Changes, KeyedTable
 from wattledger.sources.workspace import Workspace
 
@@ -130,7 +131,7 @@ def load_staged(
     unmapped, seen = materialize_observing(unmapped, count=F.count("*"))
     if seen["count"]:
         workspace.log("refused_names", unmapped)
-        selected = selected.join(unmapped.select("feed").distinct(), "feed", "left_anti")
+        selected = lookup(selected, unmapped.select("feed").distinct(), "feed", "anti")
     load = load_rows(workspace, staging.newest_staged(selected), roster)
     if load.rows:
         held = quality.load_summary("fact_state_daily", load.table.read(), workspace.states.read())

@@ -9,10 +9,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.cluster import broadcast_if_small
+from wattledger.cluster import materialize
 from wattledger.functions import day_sets
 from wattledger.functions.quantities import rounded_ratio
 from wattledger.operators.dimensions import calendar_span, date_bounds, with_state
+from wattledger.operators.joins import lookup
 
 MIN_REPORTING_SHARE = Fraction(30, 34)
 GRID_DAY = ["grid_code", "report_date"]
@@ -59,7 +60,7 @@ def _gap_days(facts: DataFrame, states: DataFrame, min_share: Fraction) -> DataF
     days together, so that they can still be summed before the next shuffle.
     """
     day_number = F.unix_date("report_date")
-    return broadcast_if_small(
+    return (
         grid_days(facts, states, min_share=min_share)
         .where(~F.col("is_complete_day"))
         .groupBy("grid_code", day_sets.block(day_number).alias("block"))
@@ -71,7 +72,7 @@ def _flag_gap_days(facts: DataFrame, gaps: DataFrame) -> DataFrame:
     day_number = F.unix_date("report_date")
     return (
         facts.withColumn("block", day_sets.block(day_number))
-        .join(gaps, ["grid_code", "block"], "left")
+        .transform(lookup, gaps, ["grid_code", "block"], "left")
         .withColumn("is_gap_day", day_sets.contains(F.col("gaps"), day_number))
     )
 
@@ -114,7 +115,7 @@ def gap_day_survivors(
     facts: DataFrame, states: DataFrame, min_share: Fraction = MIN_REPORTING_SHARE
 ) -> DataFrame:
     """The states that still give a value on days when their grid's data collapses."""
-    gaps = _gap_days(facts, states, min_share)
+    gaps = materialize(_gap_days(facts, states, min_share))
     survivors = (
         _flag_gap_days(facts, gaps)
         .where(F.col("is_gap_day") & F.col("energy_met_mu").isNotNull())
@@ -126,8 +127,8 @@ def gap_day_survivors(
     )
     gap_counts = gaps.groupBy("grid_code").agg(F.sum(F.bit_count("gaps")).alias("gap_days"))
     return (
-        with_state(survivors, states)
-        .join(gap_counts, "grid_code")
+        materialize(with_state(survivors, states))
+        .transform(lookup, gap_counts, "grid_code")
         .select(
             "grid_code",
             "state_name",

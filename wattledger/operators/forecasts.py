@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wattledger.cluster import materialize, materialize_observing
 from wattledger.functions.sarima import weekly_forecast
 from wattledger.operators.completeness import MIN_REPORTING_SHARE, national_daily
+from wattledger.operators.joins import lookup
 from wattledger.operators.ordering import top_rows
 from wattledger.operators.series import FITTED, in_date_order, pack_series
 from wattledger.schemas import FACT_KEY
@@ -95,9 +96,9 @@ def worst_miss_drilldown(holdout: DataFrame, facts: DataFrame, states: DataFrame
     found = facts.where(F.col("report_date").isin(seen["days"])).select(
         *FACT_KEY, "energy_met_mu", F.lit(True).alias("has_fact")
     )
-    rows = materialize(states.join(worst, "grid_code").join(found, list(FACT_KEY), "left"))
+    rows = materialize(lookup(states, worst, "grid_code").join(found, list(FACT_KEY), "left"))
     reporting = rows.groupBy("grid_code").agg(F.count("energy_met_mu").alias("states_reporting"))
-    return rows.join(reporting, "grid_code").select(
+    return lookup(rows, reporting, "grid_code").select(
         "grid_code",
         "state_name",
         F.col("report_date").alias("worst_date"),

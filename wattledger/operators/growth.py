@@ -12,6 +12,7 @@ from wattledger.functions import dates
 from wattledger.functions.quantities import ratio, rounded_ratio
 from wattledger.operators.completeness import MIN_REPORTING_SHARE, grid_days
 from wattledger.operators.dimensions import with_state
+from wattledger.operators.joins import lookup
 from wattledger.operators.ordering import rank_rows, top_rows
 
 FULL_YEAR_ROWS = 350
@@ -67,15 +68,18 @@ def state_ranking(facts: DataFrame, states: DataFrame, top: int = 10) -> DataFra
     return (
         top_rows(totals, ["grid_code"], [largest_first, "state_name"], top)
         .withColumn("rank", F.rank().over(Window.partitionBy("grid_code").orderBy(largest_first)))
-        .transform(_with_national_share, totals)
-        .select("grid_code", "rank", "state_name", "total_energy_met_mu", "pct_share_national")
+        .join(_grid_totals(totals), "grid_code")
+        .select("grid_code", "rank", "state_name", "total_energy_met_mu", _national_share())
     )
 
 
-def _with_national_share(rows: DataFrame, all_states: DataFrame) -> DataFrame:
-    grids = all_states.groupBy("grid_code").agg(F.sum("total_energy_met_mu").alias("grid_total"))
+def _grid_totals(all_states: DataFrame) -> DataFrame:
+    return all_states.groupBy("grid_code").agg(F.sum("total_energy_met_mu").alias("grid_total"))
+
+
+def _national_share() -> Column:
     share = rounded_ratio(F.col("total_energy_met_mu") * 100, F.col("grid_total"), 2)
-    return rows.join(grids, "grid_code").withColumn("pct_share_national", share)
+    return share.alias("pct_share_national")
 
 
 def growth_leaders(
@@ -95,14 +99,14 @@ def growth_outlook(
     """Each state's growth against its size, and the years until its demand doubles."""
     growth = F.col("avg_yoy_growth_pct")
     all_states = materialize(_state_growth(facts, states, min_rows))
-    growing = _with_national_share(all_states.where(growth.isNotNull()), all_states)
+    growing = lookup(all_states.where(growth.isNotNull()), _grid_totals(all_states), "grid_code")
     return rank_rows(growing, ["grid_code"], "avg_yoy_growth_pct", descending=True).select(
         "grid_code",
         "state_name",
         growth,
         F.col("rank").cast("int").alias("growth_rank"),
         F.when(growth > 0, math.log(2) / F.log1p(growth / 100)).alias("doubling_years"),
-        "pct_share_national",
+        _national_share(),
     )
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.operators.joins import lookup
+
 HISTORY_ALIAS = "history_alias"
 REPORT_ALIAS = "report_alias"
 MAP_LABEL = "map_label"
@@ -19,22 +21,19 @@ def normalize_names(
     targets = rules.where(F.col("rule_kind") == kind).select(
         F.col("raw_name").alias(source), "target_name"
     )
-    named = rows.join(targets, source, "left").withColumn(target, F.coalesce("target_name", source))
-    return named.drop("target_name")
+    named = lookup(rows, targets, source, "left")
+    return named.withColumn(target, F.coalesce("target_name", source)).drop("target_name")
 
 
 def resolve_history_names(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the `state_name` of the history's `raw_name`, and `is_non_state` for a utility or plant.
-
-    Both come from one join, which Spark can split if a single name fills much of the history.
-    """
+    """Add the `state_name` of a history's `raw_name`, and `is_non_state` for a utility or plant."""
     kind = F.col("rule_kind")
     by_name = rules.groupBy("raw_name").agg(
         F.max(F.when(kind == HISTORY_ALIAS, F.col("target_name"))).alias("state_name"),
         F.bool_or(kind == NON_STATE).alias("is_non_state"),
     )
     return (
-        rows.join(by_name, "raw_name", "left")
+        lookup(rows, by_name, "raw_name", "left")
         .withColumn("state_name", F.coalesce("state_name", "raw_name"))
         .fillna(False, ["is_non_state"])
     )
@@ -42,4 +41,4 @@ def resolve_history_names(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
 def unlisted(rows: DataFrame, states: DataFrame) -> DataFrame:
     """The rows whose `state_name` is not in `states`, a roster or a dimension."""
-    return rows.join(states.select("state_name"), "state_name", "left_anti")
+    return lookup(rows, states.select("state_name"), "state_name", "anti")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.cluster import materialize
+from wattledger.operators.joins import lookup
 
 SLICE = "_slice"
 
@@ -54,7 +55,7 @@ def rank_rows(
     rows = materialize(rows)
     ties = rows.groupBy(*keys, value).agg(F.count("*").alias("ties"))
     ranks = rank_ties(ties, keys, value, descending).select(*keys, value, "rank")
-    return rows.join(ranks, [*keys, value])
+    return lookup(rows, ranks, [*keys, value])
 
 
 def rank_ties(

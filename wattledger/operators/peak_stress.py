@@ -15,6 +15,7 @@ from wattledger.functions.quantities import (
 from wattledger.operators import inference
 from wattledger.operators.dimensions import with_state
 from wattledger.operators.growth import FULL_YEAR_ROWS
+from wattledger.operators.joins import lookup
 from wattledger.schemas import QUANTITY
 
 
@@ -56,7 +57,7 @@ def paired_fy_differences(ratios: DataFrame) -> DataFrame:
     return (
         ratios.groupBy("grid_code", "state_name")
         .agg(by_year.alias("by_year"))
-        .join(years, "grid_code")
+        .transform(lookup, years, "grid_code")
         .withColumn("prior_ratio", F.try_element_at("by_year", "prior_fy"))
         .withColumn("recent_ratio", F.try_element_at("by_year", "recent_fy"))
         .drop("by_year")

@@ -6,6 +6,7 @@ from pyspark.sql.types import ArrayType, VariantType
 
 from wattledger.functions.text import to_iso_date
 from wattledger.operators.dimensions import calendar_span
+from wattledger.operators.joins import lookup
 from wattledger.operators.ordering import dedup_keep_last
 from wattledger.schemas import FACT_KEY, QUANTITY, TEMPERATURES, TEXT, schema
 
@@ -44,7 +45,7 @@ def screen_responses(responses: DataFrame, cities: DataFrame) -> DataFrame:
     )
     return (
         responses.distinct()
-        .join(cities.select("city", "state_id", "feed"), "city", "left")
+        .transform(lookup, cities.select("city", "state_id", "feed"), "city", "left")
         .withColumn("daily", F.from_json("body", BODY, _STRICT_JSON)["daily"])
         .select("response_id", "city", "state_id", "feed", "daily", failure.alias("failure"))
     )
@@ -86,7 +87,8 @@ def verify_state_ids(cities: DataFrame, states: DataFrame) -> DataFrame:
 
 def newest_temperatures(screened: DataFrame, mismatches: DataFrame) -> DataFrame:
     """The latest answer for each state and date, leaving out every feed with a mismatched city."""
-    days = read_weather_json(screened.join(mismatches, "feed", "left_anti"))
+    refused = mismatches.select("feed").distinct()
+    days = read_weather_json(lookup(screened, refused, "feed", "anti"))
     return dedup_keep_last(days, FACT_KEY, ["response_id", "day_no"]).select(
         *FACT_KEY,
         "city",

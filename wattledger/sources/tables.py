@@ -1,5 +1,6 @@
 """Tables with a primary key, stored as date-partitioned Parquet or CSV."""
 
+import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -83,7 +84,7 @@ class KeyedTable:
     def replace(self, rows: DataFrame) -> Changes:
         """Replace the whole table by `rows`, once they have all been computed."""
         changes = self.prepare(rows)
-        self._write(self._place(changes.rows, changes.periods), "static")
+        self._write(self._place(changes.rows, changes), "static")
         return changes
 
     def upsert(self, rows: DataFrame, version: Sequence[str] = ()) -> Changes:
@@ -120,7 +121,7 @@ class KeyedTable:
             self._read(changes.periods)
             .withColumn("_is_new", F.lit(False))
             .unionByName(changes.rows.withColumn("_is_new", F.lit(True)))
-            .transform(self._place, changes.periods)
+            .transform(self._place, changes)
             .select(
                 "*",
                 F.lag(is_new).over(newest_first).isNull().alias("_wins"),
@@ -133,14 +134,22 @@ class KeyedTable:
             merged = merged.withColumn("revised", revised)
         self._write(merged, "dynamic")
 
-    def _place(self, rows: DataFrame, periods: Collection[date]) -> DataFrame:
-        """Shuffle rows to their writers, splitting partitions by key until all tasks have work."""
-        tasks = task_count(self.spark)
-        buckets = -(-_BUCKETS_PER_TASK * tasks // max(len(periods), 1))
+    def _place(self, rows: DataFrame, changes: Changes) -> DataFrame:
+        """Shuffle rows to their writers, splitting partitions by key until all tasks have work.
+
+        Changes crowd into the latest periods, so those get more buckets than the others.
+        """
+        tasks, periods = task_count(self.spark), max(len(changes.periods), 1)
+        buckets = F.lit(math.ceil(_BUCKETS_PER_TASK * tasks / periods))
+        if periods > 2:
+            counts = dict(changes.rows.groupBy(self._partition).count().collect())
+            crowded = [_literal(p) for p, n in counts.items() if n * periods > 2 * changes.count]
+            many = math.ceil(_BUCKETS_PER_TASK * tasks * max(counts.values()) / changes.count)
+            buckets = F.when(F.col(self._partition).isin(*crowded), many).otherwise(buckets)
         entity = [name for name in self.key if name != self.date_column]
-        rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*entity), F.lit(buckets)))
-        if buckets == 1:
-            return rows.repartition(tasks, self._partition)
+        rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*entity), buckets))
+        if periods >= tasks:
+            return rows.repartition(tasks, self._partition, "_bucket")
         # Without a fixed count, Spark merges the buckets of a small table back into few files.
         return rows.repartition(self._partition, "_bucket")
 

@@ -57,9 +57,9 @@ def apply_corrections(
         states = workspace.states.read()
 
         def load() -> None:
-            known = batch.join(states, "state_name", "left_semi")
+            known = materialize(staging.newest_staged(batch).join(states, "state_name", "semi"))
             upsert_date_dim(workspace, known)
-            upsert_facts(workspace, staging.newest_staged(batch), ["stage_no"])
+            upsert_facts(workspace, known, ["stage_no"])
 
         unknown = names.unlisted(batch, states).distinct()
         concurrently(workspace.spark, load, lambda: workspace.log("unknown_rows", unknown, run))

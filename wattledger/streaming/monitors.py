@@ -8,6 +8,7 @@ from wattledger import schemas
 from wattledger.cluster import concurrently, materialize_observing
 from wattledger.operators import completeness, run_health, staging
 from wattledger.operators.completeness import GRID_DAY
+from wattledger.operators.joins import lookup
 from wattledger.schemas import DATE, DOUBLE, LONG, QUANTITY, TEXT, schema
 from wattledger.sources.tables import KeyedTable
 from wattledger.sources.workspace import Workspace
@@ -79,7 +80,8 @@ def watch_runs(workspace: Workspace, runs: DataFrame, every: str | None = None)
             lambda: materialize_observing(table.read().join(arrived, "feed"), late=F.some(is_late)),
         )
         if found["late"]:
-            batch = batch.unionByName(seen.drop("run").join(known.where(is_late), "feed", "semi"))
+            late_feeds = known.where(is_late).select("feed")
+            batch = batch.unionByName(lookup(seen.drop("run"), late_feeds, "feed", "semi"))
         health = table.upsert(run_health.feed_health(batch, known.where(~is_late))).rows
         failing = health.where(health.zero_streak >= run_health.FAILING_STREAK)
         workspace.log("failing_feeds", failing, run)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattledger.cluster import broadcast_if_small
 from wattledger.functions import day_sets
 from wattledger.operators.dimensions import with_state
+from wattledger.operators.joins import broadcast_if_small
 from wattledger.operators.peaks import BASELINE_REPORTS, judge_spikes, rolling_max
 from wattledger.schemas import DATE, DOUBLE, FACT_KEY, FLAG, LONG, schema
 from wattledger.sources.tables import KeyedTable
