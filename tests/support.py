@@ -85,6 +85,15 @@ def files_below(folder: str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def interrupt_swap(folder: str) -> None:
+    """Leave a table's only partition as a writer does that dies just before moving it in."""
+    [partition] = Path(folder).glob("period*")
+    staging = Path(folder, ".spark-staging-1")
+    staging.mkdir()
+    (staging / "_SUCCESS").touch()
+    partition.rename(staging / partition.name)
+
+
 def integrated_student_tail(t: float, freedom: int) -> float:
     nodes, weights = np.polynomial.legendre.leggauss(400)
 

@@ -6,7 +6,17 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from tests.awkward import weather_body
-from tests.support import day, files_below, hour, html_report, report, rows, staged, state
+from tests.support import (
+    day,
+    files_below,
+    hour,
+    html_report,
+    interrupt_swap,
+    report,
+    rows,
+    staged,
+    state,
+)
 from wattledger.jobs import daily, publish, reports, warehouse, weather
 from wattledger.sources.snapshot import Snapshot
 
@@ -42,6 +52,8 @@ def test_a_load_refuses_whole_feeds_and_is_finished_by_a_rerun(make, workspace,
 
 def test_a_later_load_keeps_ids_earlier_facts_and_a_gapless_calendar(make, workspace):
     warehouse.load_staged(workspace, make.staged(staged(1, "B", 0, 1)), make.roster(state(5, "B")))
+    interrupt_swap(workspace.states.path)
+    interrupt_swap(workspace.dates.path)
     roster = make.roster(state(1, "A"), state(5, "B", region_code="SR"))
     arrived = make.staged(staged(2, "B", 0, 9), staged(3, "unknown", 0), staged(4, "A", 9, 2))
     assert warehouse.load_staged(workspace, arrived, roster, since=day(9)).rows == 1

@@ -117,7 +117,7 @@ def test_only_a_side_within_the_limit_is_broadcast(spark, configure, capsys):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_lookup_spreads_frequent_keys_and_loses_no_row(spark, as_if_large, how):
+def test_a_lookup_spreads_frequent_keys_and_loses_no_row(spark, as_if_large, capsys, how):
     facts = spark.range(9000).selectExpr(
         "id", "CASE id % 6 WHEN 0 THEN id WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE 4 END AS key"
     )
@@ -126,7 +126,8 @@ def test_a_lookup_spreads_frequent_keys_and_loses_no_row(spark, as_if_large, how
     expected = rows(facts.join(table, "key", how))
     assert rows(joined) == expected
     sizes = rows(joined.groupBy(F.spark_partition_id()).count(), "count")
-    assert max(sizes)[0] < len(expected) / 3
+    assert max(sizes)[0] < len(expected) / 7
+    assert "hashpartitioning" not in plan_of(joined, capsys)
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import day, fact, files_below, rows, staged
+from tests.support import day, fact, files_below, interrupt_swap, rows, staged
 from wattledger.sources import csv_files, landing
 
 VALUES = ("state_id", "report_date", "energy_met_mu")
@@ -61,11 +61,7 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(make, workspace):
 def test_a_partition_caught_in_the_middle_of_its_swap_is_not_lost(make, workspace):
     table = workspace.facts
     table.upsert(make.facts(fact(1, 0, 1), fact(2, 0, 2)))
-    # What a writer leaves if it dies after deleting a partition and before moving the new one in.
-    staging = Path(table.path, ".spark-staging-1")
-    staging.mkdir()
-    (staging / "_SUCCESS").touch()
-    Path(table.path, "period_month=2024-01-01").rename(staging / "period_month=2024-01-01")
+    interrupt_swap(table.path)
     table.upsert(make.facts(fact(1, 0, 9)))
     assert rows(table.read(), *VALUES) == [(1, day(0), 9), (2, day(0), 2)]
 

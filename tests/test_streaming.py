@@ -5,7 +5,18 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import day, fact, files_below, hour, html_report, report, rows, staged, state
+from tests.support import (
+    day,
+    fact,
+    files_below,
+    hour,
+    html_report,
+    interrupt_swap,
+    report,
+    rows,
+    staged,
+    state,
+)
 from wattledger.sources.landing import read_inbox, watch_report_folder
 from wattledger.sources.tables import KeyedTable
 from wattledger.sources.workspace import Workspace
@@ -102,6 +113,7 @@ def test_a_streak_goes_on_across_batches_until_a_late_run_splits_it(make, worksp
         return when | {"run_id": run_id, "feed": "F", "rows_loaded": loaded}
 
     deliver(start, make.runs(run(1, 0)))
+    interrupt_swap(monitors.feed_health(workspace).path)
     deliver(start, make.runs(run(3, 0)))
     assert rows(monitors.feed_health(workspace).read()) == [("F", 2, 0, 1, 2, 2, "fail", 3)]
     deliver(start, make.runs(run(2, 7), run(3, 0)))

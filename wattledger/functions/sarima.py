@@ -11,7 +11,6 @@ Each series is fitted alone from a fixed start, so reruns give the same forecast
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -99,7 +98,7 @@ class Model:
         rows[PERIOD, 0] = 1
         rows[-self.length :, 1] = _wind(_wind(changes, -ar, 1), -weekly_ar, PERIOD)
         self.echo, explained = _unwind(_unwind(rows, ma, 1), weekly_ma, PERIOD).T
-        echoes, explained = sliding_window_view(self.echo, len(changes)).copy(), explained[PERIOD:]
+        echoes, explained = _shifts(self.echo), explained[PERIOD:]
         overlap = echoes @ echoes.T
         self.projection = np.linalg.inv(overlap) @ echoes
         self.innovations = explained - self.projection @ explained @ echoes
@@ -120,7 +119,7 @@ class Model:
         gradient = np.dot(lagged, influence) * (-self.length / self.squares)
         for index, coefficient, lag in ((2, ma, 1), (3, weekly_ma, PERIOD)):
             fading = np.concatenate([np.zeros(lag), _unwind(self.echo[:-lag], coefficient, lag)])
-            gradient[index] -= (self.projection * sliding_window_view(fading, len(w))).sum()
+            gradient[index] -= np.vdot(self.projection, _shifts(fading))
         return np.where(self.flipped, -gradient * self.coefficients**2, gradient)
 
     def next_changes(self, steps: int) -> list[float]:
@@ -134,6 +133,11 @@ class Model:
         return w[-steps:]
 
 
+def _shifts(echo: np.ndarray) -> np.ndarray:
+    """One row for each innovation before the series: the echo as it starts on that day."""
+    return np.array([echo[start : len(echo) - PERIOD + start] for start in range(_ORDER)])
+
+
 def _wind(y: np.ndarray, coefficient: float, lag: int) -> np.ndarray:
     """y[t] + coefficient × y[t - lag], from the first t that has both."""
     return y[lag:] + coefficient * y[:-lag]

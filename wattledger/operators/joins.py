@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.cluster import materialize_observing, task_count
@@ -28,14 +28,28 @@ def lookup(
     table, is_small = _measure(table)
     if is_small:
         return rows.join(F.broadcast(table), keys, how)
-    key = F.xxhash64(*keys)
+    if how in ("inner", "left"):
+        return _salted_join(rows, table, keys, how)
+    # Spark would move a semi or anti join below the salting, so these filter a left join instead.
+    marked = _salted_join(rows, table.select(*keys, F.lit(True).alias("_found")), keys, "left")
+    return marked.where(F.isnotnull("_found") == (how == "semi")).drop("_found")
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """The salt is the number of the task that joins a row, so a frequent key fills all evenly."""
+    key, tasks = F.xxhash64(*keys), task_count(rows.sparkSession)
     frequent = rows.groupBy(key.alias("key")).count().orderBy(F.desc("count")).limit(_HOT_KEYS)
-    is_hot = key.isin([row.key for row in frequent.collect()])
-    copies = F.when(is_hot, task_count(rows.sparkSession)).otherwise(1)
-    # Unlike a random salt this is the same on a retry, and unlike a hash it parts identical rows.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % copies)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    copies = F.when(key.isin([row.key for row in frequent.collect()]), tasks).otherwise(1)
+
+    def salted(side: DataFrame, copy: Column) -> DataFrame:
+        task = (F.pmod(key, tasks).cast("int") + F.col("_salt")) % tasks
+        side = side.withColumn("_salt", copy).withColumn("_salt", task)
+        return side.repartitionById(tasks, "_salt")
+
+    # Unlike a random choice this is the same on a retry, and unlike a hash it parts identical rows.
+    rows = salted(rows, F.spark_partition_id() % copies)
+    table = salted(table, F.explode(F.sequence(F.lit(0), copies - 1)))
+    return rows.join(table, [*keys, "_salt"], how).drop("_salt")
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

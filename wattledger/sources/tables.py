@@ -209,11 +209,9 @@ class KeyedTable:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns and the partition; a column that `rows` lacks is null."""
-        given = {name: name for name in rows.columns}
-        columns = [
-            f"CAST({given.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) {field.name}"
-            for field in self.schema
-        ]
+        given = {name: f"`{name}`" for name in rows.columns}
+        types = {field.name: field.dataType.simpleString() for field in self.schema}
+        columns = [f"CAST({given.get(name, 'NULL')} AS {types[name]}) `{name}`" for name in types]
         return rows.selectExpr(*columns).withColumn(self._partition, self._period())
 
     def _write(self, rows: DataFrame, overwrite: str) -> None:

@@ -72,6 +72,7 @@ def watch_runs(workspace: Workspace, runs: DataFrame, every: str | None = None)
     table = feed_health(workspace)
 
     def apply(batch: DataFrame, run: str) -> None:
+        table.recover()
         is_late = F.col("first_run_id") <= F.col("last_run_id")
         arrived = batch.groupBy("feed").agg(F.min("run_id").alias("first_run_id"))
         seen, (known, found) = concurrently(
