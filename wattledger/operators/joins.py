@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wattledger.cluster import materialize_observing, task_count
 
-# With this many of the most frequent keys salted, no other key holds over 0.1% of the rows.
+# Beyond this many of the most frequent keys, no key holds over 0.1% of the rows.
 _HOT_KEYS = 1000
 _BYTES_PER_FIELD = 16
 
@@ -16,11 +16,12 @@ _BYTES_PER_FIELD = 16
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to a flat `table` with one row per key; `how` is inner, left, semi or anti.
+    """Join `rows` to a `table` with one row per key; `how` is inner, left, semi or anti.
 
     A table within the session's broadcast limit is broadcast. Otherwise the rows of the most
     frequent keys are spread over all tasks, and the table's rows for them are repeated to match.
     Adaptive execution cannot be left to do this: it skips a join that sits on an aggregation.
+    Finding those keys takes one more pass over the keys of `rows`, so materialize costly ones.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if _planned_size(table) <= _broadcast_limit(table.sparkSession):
@@ -38,8 +39,7 @@ def lookup(
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """The salt is the number of the task that joins a row, so a frequent key fills all evenly."""
     key, tasks = F.xxhash64(*keys), task_count(rows.sparkSession)
-    frequent = rows.groupBy(key.alias("key")).count().orderBy(F.desc("count")).limit(_HOT_KEYS)
-    copies = F.when(key.isin([row.key for row in frequent.collect()]), tasks).otherwise(1)
+    copies = F.when(key.isin(_hot_keys(rows, key, tasks)), tasks).otherwise(1)
 
     def salted(side: DataFrame, copy: Column) -> DataFrame:
         task = (F.pmod(key, tasks).cast("int") + F.col("_salt")) % tasks
@@ -52,6 +52,14 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     return rows.join(table, [*keys, "_salt"], how).drop("_salt")
 
 
+def _hot_keys(rows: DataFrame, key: Column, tasks: int) -> list[int]:
+    """The keys that hold more than half of a task's fair share of the rows."""
+    counts = rows.select(key.alias("key")).rollup("key").count()
+    frequent = dict(counts.orderBy(F.desc("count")).limit(_HOT_KEYS + 1).collect())
+    total = frequent.pop(None, 0)
+    return [value for value, count in frequent.items() if 2 * count * tasks > total]
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure a flat join side and mark it for broadcast only if it fits the session's limit.
 
@@ -63,9 +71,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def _measure(table: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize a table of scalars and arrays of numbers, and tell if it may be broadcast."""
     texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
-    fixed_width = F.lit(_BYTES_PER_FIELD * len(table.columns))
-    width = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed_width)
+    arrays = [name for name, kind in table.dtypes if kind.startswith("array")]
+    fields = sum((F.zeroifnull(F.array_size(name)) for name in arrays), F.lit(len(table.columns)))
+    width = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fields * _BYTES_PER_FIELD)
     table, seen = materialize_observing(table, size=F.zeroifnull(F.sum(width)))
     return table, seen["size"] <= _broadcast_limit(table.sparkSession)
 
