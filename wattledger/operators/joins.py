@@ -14,32 +14,41 @@ _BYTES_PER_FIELD = 16
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    frequency: str | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` with one row per key; `how` is inner, left, semi or anti.
 
     A table within the session's broadcast limit is broadcast. Otherwise the rows of the most
     frequent keys are spread over all tasks, and the table's rows for them are repeated to match.
     Adaptive execution cannot be left to do this: it skips a join that sits on an aggregation.
-    Finding those keys takes one more pass over the keys of `rows`, so materialize costly ones.
+
+    Finding those keys takes one more pass over `rows`, so either materialize costly ones, or name
+    the table's column that holds each key's `frequency` among them.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _planned_size(table) <= _broadcast_limit(table.sparkSession):
+    if _planned_size(table) <= broadcast_limit(table.sparkSession):
         return rows.join(table, keys, how)
     table, is_small = _measure(table)
     if is_small:
         return rows.join(F.broadcast(table), keys, how)
+    hot = _hot_keys(table, keys, F.col(frequency)) if frequency else _hot_keys(rows, keys, F.lit(1))
     if how in ("inner", "left"):
-        return _salted_join(rows, table, keys, how)
+        return _salted_join(rows, table, keys, how, hot)
     # Spark would move a semi or anti join below the salting, so these filter a left join instead.
-    marked = _salted_join(rows, table.select(*keys, F.lit(True).alias("_found")), keys, "left")
+    marked = _salted_join(rows, table.select(*keys, F.lit(True).alias("_found")), keys, "left", hot)
     return marked.where(F.isnotnull("_found") == (how == "semi")).drop("_found")
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: list[int]
+) -> DataFrame:
     """The salt is the number of the task that joins a row, so a frequent key fills all evenly."""
     key, tasks = F.xxhash64(*keys), task_count(rows.sparkSession)
-    copies = F.when(key.isin(_hot_keys(rows, key, tasks)), tasks).otherwise(1)
+    copies = F.when(key.isin(hot), tasks).otherwise(1)
 
     def salted(side: DataFrame, copy: Column) -> DataFrame:
         task = (F.pmod(key, tasks).cast("int") + F.col("_salt")) % tasks
@@ -52,12 +61,13 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     return rows.join(table, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key: Column, tasks: int) -> list[int]:
-    """The keys that hold more than half of a task's fair share of the rows."""
-    counts = rows.select(key.alias("key")).rollup("key").count()
-    frequent = dict(counts.orderBy(F.desc("count")).limit(_HOT_KEYS + 1).collect())
-    total = frequent.pop(None, 0)
-    return [value for value, count in frequent.items() if 2 * count * tasks > total]
+def _hot_keys(rows: DataFrame, keys: list[str], weight: Column) -> list[int]:
+    """The hashes of the keys that weigh more than half of a task's fair share."""
+    weighed = rows.select(F.xxhash64(*keys).alias("key"), weight.alias("weight"))
+    totals = weighed.rollup("key").agg(F.sum("weight").alias("total"))
+    frequent = dict(totals.orderBy(F.desc("total")).limit(_HOT_KEYS + 1).collect())
+    fair_share = frequent.pop(None, 0) / task_count(rows.sparkSession)
+    return [key for key, total in frequent.items() if total > max(fair_share / 2, 1)]
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -77,7 +87,7 @@ def _measure(table: DataFrame) -> tuple[DataFrame, bool]:
     fields = sum((F.zeroifnull(F.array_size(name)) for name in arrays), F.lit(len(table.columns)))
     width = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fields * _BYTES_PER_FIELD)
     table, seen = materialize_observing(table, size=F.zeroifnull(F.sum(width)))
-    return table, seen["size"] <= _broadcast_limit(table.sparkSession)
+    return table, seen["size"] <= broadcast_limit(table.sparkSession)
 
 
 def _planned_size(table: DataFrame) -> int:
@@ -85,7 +95,8 @@ def _planned_size(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which the session broadcasts a table; negative if it never does."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
