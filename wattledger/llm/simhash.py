@@ -97,12 +97,12 @@ def close_links(fingerprints: DataFrame, max_distance: int, tile_size: int) -> D
     own = F.pmod(F.xxhash64("fingerprint"), blocks)
     tiles = F.transform(
         F.sequence(F.lit(0), blocks - 1),
-        lambda other: F.least(own, other) * blocks + F.greatest(own, other),
+        lambda other: F.xxhash64("key", F.least(own, other), F.greatest(own, other)),
     )
     return (
-        keyed.join(shared, "key")
-        .select("key", "fingerprint", F.explode(tiles).alias("tile"))
-        .groupBy("key", "tile")
+        lookup(keyed, shared, "key", frequency="count")
+        .select("fingerprint", F.explode(tiles).alias("tile"))
+        .groupBy("tile")
         .agg(F.collect_list("fingerprint").alias("members"))
         .select("members")
         .mapInArrow(partial(_verify, max_distance), LINKS)
