@@ -8,20 +8,43 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.cluster import spread
+from wattledger.llm.chat_format import ChatTemplate, format_conversations
+from wattledger.llm.chat_parts import content_part
 from wattledger.llm.curriculum import Curriculum, rotating_schedules
 from wattledger.llm.frames import read_table
 from wattledger.llm.packing import pack_pieces
 from wattledger.llm.quality_rules import judge_quality, learn_quality_rules
+from wattledger.llm.repeated_spans import remove_repeated_spans
 from wattledger.llm.secret_labels import bootstrap_findings
 from wattledger.llm.secret_patterns import KINDS, MODEL_KIND
 from wattledger.llm.secret_scan import scan_secrets, train_secret_model
 from wattledger.llm.simhash import NearDuplicates
+from wattledger.llm.site_templates import extract_main_text, find_site_templates
+from wattledger.llm.threshold_search import quantize, top_k
 from wattledger.llm.tokens import tokenize_into_pieces
-from wattledger.llm.words import word_count
+from wattledger.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, learn_template_tree
+from wattledger.llm.urls import path_of
+from wattledger.llm.words import or_empty, word_count
+from wattledger.operators.joins import lookup
 
 # A fading, a rising and a peaking schedule, whose mean weights are 3, 1 and 2.
 SCHEDULES = ((4, 3, 2), (0.5, 1, 1.5), (1, 3, 1))
 
+URL_RULES = (
+    UrlRule(ALLOW, "org", "/"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    pages = spread(read_table(spark, folder, "pages").select("page_id", "url", "html"), "page_id")
+    extracted = extract_main_text(pages, find_site_templates(pages)).drop("html")
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
 
 def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of 150% of the corpus takes, and when it first does."""
@@ -32,6 +55,12 @@ def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", first)
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For each embedding whose id is divisible by 50, the five others that score highest."""
+    vectors = quantize(read_table(spark, folder, "embeddings"))
+    return top_k(vectors.where("id % 50 = 0"), vectors, k=5).withColumnRenamed("id", "vec_id")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text counts, and whether the base rules and the learned ones keep it."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
@@ -39,6 +68,47 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_quality(documents, rules).drop("text")
 
 
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format plain-text conversations, then digest the turns and the masked text as read back.
+
+    A SHA-256 cannot be computed in parts, so this report joins a conversation's segments again.
+    """
+    template, text = ChatTemplate(), F.col("text")
+    messages = conversations.withColumn("parts", F.array(content_part("text", text=text)))
+    segment = F.struct(F.isnull("segment"), "segment", "text", "loss_spans")
+    whole = (
+        format_conversations(messages, template)
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(segment)).alias("segments"))
+        .withColumn("text", F.concat_ws("", "segments.text"))
+        .withColumn("turns", template.read_turns(text))
+    )
+    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
+    masked = F.transform("segments", lambda s: template.read_spans(s["text"], s["loss_spans"]))
+    return whole.withColumn("learned", F.concat_ws("", masked)).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length(text).cast("long").alias("formatted_chars"),
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, by `URL_RULES` or else by its path template.
+
+    Pages have no labels of their own. A page whose path ends in the id of a labelled document is
+    taken to be bad if that document is toxic or of low quality; all others are unlabelled.
+    """
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    named = F.regexp_extract(path_of("url"), r"/([0-9]+)(\.html|/)?\z", 1).try_cast("long")
+    bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.max(bad).alias("bad"))
+    examples = lookup(pages.select("url", named.alias("doc_id")), labels, "doc_id", "left")
+    return judge_urls(pages, learn_template_tree(examples), URL_RULES).drop("url")
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     return packing_layout(_texts(spark, folder))
@@ -50,6 +120,18 @@ def packing_layout(documents: DataFrame) -> DataFrame:
     return pack_pieces(pieces.drop("ids"))
 
 
+def deduplicated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
+    size = F.octet_length(or_empty("text")).cast("long")
+    return remove_repeated_spans(_texts(spark, folder), min_bytes=400).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its rule findings counted and digested, and all spans with the model's."""
     documents = _texts(spark, folder)
