@@ -60,12 +60,13 @@ class DecisionList:
 
 
 def learn_decision_list(
-    features: Features, positive: np.ndarray, min_support: int = 3, min_precision: float = 0.8
+    features: Features, positive: np.ndarray, min_support: int = 2, min_precision: float = 0.8
 ) -> DecisionList:
     """Cover the `positive` examples rule by rule. The examples must come in a random order.
 
-    Learning ends with the first rule that covers fewer than `min_support` examples, or is less
-    precise than `min_precision` on all of them or on those that it was not grown on.
+    Learning ends with the first rule that covers fewer than `min_support` examples, is less precise
+    than `min_precision` on all of them or on those that it was not grown on, or takes more bits to
+    describe than it saves.
     """
     rules = []
     while positive.sum() >= min_support:
@@ -78,6 +79,8 @@ def learn_decision_list(
         precision = min(_share(positive[covered]), _share(positive[covered & held_out]))
         if covered.sum() < min_support or precision < min_precision:
             break
+        if _bits_saved(positive, covered) <= _rule_bits(conditions, features):
+            break
         rules.append(Rule(conditions, int(covered.sum()), precision))
         features, positive = _subset(features, ~covered), positive[~covered]
     return DecisionList(tuple(rules))
@@ -128,6 +131,15 @@ def _prune(
     return tuple(conditions[: max(range(1, len(conditions) + 1), key=worth)])
 
 
+def _bits_saved(positive: np.ndarray, covered: np.ndarray) -> float:
+    return positive[covered].sum() * np.log2(positive[covered].mean() / positive.mean())
+
+
+def _rule_bits(conditions: Sequence[Condition], features: Features) -> float:
+    """Each condition picks one of all possible cuts; half the bits, since many cuts are alike."""
+    return len(conditions) * np.log2(2 * sum(map(len, features.values()))) / 2
+
+
 def _every_third_of_each_class(positive: np.ndarray) -> np.ndarray:
     return np.where(positive, np.cumsum(positive), np.cumsum(~positive)) % 3 == 0
 
@@ -141,4 +153,4 @@ def _subset(features: Features, chosen: np.ndarray) -> Features:
 
 
 def _share(outcomes: np.ndarray) -> float:
-    return float(outcomes.mean()) if len(outcomes) else 0.0
+    return float(outcomes.mean()) if len(outcomes) else 1.0
