@@ -67,7 +67,7 @@ class CharCnn:
         d_active = np.repeat(d_mean[:, None] / _VALUE, _PLACES, axis=1)
         rows, filters = np.ogrid[: len(windows), :_FILTERS]
         d_active[rows, active.argmax(axis=1), filters] += d_peak
-        d_sums = (d_active * (active > 0)).reshape(-1, _FILTERS)
+        d_sums = d_active * (active > 0)
         d_patches = (d_sums @ self.kernel.T).reshape(-1, _PLACES, _WIDTH, _EMBEDDING)
         d_embedded = np.zeros((len(windows), _WINDOW, _EMBEDDING), np.float32)
         for shift in range(_WIDTH):
@@ -76,17 +76,17 @@ class CharCnn:
         d_embedding = [np.bincount(windows.ravel(), each, 2 * _ASCII) for each in by_dimension]
         return [
             np.transpose(d_embedding),
-            patches.T @ d_sums,
-            d_sums.sum(axis=0),
+            (patches.mT @ d_sums).sum(axis=0),
+            d_sums.sum(axis=(0, 1)),
             d_logits @ pooled,
             d_logits.sum(keepdims=True),
         ]
 
     def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """One product per window is too small for BLAS to start threads beside Spark's tasks."""
         grams = np.lib.stride_tricks.sliding_window_view(windows, _WIDTH, axis=1)
-        patches = self.embedding.take(grams, axis=0).reshape(-1, _WIDTH * _EMBEDDING)
-        sums = (patches @ self.kernel + self.kernel_bias).reshape(-1, _PLACES, _FILTERS)
-        active = np.maximum(sums, 0)
+        patches = self.embedding.take(grams, axis=0).reshape(-1, _PLACES, _WIDTH * _EMBEDDING)
+        active = np.maximum(patches @ self.kernel + self.kernel_bias, 0)
         pooled = np.hstack([active.max(axis=1), active.sum(axis=1) / _VALUE])
         return patches, active, pooled, pooled @ self.head + self.head_bias
 
