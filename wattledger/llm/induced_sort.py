@@ -203,7 +203,7 @@ class _Level:
             if enough is not None:
                 unfinished &= enough[pending] > done
             pending = pending.compress(unfinished)
-            width = min(3 * width, 4 * self._scratch.block // (len(pending) + 1) + 1)
+            width = min(3 * width, self._scratch.block // (len(pending) + 1) + 1)
         return common
 
     def _read(self, position: np.ndarray, descending: bool) -> np.ndarray:
