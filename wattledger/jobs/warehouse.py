@@ -124,7 +124,8 @@ def load_staged(
     """Load the newest staged row of each date and state, from `since` on.
 
     A feed with any name that the roster lacks loads nothing, because that name may be a state whose
-    figures would silently go missing. Such feeds are listed in the log `refused_names`.
+    figures would silently go missing. Such feeds are listed in the log `refused_names`. The summary
+    in the log `loads` covers the facts from `since` on, so no earlier partition is read at all.
     """
     selected = staging.filter_since(staged, since)
     unmapped = staging.find_unmapped_states(selected, roster)
@@ -134,7 +135,8 @@ def load_staged(
         selected = lookup(selected, unmapped.select("feed").distinct(), "feed", "anti")
     load = load_rows(workspace, staging.newest_staged(selected), roster)
     if load.rows:
-        held = quality.load_summary("fact_state_daily", load.table.read(), workspace.states.read())
-        upserted = F.lit(load.rows).cast("long")
-        workspace.summarize("loads", held.withColumn("rows_upserted", upserted))
+        facts = load.table.read_since(since)
+        held = quality.load_summary("fact_state_daily", facts, workspace.states.read())
+        scope = {"since": F.lit(since).cast("date"), "rows_upserted": F.lit(load.rows).cast("long")}
+        workspace.summarize("loads", held.withColumns(scope))
     return replace(load, refusals=seen["count"])

@@ -80,13 +80,16 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small else table
 
 
-def _measure(table: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialize a table of scalars and arrays of numbers, and tell if it may be broadcast."""
+def row_bytes(table: DataFrame) -> Column:
+    """The memory that a row of scalars and arrays of numbers takes in a broadcast."""
     texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
     arrays = [name for name, kind in table.dtypes if kind.startswith("array")]
     fields = sum((F.zeroifnull(F.array_size(name)) for name in arrays), F.lit(len(table.columns)))
-    width = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fields * _BYTES_PER_FIELD)
-    table, seen = materialize_observing(table, size=F.zeroifnull(F.sum(width)))
+    return sum((F.zeroifnull(F.octet_length(name)) for name in texts), fields * _BYTES_PER_FIELD)
+
+
+def _measure(table: DataFrame) -> tuple[DataFrame, bool]:
+    table, seen = materialize_observing(table, size=F.zeroifnull(F.sum(row_bytes(table))))
     return table, seen["size"] <= broadcast_limit(table.sparkSession)
 
 

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Daily figures compress so well that a small shuffle block is still worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Rows that an upsert keeps go from the scan to their partition's file without being sorted.
+    "spark.sql.maxConcurrentOutputFileWriters": "48",
     # Spark removes a checkpoint once no DataFrame refers to it, which long-running streams need.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A row that goes to Python is a whole file or a whole series.

@@ -4,6 +4,8 @@ import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from wattledger import schemas
 from wattledger.cluster import materialize_observing, task_count
+from wattledger.operators.joins import broadcast_limit, row_bytes
 from wattledger.sources import csv_files, folders
 
 GRAINS = ("day", "month")
@@ -29,11 +32,12 @@ def _literal(day: date) -> Column:
 
 @dataclass(frozen=True)
 class Changes:
-    """Rows computed for an upsert, with their number and the partitions that they fall into."""
+    """Rows computed for an upsert: their number, their partitions and the size of their keys."""
 
     rows: DataFrame
     count: int
     periods: tuple[date, ...]
+    key_bytes: int = 0
 
 
 @dataclass(frozen=True)
@@ -66,25 +70,28 @@ class KeyedTable:
         """All rows as they are now, or those of the partitions that begin on the given days."""
         return self._read(periods).drop(self._partition)
 
-    def recover(self) -> None:
-        """Put back a partition that a writer was swapping when it died. Writers call this first.
+    def read_since(self, since: date | None) -> DataFrame:
+        """The rows dated `since` or later, or all rows. No earlier partition is opened."""
+        if since is None:
+            return self.read()
+        rows = self._read(None, earliest=self.period_of(since)).drop(self._partition)
+        return rows.where(F.col(self.date_column) >= _literal(since))
 
-        Spark commits by deleting a partition and then moving the new one in from a staging folder.
-        In between, that staged copy is the only one.
-        """
-        names = folders.child_names(self.spark, self.path)
-        left_behind = [f"{self.path}/{name}" for name in names if name.startswith(_SPARK_STAGING)]
-        for folder in sorted(left_behind, key=lambda path: -folders.changed_at(self.spark, path)):
-            staged = folders.child_names(self.spark, folder)
-            if "_SUCCESS" in staged:
-                for name in {name for name in staged if name.startswith(_PERIOD)} - set(names):
-                    folders.move(self.spark, f"{folder}/{name}", f"{self.path}/{name}")
-                    names.append(name)
+    def period_of(self, day: date) -> date:
+        """The first day of the partition that holds a date."""
+        return day if self.grain == "day" else day.replace(day=1)
+
+    def recover(self) -> None:
+        """Put back a partition that a writer was swapping when it died. Writers call this first."""
+        for period, folder in self._locations().items():
+            if folder != self.path:
+                name = f"{self._partition}={period}"
+                folders.move(self.spark, f"{folder}/{name}", f"{self.path}/{name}")
 
     def replace(self, rows: DataFrame) -> Changes:
         """Replace the whole table by `rows`, once they have all been computed."""
         changes = self.prepare(rows)
-        self._write(self._place(changes.rows, changes), "static")
+        self._write(self._place(changes.rows, self._key_bytes_by_period(changes)), "static")
         return changes
 
     def upsert(self, rows: DataFrame, version: Sequence[str] = ()) -> Changes:
@@ -98,30 +105,59 @@ class KeyedTable:
 
     def prepare(self, rows: DataFrame) -> Changes:
         """The first half of `upsert`: compute and check the rows, but leave the table alone."""
+        rows = self._conform(rows)
         rows, seen = materialize_observing(
-            self._conform(rows),
+            rows,
             count=F.count("*"),
             periods=F.collect_set(self._partition),
+            key_bytes=F.zeroifnull(F.sum(row_bytes(rows.select(*self.key)))),
             keyless=F.count_if(F.array_contains(F.array(*map(F.isnull, self.key)), True)),
         )
         if seen["keyless"]:
             raise ValueError(f"{seen['keyless']} rows for {self.path} have a null in {self.key}")
-        return Changes(rows, seen["count"], tuple(seen["periods"]))
+        return Changes(rows, seen["count"], tuple(seen["periods"]), seen["key_bytes"])
 
     def apply(self, changes: Changes, version: Sequence[str] = ()) -> None:
-        """The second half of `upsert`: rewrite the partitions with changes, in one shuffle."""
-        if not changes.count:
-            return
-        self.recover()
+        """The second half of `upsert`: rewrite the partitions with changes."""
+        if changes.count:
+            self.recover()
+            self._write(self.merge(changes, version), "dynamic")
+
+    def merge(self, changes: Changes, version: Sequence[str] = ()) -> DataFrame:
+        """What the partitions with changes hold afterwards.
+
+        The changed keys of as many partitions as fit the broadcast limit are sent to the scan, and
+        the untouched rows there go straight on to the writer. Only the rows of changed keys, and
+        the partitions too crowded for that, are shuffled.
+        """
+        sizes = self._key_bytes_by_period(changes)
+        by_size, limit = sorted(sizes, key=sizes.get), broadcast_limit(self.spark)
+        totals = accumulate(map(sizes.get, by_size))
+        sparse = {period for period, total in zip(by_size, totals) if total <= limit}
+        crowded = self._read(sizes.keys() - sparse)
+        if not sparse:
+            return self._newest(crowded, changes.rows, sizes, version)
+        key, stored = list(self.key), self._read(sparse)
+        changed = F.broadcast(changes.rows.where(self._lies_in(sparse)).select(key))
+        rivals = stored.join(changed, key, "semi")
+        if not version:
+            # They lose anyway, and matter only for telling an update from an insert.
+            rivals = rivals.select(*key, self._partition).where(F.lit("revised" in stored.columns))
+        contested = crowded.unionByName(rivals, allowMissingColumns=True)
+        merged = self._newest(contested, changes.rows, sizes, version)
+        return stored.join(changed, key, "anti").unionByName(merged)
+
+    def _newest(
+        self, stored: DataFrame, new: DataFrame, sizes: dict[date, int], version: Sequence[str]
+    ) -> DataFrame:
         is_new = F.col("_is_new")
         newest_first = Window.partitionBy(self._partition, *self.key, "_bucket").orderBy(
             *map(F.desc, version), is_new.desc()
         )
         merged = (
-            self._read(changes.periods)
-            .withColumn("_is_new", F.lit(False))
-            .unionByName(changes.rows.withColumn("_is_new", F.lit(True)))
-            .transform(self._place, changes)
+            stored.withColumn("_is_new", F.lit(False))
+            .unionByName(new.withColumn("_is_new", F.lit(True)))
+            .transform(self._place, sizes)
             .select(
                 "*",
                 F.lag(is_new).over(newest_first).isNull().alias("_wins"),
@@ -132,19 +168,24 @@ class KeyedTable:
         if "revised" in self.schema.names:
             revised = F.when(is_new, F.col("_replaces")).otherwise(F.col("revised"))
             merged = merged.withColumn("revised", revised)
-        self._write(merged, "dynamic")
+        return merged.selectExpr(*self.schema.names, self._partition)
+
+    def _key_bytes_by_period(self, changes: Changes) -> dict[date, int]:
+        """Measured only where it can affect the plan; otherwise the total, shared out evenly."""
+        if len(changes.periods) < 2 or changes.key_bytes <= broadcast_limit(self.spark):
+            return {period: changes.key_bytes // len(changes.periods) for period in changes.periods}
+        size = F.sum(row_bytes(changes.rows.select(*self.key)))
+        return dict(changes.rows.groupBy(self._partition).agg(size).collect())
 
-    def _place(self, rows: DataFrame, changes: Changes) -> DataFrame:
+    def _place(self, rows: DataFrame, sizes: dict[date, int]) -> DataFrame:
         """Shuffle rows to their writers, splitting partitions by key until all tasks have work.
 
         Changes crowd into the latest periods, so those get more buckets than the others.
         """
-        tasks, periods = task_count(self.spark), max(len(changes.periods), 1)
+        tasks, periods, total = task_count(self.spark), max(len(sizes), 1), sum(sizes.values())
         buckets = F.lit(math.ceil(_BUCKETS_PER_TASK * tasks / periods))
-        if periods > 2:
-            counts = dict(changes.rows.groupBy(self._partition).count().collect())
-            crowded = [_literal(p) for p, n in counts.items() if n * periods > 2 * changes.count]
-            many = math.ceil(_BUCKETS_PER_TASK * tasks * max(counts.values()) / changes.count)
+        if crowded := [_literal(p) for p, size in sizes.items() if size * periods > 2 * total]:
+            many = math.ceil(_BUCKETS_PER_TASK * tasks * max(sizes.values()) / total)
             buckets = F.when(F.col(self._partition).isin(*crowded), many).otherwise(buckets)
         entity = [name for name in self.key if name != self.date_column]
         rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(*entity), buckets))
@@ -176,16 +217,34 @@ class KeyedTable:
             inside |= F.col(self.date_column).between(_literal(first), F.last_day(_literal(last)))
         return inside
 
-    def _stored_periods(self) -> set[date]:
+    def _locations(self) -> dict[date, str]:
+        """The folder that holds each stored partition.
+
+        Spark commits by deleting a partition and then moving the new one in from a staging folder.
+        If the writer died in between, that staged copy is the only one.
+        """
         names = folders.child_names(self.spark, self.path)
+        left_behind = [f"{self.path}/{name}" for name in names if name.startswith(_SPARK_STAGING)]
+        found = {}
+        for folder in sorted(left_behind, key=lambda path: folders.changed_at(self.spark, path)):
+            if "_SUCCESS" in (staged := folders.child_names(self.spark, folder)):
+                found |= dict.fromkeys(self._periods_among(staged), folder)
+        return found | dict.fromkeys(self._periods_among(names), self.path)
+
+    def _periods_among(self, names: list[str]) -> list[date]:
         found = [name.split("=") for name in names if name.startswith(_PERIOD)]
         if any(column != self._partition for column, _ in found):
             raise ValueError(f"{self.path} is not partitioned by {self.grain}")
-        return {date.fromisoformat(value) for _, value in found}
-
-    def _read(self, periods: Collection[date] | None) -> DataFrame:
-        stored = self._stored_periods()
-        rows = self._read_files(stored if periods is None else stored & set(periods))
+        return [date.fromisoformat(value) for _, value in found]
+
+    def _read(self, periods: Collection[date] | None, earliest: date = date.min) -> DataFrame:
+        locations = self._locations()
+        stored, wanted = locations.keys(), {}
+        for period in stored if periods is None else stored & set(periods):
+            if period >= earliest:
+                wanted.setdefault(locations[period], []).append(period)
+        parts = [self._read_files(*place) for place in wanted.items()]
+        rows = reduce(DataFrame.union, parts or [self._conform(self.spark.range(0).limit(0))])
         if self.base is None:
             return rows
         if periods is None:
@@ -194,17 +253,15 @@ class KeyedTable:
             unchanged = self._lies_in(set(periods) - stored)
         return rows.unionByName(self._conform(self.base.where(unchanged)))
 
-    def _read_files(self, periods: Collection[date]) -> DataFrame:
-        if not periods:
-            return self._conform(self.spark.range(0).limit(0))
+    def _read_files(self, folder: str, periods: Collection[date]) -> DataFrame:
         schema = schemas.schema(self.schema, **{self._partition: schemas.DATE})
-        paths = [f"{self.path}/{self._partition}={period}" for period in sorted(periods)]
+        paths = [f"{folder}/{self._partition}={period}" for period in sorted(periods)]
         if self.file_format == "csv":
             rows = csv_files.read_daily_csv(
-                self.spark, paths, schema, multiLine=True, basePath=self.path
+                self.spark, paths, schema, multiLine=True, basePath=folder
             )
         else:
-            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+            rows = self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
         return rows.selectExpr(*schema.names)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
