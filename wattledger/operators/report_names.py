@@ -34,13 +34,9 @@ def spreadsheets(files: DataFrame) -> DataFrame:
 
 
 def scan_report_files(files: DataFrame) -> DataFrame:
-    """A catalogue of the spreadsheets, with the date that each name stands for."""
-    return spreadsheets(files).select(
-        "path",
-        "feed",
-        report_date_from_name().alias("report_date"),
-        F.octet_length("content").cast("long").alias("size_bytes"),
-    )
+    """A catalogue of a landing folder's spreadsheets, from its listing alone."""
+    day = report_date_from_name().alias("report_date")
+    return spreadsheets(files).select("path", "feed", day, "size_bytes")
 
 
 def published_reports(files: DataFrame, first_date: date, last_date: date) -> DataFrame:

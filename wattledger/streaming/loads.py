@@ -10,7 +10,8 @@ from wattledger.jobs.warehouse import load_rows, upsert_date_dim, upsert_facts
 from wattledger.jobs.weather import upsert_weather, verify_cities
 from wattledger.operators import names, report_names, reports, staging, weather
 from wattledger.operators.ordering import dedup_keep_last
-from wattledger.schemas import STAGING_KEY
+from wattledger.schemas import STAGING_KEY, TEXT, schema
+from wattledger.sources import landing
 from wattledger.sources.workspace import Workspace
 from wattledger.streaming.runner import start_stream
 
@@ -31,23 +32,55 @@ def incremental_load(
     """
 
     def apply(batch: DataFrame, run: str) -> None:
-        parsed = materialize(reports.parse_files(report_names.spreadsheets(spread(batch, "path"))))
-        vetted = materialize(reports.vet_files(parsed, rules, roster))
-        states = reports.state_rows(reports.accepted_rows(parsed, vetted), rules)
-        newest = dedup_keep_last(states, STAGING_KEY, [*_FILE_VERSION, "row_no"])
-        load, *_ = concurrently(
-            workspace.spark,
-            lambda: load_rows(workspace, newest, roster, _FILE_VERSION),
-            lambda: workspace.log(FAILURE_LOG, reports.failed_files(vetted), run),
-            lambda: workspace.log(MISMATCH_LOG, reports.reconcile_totals(parsed), run),
-        )
-        summary = load.written().agg(F.count("*").alias("rows_loaded"))
-        file_count = vetted.agg(F.count("*")).scalar()
-        workspace.summarize("report_batches", summary.withColumn("files", file_count), run)
+        _load_files(workspace, batch, rules, roster, run)
 
     return start_stream(workspace, "reports", files, apply, every)
 
 
+def watch_reports(
+    workspace: Workspace,
+    folder: str,
+    rules: DataFrame,
+    roster: DataFrame,
+    feed: str | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """`incremental_load` for the raw files that land in a folder, empty ones included.
+
+    Spark's file source hands over no empty file, so each batch looks for new ones in a listing.
+    They are recorded under the batch that found them, which alone logs them, also on a replay.
+    """
+    noticed = workspace.table("status/empty_files.parquet", schema(path=TEXT, run=TEXT), ["path"])
+
+    def apply(batch: DataFrame, run: str) -> None:
+        earlier = noticed.read().where(F.col("run") != run)
+        empty = landing.find_empty_reports(workspace.spark, folder, feed)
+        empty = materialize(empty.join(earlier, "path", "anti"))
+        noticed.upsert(empty.withColumn("run", F.lit(run)))
+        _load_files(workspace, batch.unionByName(empty), rules, roster, run)
+
+    files = landing.watch_report_folder(workspace.spark, folder, feed)
+    return start_stream(workspace, "reports", files, apply, every)
+
+
+def _load_files(
+    workspace: Workspace, files: DataFrame, rules: DataFrame, roster: DataFrame, run: str
+) -> None:
+    parsed = materialize(reports.parse_files(report_names.spreadsheets(spread(files, "path"))))
+    vetted = materialize(reports.vet_files(parsed, rules, roster))
+    states = reports.state_rows(reports.accepted_rows(parsed, vetted), rules)
+    newest = dedup_keep_last(states, STAGING_KEY, [*_FILE_VERSION, "row_no"])
+    load, *_ = concurrently(
+        workspace.spark,
+        lambda: load_rows(workspace, newest, roster, _FILE_VERSION),
+        lambda: workspace.log(FAILURE_LOG, reports.failed_files(vetted), run),
+        lambda: workspace.log(MISMATCH_LOG, reports.reconcile_totals(parsed), run),
+    )
+    summary = load.written().agg(F.count("*").alias("rows_loaded"))
+    file_count = vetted.agg(F.count("*")).scalar()
+    workspace.summarize("report_batches", summary.withColumn("files", file_count), run)
+
+
 def apply_corrections(
     workspace: Workspace, staged: DataFrame, every: str | None = None
 ) -> StreamingQuery:
