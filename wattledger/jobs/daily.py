@@ -67,7 +67,8 @@ def catch_up(
     `step_days` dates are loaded together, and a stop loses at most one such step.
     """
     runs, in_range = recorded_runs(workspace), F.col("target_date").between(first_date, last_date)
-    finished = set(runs.read().where(in_range).agg(F.collect_set("target_date")).first()[0])
+    runs.recover()
+    (finished,) = runs.read_since(first_date).agg(F.collect_set("target_date")).first()
     start = first_date
     while start in finished:
         start += timedelta(1)
@@ -75,7 +76,7 @@ def catch_up(
         end = min(start + timedelta(step_days - 1), last_date)
         _run_dates(workspace, files, rules, roster, start, end, earlier_runs)
         start = end + timedelta(1)
-    return runs.read().where(in_range)
+    return runs.read_since(first_date).where(in_range)
 
 
 def _run_dates(
@@ -87,6 +88,7 @@ def _run_dates(
     last_date: date,
     earlier_runs: DataFrame | None,
 ) -> DataFrame:
+    recorded_runs(workspace).recover()
     candidates = report_names.published_reports(files, first_date, last_date)
     chosen, feeds = concurrently(
         workspace.spark,
@@ -126,7 +128,8 @@ def _carried_streaks(
     recorded = recorded_runs(workspace).read().where(F.col("target_date") < first_date)
     known = recorded.unionByName(files.select("feed").distinct(), allowMissingColumns=True)
     if earlier_runs is not None:
-        known = known.unionByName(run_health.feed_health(earlier_runs), allowMissingColumns=True)
+        health = run_health.feed_health(run_health.zero_load_monitor(earlier_runs))
+        known = known.unionByName(health, allowMissingColumns=True)
     latest = dedup_keep_last(known, ["feed"], ["target_date", "zero_streak"])
     return latest.select("feed", F.col("zero_streak").alias("carried_streak"))
 

@@ -92,9 +92,9 @@ def zero_load_monitor(runs: DataFrame, before: DataFrame | None = None) -> DataF
     )
 
 
-def feed_health(runs: DataFrame, before: DataFrame | None = None) -> DataFrame:
-    """Sum up each feed's run log, going on from its health `before` these runs, if given."""
-    parts = zero_load_monitor(runs, before).select(
+def feed_health(judged: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """Sum up each feed's rows of `zero_load_monitor`, going on from its health `before` them."""
+    parts = judged.select(
         "feed",
         F.lit(1).alias("run_count"),
         (F.col("status") == "outage").cast("int").alias("outage_count"),

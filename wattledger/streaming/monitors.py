@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger import schemas
-from wattledger.cluster import concurrently, materialize_observing
+from wattledger.cluster import concurrently, materialize, materialize_observing
 from wattledger.operators import completeness, run_health, staging
 from wattledger.operators.completeness import GRID_DAY
 from wattledger.operators.joins import lookup
 from wattledger.schemas import DATE, DOUBLE, LONG, QUANTITY, TEXT, schema
 from wattledger.sources.tables import KeyedTable
 from wattledger.sources.workspace import Workspace
-from wattledger.streaming.runner import remember, start_stream
+from wattledger.streaming.runner import start_stream
+
+ALARM_LOG = "failing_feeds"
 
 _LATEST_ENERGY = schema(
     report_date=DATE, state_name=TEXT, grid_code=TEXT, stage_no=LONG, energy_met_mu=QUANTITY
@@ -43,7 +45,8 @@ def track_national_totals(
 ) -> StreamingQuery:
     """Keep gated national totals current while states report, revise and withdraw their figures.
 
-    Each state's latest figure is kept, and only the grid days that a batch touches are summed anew.
+    Each state's latest figure is kept, and only the grid days that a batch touches are written.
+    They are summed before they are matched with the batch, so no task gets a whole grid's day.
     """
     path = "status/latest_energy.parquet"
     latest = workspace.table(path, _LATEST_ENERGY, schemas.STAGING_KEY, "report_date")
@@ -52,8 +55,11 @@ def track_national_totals(
         listed = staging.newest_staged(batch).join(roster, "state_name")
         changed = latest.upsert(listed, ["stage_no"])
         touched = changed.rows.select(*GRID_DAY).distinct()
-        figures = latest.read(changed.periods).join(touched, GRID_DAY, "left_semi")
-        national_totals(workspace).upsert(completeness.national_daily(figures, roster))
+        # The calendar bounds this broadcast.
+        days = F.broadcast(changed.rows.select("report_date").distinct())
+        figures = latest.read(changed.periods).join(days, "report_date", "semi")
+        totals = completeness.national_daily(figures, roster)
+        national_totals(workspace).upsert(totals.join(touched, GRID_DAY))
 
     return start_stream(workspace, "national_totals", staged, apply, every)
 
@@ -64,27 +70,33 @@ def feed_health(workspace: Workspace) -> KeyedTable:
 
 
 def watch_runs(workspace: Workspace, runs: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep each feed's health current, and raise an alarm in the log `failing_feeds`.
+    """Keep each feed's health current, and log every failing run once in `ALARM_LOG`.
 
     A feed goes on from its stored health. A late or repeated run may split an earlier streak, so
     all runs are kept as well, and a feed that gets one is judged anew from its first run.
     """
-    table = feed_health(workspace)
+    table, key = feed_health(workspace), ["run_id", "target_date"]
+    seen = workspace.table("status/seen_runs.parquet", schemas.LOAD_RUNS, key, "target_date")
 
     def apply(batch: DataFrame, run: str) -> None:
         table.recover()
         is_late = F.col("first_run_id") <= F.col("last_run_id")
         arrived = batch.groupBy("feed").agg(F.min("run_id").alias("first_run_id"))
-        seen, (known, found) = concurrently(
+        new, (known, found) = concurrently(
             workspace.spark,
-            lambda: remember(workspace, "seen_runs", batch, run),
+            lambda: seen.upsert(batch.dropDuplicates(key)),
             lambda: materialize_observing(table.read().join(arrived, "feed"), late=F.some(is_late)),
         )
+        due, before = new.rows.select(*schemas.LOAD_RUNS.names), known.where(~is_late)
         if found["late"]:
             late_feeds = known.where(is_late).select("feed")
-            batch = batch.unionByName(lookup(seen.drop("run"), late_feeds, "feed", "semi"))
-        health = table.upsert(run_health.feed_health(batch, known.where(~is_late))).rows
-        failing = health.where(health.zero_streak >= run_health.FAILING_STREAK)
-        workspace.log("failing_feeds", failing, run)
+            due = due.unionByName(lookup(seen.read(), late_feeds, "feed", "semi"))
+        judged = materialize(run_health.zero_load_monitor(due, before))
+        alarms = judged.where(F.col("status") == "fail")
+        if found["late"]:
+            raised = workspace.read_log(ALARM_LOG).where(F.col("run") != run)
+            alarms = materialize(alarms.join(raised, "run_id", "anti"))
+        workspace.log(ALARM_LOG, alarms, run)
+        table.upsert(run_health.feed_health(judged, before))
 
     return start_stream(workspace, "runs", runs, apply, every)

@@ -32,10 +32,3 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
-
-
-def remember(workspace: Workspace, name: str, batch: DataFrame, run: str) -> DataFrame:
-    """Keep a batch under `name`, once even if replayed, and read all kept rows with their `run`."""
-    folder = f"{workspace.root}/status/{name}"
-    batch.write.mode("overwrite").parquet(f"{folder}/run={run}")
-    return workspace.spark.read.schema(batch.schema).parquet(folder)

@@ -1,22 +1,29 @@
 """A live list of demand spikes that stays right when reports come late.
 
 A report of any age changes the baseline of the reports after it, so all peaks seen so far have to
-be kept. They are appended to a table rather than held in executor memory, and each batch judges
-anew only the states it touches, from their earliest new report on.
+be kept. They lie in a table partitioned by date, beside a far smaller one with the days on which
+each state has reported. From that one a batch learns which partitions its changes can reach.
 """
 
-from pyspark.sql import DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattledger.cluster import concurrently, materialize_observing
 from wattledger.functions import day_sets
 from wattledger.operators.dimensions import with_state
 from wattledger.operators.joins import broadcast_if_small
 from wattledger.operators.peaks import BASELINE_REPORTS, judge_spikes, rolling_max
-from wattledger.schemas import DATE, DOUBLE, FACT_KEY, FLAG, LONG, schema
+from wattledger.schemas import DATE, DOUBLE, FACT_KEY, FLAG, LONG, QUANTITY, schema
 from wattledger.sources.tables import KeyedTable
 from wattledger.sources.workspace import Workspace
-from wattledger.streaming.runner import remember, start_stream
+from wattledger.streaming.runner import start_stream
+
+_PEAKS = schema(state_id=LONG, report_date=DATE, peak_demand_mw=QUANTITY)
+_REPORTED_DAYS = schema(state_id=LONG, block=DATE, days=LONG)
+_STATE_BLOCK = ["state_id", "block"]
 
 # A spike that a late report withdraws keeps its row, with `is_spike` no longer true.
 _VERDICTS = schema(
@@ -49,46 +56,67 @@ def track_spikes(
     A fact that comes again in a later batch replaces the earlier one.
     """
     verdicts = _verdicts(workspace)
+    peaks = workspace.table("status/seen_peaks.parquet", _PEAKS, FACT_KEY, "report_date")
+    reported = workspace.table("status/peak_days.parquet", _REPORTED_DAYS, _STATE_BLOCK, "block")
 
     def apply(batch: DataFrame, run: str) -> None:
-        seen = remember(workspace, "seen_peaks", batch.select(*FACT_KEY, "peak_demand_mw"), run)
-        stretches = _stretches(seen, run)
-        listed = verdicts.read().where("is_spike").select(*FACT_KEY, F.lit(True).alias("is_listed"))
-        verdicts.upsert(
-            judge_spikes(stretches.withColumn("recent_high", rolling_max()))
-            .withColumn("is_30_report_high", F.col("peak_demand_mw") >= F.col("recent_high"))
-            .where(F.col("report_date") >= F.col("changed_from"))
-            .join(listed, list(FACT_KEY), "left")
-            .where(F.col("is_spike") | F.col("is_listed"))
+        arrived = batch.groupBy(*FACT_KEY).agg(F.max("peak_demand_mw").alias("peak_demand_mw"))
+        reached = _reached_blocks(reported.read(), batch)
+        _, (blocks, seen) = concurrently(
+            workspace.spark,
+            lambda: peaks.upsert(arrived),
+            lambda: materialize_observing(reached, starts=F.collect_set("block")),
+        )
+        days = (start + timedelta(n) for start in seen["starts"] for n in range(day_sets.BLOCK_DAYS))
+        periods = set(map(peaks.period_of, days))
+        needed = broadcast_if_small(blocks.select(*_STATE_BLOCK, "is_affected"))
+        stretches = peaks.read(periods).withColumn("block", _block()).join(needed, _STATE_BLOCK)
+        concurrently(
+            workspace.spark,
+            lambda: reported.upsert(blocks.where("is_changed")),
+            lambda: verdicts.upsert(_new_verdicts(stretches, verdicts.read(periods))),
         )
 
     return start_stream(workspace, "spikes", facts, apply, every)
 
 
-def _stretches(seen: DataFrame, run: str) -> DataFrame:
-    """Each touched state's peaks, from a full baseline before its `changed_from` date on.
+def _block() -> Column:
+    """The first day of the block that holds the `report_date`."""
+    number = day_sets.block(F.unix_date("report_date"))
+    return F.date_from_unix_date(number * day_sets.BLOCK_DAYS).alias("block")
+
+
+def _reached_blocks(reported: DataFrame, batch: DataFrame) -> DataFrame:
+    """The blocks that a batch makes it necessary to read, with their `days` after it.
 
-    A baseline counts reports, not days, so counts per block of days tell how far back it reaches.
+    A block `is_affected` if it `is_changed`, or follows a changed one by less than a baseline of
+    reports. It is needed, and so are the blocks within a baseline before it.
     """
-    day, block, state = F.col("report_date"), F.col("block"), Window.partitionBy("state_id")
-    seen = seen.withColumn("block", day_sets.block(F.unix_date(day)))
-    before_change = F.when(block < day_sets.block(F.unix_date("changed_from")), F.col("reports"))
-    reach = (
-        seen.groupBy("state_id", block)
-        .agg(
-            F.bit_count(F.bit_or(day_sets.bit(F.unix_date(day)))).alias("reports"),
-            F.min(F.when(F.col("run") == run, day)).alias("changed_from"),
-        )
-        .withColumn("changed_from", F.min("changed_from").over(state))
-        .where(F.isnotnull("changed_from"))
-        .withColumn("baseline", F.sum(before_change).over(state.orderBy(block.desc())))
-        .groupBy("state_id", "changed_from")
-        .agg(F.max(F.when(F.col("baseline") >= BASELINE_REPORTS, block)).alias("first_block"))
+    arrived = batch.select("state_id", _block(), day_sets.bit(F.unix_date("report_date")))
+    forwards = Window.partitionBy("state_id").orderBy("block")
+    backwards = Window.partitionBy("state_id").orderBy(F.desc("block"))
+    through, before = F.col("through"), F.col("through") - F.bit_count("days")
+    since_change = before - F.max(F.when(F.col("is_changed"), through)).over(forwards)
+    until_affected = F.min(F.when(F.col("is_affected"), before)).over(backwards) - through
+    return (
+        reported.withColumn("is_changed", F.lit(False))
+        .union(arrived.withColumn("is_changed", F.lit(True)))
+        .groupBy(_STATE_BLOCK)
+        .agg(F.bit_or("days").alias("days"), F.bool_or("is_changed").alias("is_changed"))
+        .withColumn("through", F.sum(F.bit_count("days")).over(forwards))
+        .withColumn("is_affected", since_change < BASELINE_REPORTS)
+        .withColumn("is_needed", until_affected < BASELINE_REPORTS)
+        .where("is_needed")
     )
-    in_order = state.orderBy(day, "run", "peak_demand_mw")
+
+
+def _new_verdicts(stretches: DataFrame, stored: DataFrame) -> DataFrame:
+    """The spikes in the affected blocks, and the stored ones there that are spikes no longer."""
+    listed = stored.where("is_spike").select(*FACT_KEY, F.lit(True).alias("is_listed"))
     return (
-        seen.join(broadcast_if_small(reach), "state_id")
-        .where(F.isnull("first_block") | (block >= F.col("first_block")))
-        .withColumn("is_replaced", F.lead(day).over(in_order).eqNullSafe(day))
-        .where(~F.col("is_replaced"))
+        judge_spikes(stretches.withColumn("recent_high", rolling_max()))
+        .withColumn("is_30_report_high", F.col("peak_demand_mw") >= F.col("recent_high"))
+        .where("is_affected")
+        .join(listed, list(FACT_KEY), "left")
+        .where(F.col("is_spike") | F.col("is_listed"))
     )
