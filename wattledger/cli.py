@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger import schemas
+from wattledger.functions.quantities import as_doubles
 from wattledger.india import India
-from wattledger.jobs import backfill, daily, publish, reports, warehouse, weather
+from wattledger.jobs import audit, backfill, daily, publish, reports, warehouse, weather
+from wattledger.operators.dashboard import dashboard_cards
+from wattledger.operators.dimensions import STATE_ATTRIBUTES
 from wattledger.plans.catalog import named_queries
 from wattledger.session import build_session
 from wattledger.sources import csv_files, landing
@@ -63,13 +66,19 @@ class Commands:
 
     def load(self) -> int:
         """Load the staged rows, or those of another CSV, into the warehouse."""
+        roster, since = self.config.roster, self.options.since
         if self.options.csv:
             staged = csv_files.read_staged_csv(self.spark, self.options.csv)
         else:
-            staged = self.workspace.state_staging.read()
-        roster, since = self.config.roster, self.options.since
+            staged = self.workspace.state_staging.read_since(since)
         return _conclude(warehouse.load_staged(self.workspace, staged, roster, since))
 
+    def load_archive(self) -> int:
+        """Parse a folder of reports of any date, and load them through staging."""
+        inputs = self._files(), self.config.rules, self.config.roster
+        load, _ = reports.load_archive(self.workspace, *inputs)
+        return _conclude(load)
+
     def load_weather(self) -> int:
         """Load the weather answers in a folder that has one folder per city."""
         responses = landing.read_weather_folder(self.spark, self.options.landing)
@@ -87,21 +96,42 @@ class Commands:
         return self._exit_code(daily.catch_up(self.workspace, *inputs, *self.options.dates))
 
     def publish(self) -> None:
-        """Store the standard analyses, the two views and the dashboard's measures."""
+        """Store the standard analyses, the two views, the dashboard's measures and its cube."""
         publish.refresh_dashboard(self.workspace)
+        publish.publish_slicer_cube(self.workspace)
         self._show(publish.publish_analyses(self.workspace))
 
+    def findings(self) -> None:
+        """Store and show each grid's six headline findings."""
+        self._show(publish.publish_findings(self.workspace).orderBy("grid_code"))
+
+    def audit(self) -> None:
+        """Check the warehouse and its staging, list missing weather, and feed the map."""
+        inputs = self.workspace.state_staging.read(), self.config.cities, self.config.rules
+        self._show(audit.audit_warehouse(self.workspace, *inputs).orderBy("audit", "item"))
+
+    def cards(self) -> None:
+        """Show the six dashboard measures for a range of dates and any choice of states."""
+        options, chosen = self.options, F.lit(True)
+        for column, values in {"state_name": options.state, "region_code": options.region}.items():
+            if values:
+                chosen &= F.col(column).isin(values)
+        if options.territories is not None:
+            chosen &= F.col("is_ut") == options.territories
+        by = list(dict.fromkeys(["grid_code", *options.by]))
+        tables = self.workspace.facts.read(), self.workspace.states.read()
+        self._show(as_doubles(dashboard_cards(*tables, *options.dates, chosen, by)).orderBy(by))
+
     def stream(self) -> None:
         """Run a stream over what lands in an inbox: raw reports, or Parquet for the others."""
-        name, workspace, every = self.options.name, self.workspace, self.options.every
-        if name == "reports":
-            rows = landing.watch_report_folder(self.spark, self.options.inbox, self.feed)
-        else:
-            rows = landing.read_inbox(self.spark, self.options.inbox, INBOX_SCHEMAS[name])
+        name, inbox = self.options.name, self.options.inbox
+        workspace, every = self.workspace, self.options.every
+        if name in INBOX_SCHEMAS:
+            rows = landing.read_inbox(self.spark, inbox, INBOX_SCHEMAS[name])
         match name:
             case "reports":
                 rules, roster = self.config.rules, self.config.roster
-                stream = loads.incremental_load(workspace, rows, rules, roster, every)
+                stream = loads.watch_reports(workspace, inbox, rules, roster, self.feed, every)
             case "corrections":
                 stream = loads.apply_corrections(workspace, rows, every)
             case "weather":
@@ -115,14 +145,14 @@ class Commands:
         stream.awaitTermination()
 
     def sql(self) -> None:
-        """Run a SQL statement on the four warehouse tables and the two views."""
-        publish.open_to_sql(self.workspace)
-        self._show(self.spark.sql(self.options.statement))
+        """Run a SQL statement on the warehouse tables, the two views and published results."""
+        self._show(publish.run_sql(self.workspace, self.options.statement))
 
     def query(self) -> None:
-        """Run a named query on the warehouse, or on a snapshot folder."""
-        name, folder = self.options.name, self.options.snapshot
-        result = named_queries()[name](self.spark, folder or f"{self.workspace.root}/warehouse")
+        """Run a named query on the workspace and its configuration, or on a snapshot folder."""
+        name = self.options.name
+        folder = self.options.snapshot or self.workspace.as_snapshot(self.config)
+        result = named_queries()[name](self.spark, folder)
         if self.options.publish:
             result = self.workspace.publish(name, result)
         order = publish.reading_order(name)
@@ -179,11 +209,19 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.daily, "landing").add_argument(
         "--date", type=date.fromisoformat, help="default: yesterday"
     )
-    for method in (Commands.catch_up, Commands.missing_reports):
-        command(method, "landing").add_argument(
+    cards = command(Commands.cards)
+    cards.add_argument("--state", action="append", help="a state to include; may be repeated")
+    cards.add_argument("--region", action="append", help="a region to include; may be repeated")
+    cards.add_argument("--territories", action=argparse.BooleanOptionalAction, help="only, or none")
+    cards.add_argument("--by", action="append", default=[], choices=STATE_ATTRIBUTES)
+    over_landing = [command(each, "landing") for each in (Commands.catch_up, Commands.missing_reports)]
+    for ranged in (cards, *over_landing):
+        ranged.add_argument(
             "dates", nargs=2, type=date.fromisoformat, help="the first and the last date"
         )
-    command(Commands.publish)
+    command(Commands.load_archive, "landing")
+    for method in (Commands.publish, Commands.findings, Commands.audit):
+        command(method)
     command(Commands.sql, "statement")
     stream = command(Commands.stream)
     stream.add_argument("name", choices=["reports", *INBOX_SCHEMAS])
@@ -191,7 +229,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help='keep running at an interval such as "5 minutes"')
     query = command(Commands.query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
-    query.add_argument("--snapshot", help="a folder of Parquet tables; default: the warehouse")
+    query.add_argument("--snapshot", help="a folder of Parquet tables; default: the workspace")
     query.add_argument("--publish", action="store_true", help="store the whole result as well")
     return parser
 

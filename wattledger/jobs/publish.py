@@ -1,6 +1,7 @@
 """Computing the analyses and the dashboard's measures, and storing them for their readers."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,14 @@ from wattledger.cluster import concurrently, materialize
 from wattledger.functions.quantities import as_doubles
 from wattledger.jobs.warehouse import register_tables
 from wattledger.operators import completeness, dashboard, forecasts, growth, peaks, shortages
+from wattledger.operators.findings import headline_findings
+from wattledger.operators.series import grid_energy
+from wattledger.operators.slicer_cube import slicer_cube
 from wattledger.sources.workspace import Workspace
 
 DASHBOARD_VIEW = "v_dashboard_daily"
 NATIONAL_VIEW = "v_national_daily"
+VIEWS = (DASHBOARD_VIEW, NATIONAL_VIEW)
 
 
 def as_view(name: str, rows: DataFrame) -> DataFrame:
@@ -23,15 +28,24 @@ def as_view(name: str, rows: DataFrame) -> DataFrame:
     return view
 
 
-def open_to_sql(workspace: Workspace) -> dict[str, DataFrame]:
-    """Let SQL read the four warehouse tables and the two views by name, and return them all."""
+def open_to_sql(workspace: Workspace, views: Collection[str] = VIEWS) -> dict[str, DataFrame]:
+    """Let SQL read the four warehouse tables and the `views` by name, and return them all."""
     tables = register_tables(workspace)
-    facts, states = tables["fact_state_daily"], tables["dim_state"]
-    views = {
-        DASHBOARD_VIEW: dashboard.dashboard_daily(facts, states, tables["fact_weather_daily"]),
-        NATIONAL_VIEW: completeness.national_daily(facts, states),
+    inputs = tables["fact_state_daily"], tables["dim_state"]
+    builders = {
+        DASHBOARD_VIEW: partial(dashboard.dashboard_daily, *inputs, tables["fact_weather_daily"]),
+        NATIONAL_VIEW: partial(completeness.national_daily, *inputs),
     }
-    return tables | {name: as_view(name, rows) for name, rows in views.items()}
+    return tables | {name: as_view(name, builders[name]()) for name in views}
+
+
+def run_sql(workspace: Workspace, statement: str) -> DataFrame:
+    """Run a statement on the warehouse, and on the views and published results that it names."""
+    words = set(re.findall(r"\w+", statement.lower()))
+    for name in words.intersection(workspace.published_names()):
+        as_view(name, workspace.read_published(name))
+    open_to_sql(workspace, words.intersection(VIEWS))
+    return workspace.spark.sql(statement)
 
 
 def publish_analyses(workspace: Workspace) -> DataFrame:
@@ -87,6 +101,20 @@ def refresh_dashboard(workspace: Workspace) -> DataFrame:
     return workspace.publish("dashboard_measures", as_doubles(measures))
 
 
+def publish_slicer_cube(workspace: Workspace) -> DataFrame:
+    """Publish `slicer_cube`, the six measures under every choice of slicers, and open it to SQL."""
+    cube = slicer_cube(workspace.facts.read(), workspace.states.read())
+    return as_view("slicer_cube", workspace.publish("slicer_cube", as_doubles(cube)))
+
+
+def publish_findings(workspace: Workspace) -> DataFrame:
+    """Publish `findings`, each grid's business report, from one listing of each table's files."""
+    facts, states, grid = workspace.facts.read(), workspace.states.read(), "grid_code"
+    fits = run_fits(workspace, forecasts.fit_holdout(grid_energy(facts), grid), grid)
+    findings = headline_findings(facts, workspace.weather.read(), states, fits)
+    return workspace.publish("findings", as_doubles(findings))
+
+
 def run_fits(workspace: Workspace, fits: DataFrame, key: str) -> DataFrame:
     """Compute forecast fits once, and log the series that were skipped or did not converge."""
     fits = materialize(fits)

@@ -7,10 +7,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.cluster import materialize_observing
 from wattledger.functions import dates, day_sets
 from wattledger.functions.quantities import ratio
 from wattledger.operators.completeness import GRID_DAY, MIN_REPORTING_SHARE, gate_facts, grid_days
 from wattledger.operators.dimensions import with_state
+from wattledger.operators.joins import lookup
 from wattledger.operators.measures import (
     ROLLING_DAYS,
     average_demand,
@@ -33,14 +35,16 @@ def dashboard_daily(
 ) -> DataFrame:
     """The star schema as one wide daily table, with weather and each day's completeness.
 
-    Completeness is aggregated and joined back rather than windowed, so a large grid's day never
-    has to pass through one task, and a filter on the result cannot change it.
+    The facts are shuffled once, by state, for both the weather and the dimension. Completeness is
+    aggregated in the scan and looked up, so a filter on the result cannot change it. Only if it
+    outgrows a broadcast are the facts shuffled again, with a large grid's days salted.
     """
-    days = grid_days(facts.join(states, "state_id", "left_semi"), states, min_share=min_share)
+    counted = _of_known_states(facts, states)
+    days = grid_days(counted, states, F.count("*").alias("fact_count"), min_share=min_share)
+    days = days.select(*GRID_DAY, "states_reporting", "is_complete_day", "fact_count")
     return (
-        facts.join(days, GRID_DAY, "left")
-        .join(weather.select(*FACT_KEY, "tmean_c"), list(FACT_KEY), "left")
-        .transform(with_state, states, "region_code")
+        with_state(_with_temperature(facts, weather), states, "region_code")
+        .transform(lookup, days, GRID_DAY, "left", frequency="fact_count")
         .select(
             "report_date",
             "state_name",
@@ -57,6 +61,26 @@ def dashboard_daily(
     )
 
 
+def _of_known_states(facts: DataFrame, states: DataFrame) -> DataFrame:
+    """Drop the facts of the ids that the dimension lacks, which are few, and usually none."""
+    unknown = facts.select("state_id").distinct().join(states, "state_id", "left")
+    unknown = unknown.where(F.isnull("state_name")).select("state_id")
+    unknown, seen = materialize_observing(unknown, count=F.count("*"))
+    return lookup(facts, unknown, "state_id", "anti") if seen["count"] else facts
+
+
+def _with_temperature(facts: DataFrame, weather: DataFrame) -> DataFrame:
+    """Add `tmean_c`. Unlike a join on state and date, this leaves the rows partitioned by state."""
+    in_order = Window.partitionBy("state_id").orderBy("report_date", F.asc_nulls_first("is_fact"))
+    same_day = F.lag("report_date").over(in_order) == F.col("report_date")
+    return (
+        facts.withColumn("is_fact", F.lit(True))
+        .unionByName(weather.select(*FACT_KEY, "tmean_c"), allowMissingColumns=True)
+        .withColumn("tmean_c", F.when(same_day, F.lag("tmean_c").over(in_order)))
+        .where("is_fact")
+    )
+
+
 def yearly_measures(
     facts: DataFrame, states: DataFrame, min_share: Fraction = MIN_REPORTING_SHARE
 ) -> DataFrame:
@@ -97,7 +121,7 @@ def yearly_measures(
         dates.fin_year_label(F.col("year")).alias("fin_year"),
         "level",
         "member",
-        *_six_measures(
+        *six_measures(
             prior=year_before("base"),
             day_count=sum(F.col(name) for name in _YEAR_BLOCKS),
             rolling_average=ratio(in_closing_window("energy"), in_closing_window("days")),
@@ -183,7 +207,7 @@ def dashboard_cards(
         .select(
             *by,
             "prior_year_mu",
-            *_six_measures(
+            *six_measures(
                 prior=F.col("prior_year_mu"),
                 day_count=F.col("day_count"),
                 rolling_average=ratio(F.col("recent_energy"), F.col("recent_days")),
@@ -192,7 +216,8 @@ def dashboard_cards(
     )
 
 
-def _six_measures(prior: Column, day_count: Column, rolling_average: Column) -> list[Column]:
+def six_measures(prior: Column, day_count: Column, rolling_average: Column) -> list[Column]:
+    """The measures of rows that have the aggregates `energy`, `shortage` and `peak`."""
     energy, peak = F.col("energy"), F.col("peak")
     return [
         energy.alias("total_energy_met_mu"),

@@ -26,9 +26,14 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _is_one_object(body: Column) -> Column:
-    """Spark ignores text after a JSON value, so the body is read as the first item of a list."""
-    items = F.from_json(F.concat(F.lit("["), body, F.lit(',"end"]')), "array<string>", _STRICT_JSON)
-    whole = (F.array_size(items) == 2) & (F.get(items, 1) == "end")
+    """Spark ignores text after a JSON value, so the body is read as the first item of a list.
+
+    The second item is the body's own hash, which the body cannot imitate.
+    """
+    seal = F.sha2(body, 256)
+    listed = F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]'))
+    items = F.from_json(listed, "array<string>", _STRICT_JSON)
+    whole = (F.array_size(items) == 2) & (F.get(items, 1) == seal)
     return (body.rlike(r"\A\s*\{") & whole).eqNullSafe(True)
 
 
@@ -97,11 +102,15 @@ def newest_temperatures(screened: DataFrame, mismatches: DataFrame) -> DataFrame
     )
 
 
-def missing_weather_requests(cities: DataFrame, weather: DataFrame, facts: DataFrame) -> DataFrame:
+def missing_weather_requests(
+    cities: DataFrame, states: DataFrame, weather: DataFrame, facts: DataFrame
+) -> DataFrame:
     """One request per city and run of days on which its state has no weather row.
 
-    The days run from the earliest fact of the whole table to the latest.
+    The days run from the earliest fact of the whole table to the latest. A city's state is found by
+    name, since its id is typed by hand; a city that names no known state gets no request.
     """
+    cities = cities.drop("state_id").join(states.select("state_name", "state_id"), "state_name")
     in_order = Window.partitionBy("state_id").orderBy(F.asc_nulls_first("report_date"))
     first, last = calendar_span(facts)
     # An undated row in front of each state's days opens the gap before the first of them.

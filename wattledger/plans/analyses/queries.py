@@ -6,122 +6,122 @@ from wattledger.functions.quantities import as_doubles
 from wattledger.jobs import publish
 from wattledger.operators import completeness, growth, peaks, quality, shortages
 from wattledger.sources.replay import rehearsal
-from wattledger.sources.snapshot import Snapshot
+from wattledger.sources.snapshot import Folder, open_snapshot
 
 
-def national_daily(spark: SparkSession, folder: str) -> DataFrame:
+def national_daily(spark: SparkSession, folder: Folder) -> DataFrame:
     """Daily national energy, null if too few states reported; also the view `v_national_daily`."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     totals = completeness.national_daily(data.facts, data.states)
     return publish.as_view(publish.NATIONAL_VIEW, totals)
 
 
-def national_trend(spark: SparkSession, folder: str) -> DataFrame:
+def national_trend(spark: SparkSession, folder: Folder) -> DataFrame:
     """Monthly national energy with its growth over the year before."""
-    return as_doubles(growth.national_trend(Snapshot(spark, folder).facts))
+    return as_doubles(growth.national_trend(open_snapshot(spark, folder).facts))
 
 
-def gated_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+def gated_monthly_trend(spark: SparkSession, folder: Folder) -> DataFrame:
     """The monthly national trend over complete days only."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return as_doubles(growth.gated_monthly_trend(data.facts, data.states))
 
 
-def state_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def state_ranking(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each grid's ten largest states by energy, with their national share."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return as_doubles(growth.state_ranking(data.facts, data.states))
 
 
-def growth_leaders(spark: SparkSession, folder: str) -> DataFrame:
+def growth_leaders(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each state's mean growth between successive full financial years."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return growth.growth_leaders(data.facts, data.states)
 
 
-def growth_outlook(spark: SparkSession, folder: str) -> DataFrame:
+def growth_outlook(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each state's growth, its rank and share in the grid, and the years until demand doubles."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return growth.growth_outlook(data.facts, data.states)
 
 
-def rolling_peaks(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_peaks(spark: SparkSession, folder: Folder) -> DataFrame:
     """For every fact, the state's highest peak over its last 30 reports."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return peaks.rolling_peaks(data.facts, data.states)
 
 
-def demand_spikes(spark: SparkSession, folder: str) -> DataFrame:
+def demand_spikes(spark: SparkSession, folder: Folder) -> DataFrame:
     """Peaks more than two standard deviations above the state's previous 90 reports."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return as_doubles(peaks.demand_spikes(data.facts, data.states))
 
 
-def weekend_effect(spark: SparkSession, folder: str) -> DataFrame:
+def weekend_effect(spark: SparkSession, folder: Folder) -> DataFrame:
     """Weekend against weekday peak demand in each region."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return peaks.weekend_effect(data.facts, data.states)
 
 
-def seasonal_profile(spark: SparkSession, folder: str) -> DataFrame:
+def seasonal_profile(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each state's mean peak in summer, monsoon and winter."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return peaks.seasonal_profile(data.facts, data.states)
 
 
-def load_factor(spark: SparkSession, folder: str) -> DataFrame:
+def load_factor(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each state's average demand over its average peak."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return peaks.load_factor(data.facts, data.states)
 
 
-def shortage_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+def shortage_hotspots(spark: SparkSession, folder: Folder) -> DataFrame:
     """States and quarters with energy shortage on at least 15% of their days."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return shortages.shortage_hotspots(data.facts, data.states)
 
 
-def shortage_persistence(spark: SparkSession, folder: str) -> DataFrame:
+def shortage_persistence(spark: SparkSession, folder: Folder) -> DataFrame:
     """How many quarters each state was a hotspot, and how many of them on end."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return shortages.shortage_persistence(data.facts, data.states)
 
 
-def storage_candidates(spark: SparkSession, folder: str) -> DataFrame:
+def storage_candidates(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each grid's shortlist for storage and demand response: peaky states with shortage."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return shortages.storage_candidates(data.facts, data.states)
 
 
-def approx_peak_shortfall(spark: SparkSession, folder: str) -> DataFrame:
+def approx_peak_shortfall(spark: SparkSession, folder: Folder) -> DataFrame:
     """How much of the derived peak demand rests on reported shortage."""
-    return quality.approx_peak_shortfall(Snapshot(spark, folder).facts)
+    return quality.approx_peak_shortfall(open_snapshot(spark, folder).facts)
 
 
-def coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
+def coverage_audit(spark: SparkSession, folder: Folder) -> DataFrame:
     """The report days that each state is missing."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return completeness.coverage_audit(data.facts, data.states)
 
 
-def reporting_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def reporting_distribution(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each grid's days by how many states reported."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return completeness.reporting_distribution(data.facts, data.states)
 
 
-def gap_day_survivors(spark: SparkSession, folder: str) -> DataFrame:
+def gap_day_survivors(spark: SparkSession, folder: Folder) -> DataFrame:
     """The states that still report on their grid's incomplete days."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return completeness.gap_day_survivors(data.facts, data.states)
 
 
-def missing_data_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+def missing_data_breakdown(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each state's absent, null, gated and usable days, and its longest gap."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return completeness.missing_data_breakdown(data.facts, data.states)
 
 
-def publish_analyses(spark: SparkSession, folder: str) -> DataFrame:
+def publish_analyses(spark: SparkSession, folder: Folder) -> DataFrame:
     """Store the ten standard analyses and the two views, and count the rows of each."""
-    return publish.publish_analyses(rehearsal(Snapshot(spark, folder)))
+    return publish.publish_analyses(rehearsal(open_snapshot(spark, folder)))

@@ -9,29 +9,34 @@ from wattledger.functions.quantities import as_doubles
 from wattledger.jobs import publish
 from wattledger.operators import dashboard, measures
 from wattledger.sources.replay import rehearsal
-from wattledger.sources.snapshot import Snapshot
+from wattledger.sources.snapshot import Folder, open_snapshot
 
 
-def dashboard_daily(spark: SparkSession, folder: str) -> DataFrame:
+def dashboard_daily(spark: SparkSession, folder: Folder) -> DataFrame:
     """The star schema as one wide daily table; also the view `v_dashboard_daily`."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     daily = dashboard.dashboard_daily(data.facts, data.states, data.weather)
     return publish.as_view(publish.DASHBOARD_VIEW, daily)
 
 
-def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, folder: Folder) -> DataFrame:
     """Store all six measures for every grid, region and state in each financial year."""
-    return publish.refresh_dashboard(rehearsal(Snapshot(spark, folder)))
+    return publish.refresh_dashboard(rehearsal(open_snapshot(spark, folder)))
+
+
+def publish_slicer_cube(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Store all six measures for every choice of region, territory, financial year and season."""
+    return publish.publish_slicer_cube(rehearsal(open_snapshot(spark, folder)))
 
 
 def sliced_dashboard_cards(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     first_date: date = date(2024, 6, 10),
     last_date: date = date(2025, 2, 28),
 ) -> DataFrame:
     """Each grid's headline measures for its territories over a range of dates."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     territories = F.col("is_ut")
     cards = dashboard.dashboard_cards(data.facts, data.states, first_date, last_date, territories)
     return as_doubles(cards).select(
@@ -44,43 +49,43 @@ def sliced_dashboard_cards(
     )
 
 
-def total_energy_met(spark: SparkSession, folder: str) -> DataFrame:
+def total_energy_met(spark: SparkSession, folder: Folder) -> DataFrame:
     """Energy supplied on complete days, by region and month."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return as_doubles(measures.total_energy_met(data.facts, data.states))
 
 
-def peak_demand_max(spark: SparkSession, folder: str) -> DataFrame:
+def peak_demand_max(spark: SparkSession, folder: Folder) -> DataFrame:
     """The worst peak of any state and day, by region and financial year."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return as_doubles(measures.peak_demand_max(data.facts, data.states))
 
 
-def energy_yoy(spark: SparkSession, folder: str) -> DataFrame:
+def energy_yoy(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each state's monthly energy against the same days a year earlier."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return as_doubles(measures.energy_yoy(data.facts, data.states))
 
 
-def shortage_rate(spark: SparkSession, folder: str) -> DataFrame:
+def shortage_rate(spark: SparkSession, folder: Folder) -> DataFrame:
     """The share of demanded energy that went unmet, by state and financial year."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return as_doubles(measures.shortage_rate(data.facts, data.states))
 
 
-def peak_to_avg_ratio(spark: SparkSession, folder: str) -> DataFrame:
+def peak_to_avg_ratio(spark: SparkSession, folder: Folder) -> DataFrame:
     """The highest peak over average demand, by state and season."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return as_doubles(measures.peak_to_avg_ratio(data.facts, data.states))
 
 
-def rolling_avg_30d(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_avg_30d(spark: SparkSession, folder: Folder) -> DataFrame:
     """National energy averaged over the complete days among the last 30."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return measures.rolling_avg_30d(data.facts, data.states)
 
 
-def map_display_name(spark: SparkSession, folder: str) -> DataFrame:
+def map_display_name(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each state's energy under the name of its shape on the map."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return as_doubles(measures.map_display_name(data.facts, data.states, data.rules))

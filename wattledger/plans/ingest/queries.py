@@ -9,7 +9,7 @@ from wattledger.jobs import backfill
 from wattledger.jobs import reports as report_jobs
 from wattledger.operators import history, raw_sources, report_layout, report_names, reports, weather
 from wattledger.sources.replay import as_history_export, rehearsal, through_landing_folder
-from wattledger.sources.snapshot import Snapshot
+from wattledger.sources.snapshot import Folder, Snapshot, open_snapshot
 
 
 def _screened_history(data: Snapshot) -> DataFrame:
@@ -20,116 +20,118 @@ def _parsed_reports(data: Snapshot) -> DataFrame:
     return reports.parse_files(report_names.spreadsheets(data.report_files))
 
 
-def approx_history_profile(spark: SparkSession, folder: str) -> DataFrame:
+def approx_history_profile(spark: SparkSession, folder: Folder) -> DataFrame:
     """Roughly how many names, dates and state-days the history holds, before it is cleaned."""
-    return history.approx_history_profile(Snapshot(spark, folder).history)
+    return history.approx_history_profile(open_snapshot(spark, folder).history)
 
 
-def clean_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def clean_backfill(spark: SparkSession, folder: Folder) -> DataFrame:
     """Clean the history export into the staging CSV, and read that back."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     workspace = rehearsal(data)
     backfill.stage_history(workspace, as_history_export(data.history), data.rules)
     return as_doubles(workspace.state_staging.read().drop("stage_no"))
 
 
-def history_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def history_rejects(spark: SparkSession, folder: Folder) -> DataFrame:
     """Quarantine every history line that cleaning sets aside, with the reason."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     workspace = rehearsal(data)
     backfill.quarantine_history(workspace, _screened_history(data))
     return workspace.read_log("rejected_lines").drop("run")
 
 
-def profile_staging(spark: SparkSession, folder: str) -> DataFrame:
+def profile_staging(spark: SparkSession, folder: Folder) -> DataFrame:
     """The history's validation report: each feed's rows, dates, states, nulls and exclusions."""
-    screened = _screened_history(Snapshot(spark, folder))
+    screened = _screened_history(open_snapshot(spark, folder))
     return history.profile_staging(screened, history.clean_backfill(screened))
 
 
-def merge_staging(spark: SparkSession, folder: str) -> DataFrame:
+def merge_staging(spark: SparkSession, folder: Folder) -> DataFrame:
     """Merge the staged rows into a staging CSV that holds the cleaned history."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     workspace = rehearsal(data)
     backfill.write_staging_csv(workspace, history.clean_backfill(_screened_history(data)))
     backfill.merge_staging(workspace, data.staged)
     return as_doubles(workspace.state_staging.read().drop("feed"))
 
 
-def scan_report_files(spark: SparkSession, folder: str) -> DataFrame:
+def scan_report_files(spark: SparkSession, folder: Folder) -> DataFrame:
     """The spreadsheets in the landing folder, with the date that each name stands for."""
-    files = through_landing_folder(Snapshot(spark, folder).report_files)
+    files = through_landing_folder(open_snapshot(spark, folder).report_files)
     return report_names.scan_report_files(files)
 
 
 def missing_report_manifest(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     first_date: date = date(2025, 3, 10),
     last_date: date = date(2025, 5, 15),
 ) -> DataFrame:
     """The report files that each feed still has to fetch for a range of dates."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return report_jobs.list_missing_reports(
         rehearsal(data), data.report_files, data.runs, first_date, last_date
     )
 
 
-def extract_report_tables(spark: SparkSession, folder: str) -> DataFrame:
+def extract_report_tables(spark: SparkSession, folder: Folder) -> DataFrame:
     """The cells of each report's first HTML table."""
-    return report_layout.extract_report_tables(Snapshot(spark, folder).report_files)
+    return report_layout.extract_report_tables(open_snapshot(spark, folder).report_files)
 
 
-def extract_workbook_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The cells on the first sheet of each report that is a binary workbook."""
-    return report_layout.extract_workbook_tables(Snapshot(spark, folder).report_files)
+def extract_workbook_tables(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The cells on the first sheet of each binary workbook, in the archive or among the reports."""
+    data = open_snapshot(spark, folder)
+    return report_layout.extract_workbook_tables(data.report_workbooks.union(data.report_files))
 
 
-def map_header_columns(spark: SparkSession, folder: str) -> DataFrame:
+def map_header_columns(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each report's header row and the column of every measure."""
-    return report_layout.map_header_columns(Snapshot(spark, folder).report_files)
+    return report_layout.map_header_columns(open_snapshot(spark, folder).report_files)
 
 
-def report_format_drift(spark: SparkSession, folder: str) -> DataFrame:
+def report_format_drift(spark: SparkSession, folder: Folder) -> DataFrame:
     """The header layouts that each feed has used, and when."""
-    return report_layout.report_format_drift(Snapshot(spark, folder).report_files)
+    return report_layout.report_format_drift(open_snapshot(spark, folder).report_files)
 
 
-def parse_reports(spark: SparkSession, folder: str) -> DataFrame:
+def parse_reports(spark: SparkSession, folder: Folder) -> DataFrame:
     """Parse the whole landing folder into staging, carrying on past bad files."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     files = through_landing_folder(data.report_files)
-    return as_doubles(report_jobs.stage_reports(rehearsal(data), files, data.rules))
+    states = report_jobs.stage_reports(rehearsal(data), files, data.rules)
+    return as_doubles(states.drop("file_format"))
 
 
-def parse_region_totals(spark: SparkSession, folder: str) -> DataFrame:
+def parse_region_totals(spark: SparkSession, folder: Folder) -> DataFrame:
     """Merge the reports' subtotals and totals into the region staging CSV, and read that back."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     staging = rehearsal(data).region_staging
     staging.upsert(reports.parse_region_totals(_parsed_reports(data)))
     return as_doubles(staging.read())
 
 
-def reconcile_totals(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_totals(spark: SparkSession, folder: Folder) -> DataFrame:
     """The reports whose states miss their national total by more than 5%."""
-    return as_doubles(reports.reconcile_totals(_parsed_reports(Snapshot(spark, folder))))
+    return as_doubles(reports.reconcile_totals(_parsed_reports(open_snapshot(spark, folder))))
 
 
-def missing_weather_requests(spark: SparkSession, folder: str) -> DataFrame:
+def missing_weather_requests(spark: SparkSession, folder: Folder) -> DataFrame:
     """The date ranges to ask the weather service for, so that every city covers the facts' days."""
-    data = Snapshot(spark, folder)
-    return weather.missing_weather_requests(data.cities, data.weather, data.facts)
+    data = open_snapshot(spark, folder)
+    return weather.missing_weather_requests(data.cities, data.states, data.weather, data.facts)
 
 
-def read_weather_json(spark: SparkSession, folder: str) -> DataFrame:
+def read_weather_json(spark: SparkSession, folder: Folder) -> DataFrame:
     """The weather service's usable answers, one row per answer and day."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return weather.read_weather_json(weather.screen_responses(data.responses, data.cities))
 
 
-def quarantine_failures(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_failures(spark: SparkSession, folder: Folder) -> DataFrame:
     """Log every report file and weather answer that cannot be used, with the reason."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     workspace = rehearsal(data)
     answers = weather.screen_responses(data.responses, data.cities)
     failures = reports.failed_files(_parsed_reports(data)).union(weather.failed_responses(answers))
@@ -137,17 +139,17 @@ def quarantine_failures(spark: SparkSession, folder: str) -> DataFrame:
     return workspace.read_log(report_jobs.FAILURE_LOG).drop("run")
 
 
-def classify_entities(spark: SparkSession, folder: str) -> DataFrame:
+def classify_entities(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every spelling of a name in both sources: what it is taken for and what it becomes."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return raw_sources.classify_entities(
         _screened_history(data), _parsed_reports(data), data.rules, data.roster
     )
 
 
-def raw_sources_to_national_daily(spark: SparkSession, folder: str) -> DataFrame:
+def raw_sources_to_national_daily(spark: SparkSession, folder: Folder) -> DataFrame:
     """Gated national totals straight from the history and the reports, without a warehouse."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     totals = report_jobs.national_daily_from_raw(
         rehearsal(data), data.history, data.report_files, data.rules, data.roster
     )

@@ -3,37 +3,38 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattledger.functions.quantities import as_doubles
-from wattledger.jobs import backfill, daily, warehouse
+from wattledger.jobs import audit, backfill, daily, reports, warehouse
 from wattledger.jobs import weather as weather_jobs
 from wattledger.operators import quality, run_health, staging, weather
 from wattledger.operators.dimensions import with_state
-from wattledger.schemas import MEASURES, TEMPERATURES
-from wattledger.sources.replay import as_history_export, rehearsal
-from wattledger.sources.snapshot import Snapshot
+from wattledger.schemas import MEASURES, STAGING_KEY, TEMPERATURES
+from wattledger.sources.replay import as_history_export, rehearsal, through_landing_folder
+from wattledger.sources.snapshot import Folder, open_snapshot
 
 
-def build_state_dim(spark: SparkSession, folder: str) -> DataFrame:
+def build_state_dim(spark: SparkSession, folder: Folder) -> DataFrame:
     """Upsert the roster into the state dimension, keeping ids stable."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     workspace = rehearsal(data)
     actions = warehouse.upsert_state_dim(workspace, data.roster).select("state_id", "action")
     return workspace.states.read().join(actions, "state_id")
 
 
-def build_date_dim(spark: SparkSession, folder: str) -> DataFrame:
+def build_date_dim(spark: SparkSession, folder: Folder) -> DataFrame:
     """Store the calendar that covers all stored and staged dates."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     workspace = rehearsal(data, copy_warehouse=False)
     dated = data.facts.select("report_date").union(data.staged.select("report_date"))
     warehouse.upsert_date_dim(workspace, dated)
     return workspace.dates.read()
 
 
-def backfill_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+def backfill_warehouse(spark: SparkSession, folder: Folder) -> DataFrame:
     """Take the history through staging into a new star schema, and read its facts back."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     workspace, export = rehearsal(data, copy_warehouse=False), as_history_export(data.history)
     backfill.backfill_warehouse(workspace, export, data.rules, data.roster)
     calendar = workspace.dates.read().withColumnRenamed("date_id", "report_date")
@@ -45,35 +46,48 @@ def backfill_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+def load_warehouse(spark: SparkSession, folder: Folder) -> DataFrame:
     """Load the staged rows, and read all facts back with what the load did to each."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     facts = warehouse.load_staged(rehearsal(data), data.staged, data.roster).table_with_actions()
     return as_doubles(facts.select("report_date", "state_id", "grid_code", *MEASURES, "action"))
 
 
 def load_warehouse_since(
-    spark: SparkSession, folder: str, since: date = date(2025, 3, 25)
+    spark: SparkSession, folder: Folder, since: date = date(2025, 3, 25)
 ) -> DataFrame:
     """Load only the staged dates from `since` on, and report what each feed loaded."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     load = warehouse.load_staged(rehearsal(data), data.staged, data.roster, since)
     return staging.feed_outcomes(data.staged, data.roster, since, load.written())
 
 
-def load_weather(spark: SparkSession, folder: str) -> DataFrame:
+def load_report_archive(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Take the archive of workbooks through staging into the warehouse; give the facts written."""
+    data = open_snapshot(spark, folder)
+    workspace, files = rehearsal(data), through_landing_folder(data.report_workbooks)
+    load, staged = reports.load_archive(workspace, files, data.rules, data.roster)
+    action = F.when(F.col("revised"), "updated").otherwise("inserted").alias("action")
+    return as_doubles(
+        with_state(load.written(), workspace.states.read())
+        .join(staged.select(*STAGING_KEY, "file_format"), list(STAGING_KEY))
+        .select("report_date", "state_id", "state_name", "path", "file_format", *MEASURES, action)
+    )
+
+
+def load_weather(spark: SparkSession, folder: Folder) -> DataFrame:
     """Load the weather answers, and read all weather back with what the load did to each row."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     load = weather_jobs.load_weather(rehearsal(data), data.responses, data.cities)
     columns = ("report_date", "state_id", *TEMPERATURES, "action")
     return as_doubles(load.table_with_actions().select(*columns))
 
 
 def daily_update(
-    spark: SparkSession, folder: str, target_date: date = date(2025, 4, 15)
+    spark: SparkSession, folder: Folder, target_date: date = date(2025, 4, 15)
 ) -> DataFrame:
     """One day's run for every feed: load its report, and tell an outage from a fault."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return daily.daily_update(
         rehearsal(data), data.report_files, data.rules, data.roster, target_date, data.runs
     )
@@ -81,47 +95,56 @@ def daily_update(
 
 def daily_update_catchup(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     first_date: date = date(2025, 4, 15),
     last_date: date = date(2025, 5, 15),
 ) -> DataFrame:
     """The daily run for every date missed in a long stop, carrying each feed's streak along."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     inputs = data.report_files, data.rules, data.roster
     return daily.catch_up(rehearsal(data), *inputs, first_date, last_date, data.runs)
 
 
-def zero_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
+def zero_load_monitor(spark: SparkSession, folder: Folder) -> DataFrame:
     """Replay the run log to find the feeds that kept running but loaded nothing."""
-    return run_health.zero_load_monitor(Snapshot(spark, folder).runs)
+    return run_health.zero_load_monitor(open_snapshot(spark, folder).runs)
 
 
-def find_unmapped_states(spark: SparkSession, folder: str) -> DataFrame:
+def find_unmapped_states(spark: SparkSession, folder: Folder) -> DataFrame:
     """The staged names that the roster lacks, which would stop their feed's load."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return staging.find_unmapped_states(data.staged, data.roster)
 
 
-def verify_state_ids(spark: SparkSession, folder: str) -> DataFrame:
+def verify_state_ids(spark: SparkSession, folder: Folder) -> DataFrame:
     """The weather cities whose state id does not match the state dimension."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return weather.verify_state_ids(data.cities, data.states)
 
 
-def staging_revision_audit(spark: SparkSession, folder: str) -> DataFrame:
+def staging_revision_audit(spark: SparkSession, folder: Folder) -> DataFrame:
     """Preview a load: the stored facts that the staged rows would change or wipe out."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return as_doubles(staging.staging_revision_audit(data.staged, data.facts, data.states))
 
 
-def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
+def check_constraints(spark: SparkSession, folder: Folder) -> DataFrame:
     """How many rows break each rule of the star schema, in the warehouse and among staged rows."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return quality.check_constraints(data.states, data.facts, data.weather, data.staged)
 
 
-def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+def audit_live_warehouse(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Load demand and then weather into one warehouse, and audit what it then holds."""
+    data = open_snapshot(spark, folder)
+    workspace = rehearsal(data)
+    warehouse.load_staged(workspace, data.staged, data.roster)
+    weather_jobs.load_weather(workspace, data.responses, data.cities)
+    return audit.audit_warehouse(workspace, data.staged, data.cities, data.rules)
+
+
+def load_summary(spark: SparkSession, folder: Folder) -> DataFrame:
     """What the two fact tables hold: rows, states and dates, per region and in total."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     demand = quality.load_summary("fact_state_daily", data.facts, data.states)
     return demand.union(quality.load_summary("fact_weather_daily", data.weather, data.states))

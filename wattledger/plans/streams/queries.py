@@ -7,13 +7,13 @@ from wattledger.functions.quantities import as_doubles
 from wattledger.operators.dimensions import with_state
 from wattledger.schemas import MEASURES, TEMPERATURES
 from wattledger.sources.replay import rehearsal, through_stream
-from wattledger.sources.snapshot import Snapshot
+from wattledger.sources.snapshot import Folder, open_snapshot
 from wattledger.streaming import loads, monitors, spikes
 
 
-def stream_report_load(spark: SparkSession, folder: str) -> DataFrame:
+def stream_report_load(spark: SparkSession, folder: Folder) -> DataFrame:
     """Load report files as they land, and give the facts that they wrote."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     workspace = rehearsal(data)
     through_stream(
         data.report_files,
@@ -24,18 +24,18 @@ def stream_report_load(spark: SparkSession, folder: str) -> DataFrame:
     return as_doubles(written.select("report_date", "state_name", "path", *MEASURES))
 
 
-def stream_apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
+def stream_apply_corrections(spark: SparkSession, folder: Folder) -> DataFrame:
     """Apply staged rows of any age as they arrive, and give the whole fact table."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     workspace = rehearsal(data)
     through_stream(data.staged, "staged_at", lambda rows: loads.apply_corrections(workspace, rows))
     facts = workspace.facts.read()
     return as_doubles(facts.select("report_date", "state_id", "stage_no", *MEASURES))
 
 
-def stream_weather_load(spark: SparkSession, folder: str) -> DataFrame:
+def stream_weather_load(spark: SparkSession, folder: Folder) -> DataFrame:
     """Load weather answers as they land, and give the temperatures that they wrote."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     workspace = rehearsal(data)
     through_stream(
         data.responses,
@@ -46,9 +46,9 @@ def stream_weather_load(spark: SparkSession, folder: str) -> DataFrame:
     return as_doubles(written.select("report_date", "state_id", "response_id", *TEMPERATURES))
 
 
-def stream_national_daily(spark: SparkSession, folder: str) -> DataFrame:
+def stream_national_daily(spark: SparkSession, folder: Folder) -> DataFrame:
     """Keep gated national totals current while states report and revise their figures."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     workspace = rehearsal(data)
     through_stream(
         data.staged,
@@ -58,17 +58,17 @@ def stream_national_daily(spark: SparkSession, folder: str) -> DataFrame:
     return monitors.national_totals(workspace).read()
 
 
-def stream_zero_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
+def stream_zero_load_monitor(spark: SparkSession, folder: Folder) -> DataFrame:
     """Watch the run log, and give each feed's health at its end."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     workspace = rehearsal(data)
     through_stream(data.runs, "run_at", lambda runs: monitors.watch_runs(workspace, runs))
     return monitors.feed_health(workspace).read().drop("last_run_id")
 
 
-def stream_demand_spikes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_demand_spikes(spark: SparkSession, folder: Folder) -> DataFrame:
     """Keep the list of demand spikes current, judging days anew when a late report arrives."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     workspace = rehearsal(data)
     peaks = data.facts.select("state_id", "report_date", "peak_demand_mw", "loaded_at")
     through_stream(peaks, "loaded_at", lambda facts: spikes.track_spikes(workspace, facts))

@@ -2,66 +2,67 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattledger.jobs import publish
 from wattledger.jobs.publish import run_fits
 from wattledger.operators import cooling, forecasts, inference, peak_stress, seasonality, series
 from wattledger.operators.dimensions import with_state
 from wattledger.sources.replay import rehearsal
-from wattledger.sources.snapshot import Snapshot
+from wattledger.sources.snapshot import Folder, open_snapshot
 
 GRID = "grid_code"
 
 
-def _national_series(spark: SparkSession, folder: str) -> DataFrame:
-    return series.grid_energy(Snapshot(spark, folder).facts)
+def _national_series(spark: SparkSession, folder: Folder) -> DataFrame:
+    return series.grid_energy(open_snapshot(spark, folder).facts)
 
 
-def regularize_series(spark: SparkSession, folder: str) -> DataFrame:
+def regularize_series(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each grid's energy on every day, with the first three days of each gap filled."""
     return series.regularize_series(_national_series(spark, folder), GRID)
 
 
-def seasonal_decompose(spark: SparkSession, folder: str) -> DataFrame:
+def seasonal_decompose(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each grid's energy split into trend, weekly pattern and residual."""
     return seasonality.seasonal_decompose(_national_series(spark, folder), GRID)
 
 
-def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+def weekday_profile(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each grid's average weekly rhythm."""
     return seasonality.weekday_profile(seasonal_decompose(spark, folder), GRID)
 
 
-def seasonality_study(spark: SparkSession, folder: str) -> DataFrame:
+def seasonality_study(spark: SparkSession, folder: Folder) -> DataFrame:
     """How fast each grid's demand grows, and on which weekdays it dips and tops."""
     return seasonality.seasonality_study(_national_series(spark, folder), GRID)
 
 
-def state_trend_slopes(spark: SparkSession, folder: str) -> DataFrame:
+def state_trend_slopes(spark: SparkSession, folder: Folder) -> DataFrame:
     """How fast each single state's underlying demand grows."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return seasonality.state_trend_slopes(data.facts, data.states)
 
 
-def seasonal_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def seasonal_forecast(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each grid's last 30 days, forecast from the days before them."""
     fits = forecasts.fit_holdout(_national_series(spark, folder), GRID)
-    workspace = rehearsal(Snapshot(spark, folder))
+    workspace = rehearsal(open_snapshot(spark, folder))
     return forecasts.seasonal_forecast(run_fits(workspace, fits, GRID), GRID)
 
 
-def forecast_study(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_study(spark: SparkSession, folder: Folder) -> DataFrame:
     """The error of each grid's forecast, with and without the days on which its data collapsed."""
     return forecasts.forecast_error(seasonal_forecast(spark, folder), GRID)
 
 
-def worst_miss_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+def worst_miss_drilldown(spark: SparkSession, folder: Folder) -> DataFrame:
     """The state rows behind each grid's worst forecast miss."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return forecasts.worst_miss_drilldown(seasonal_forecast(spark, folder), data.facts, data.states)
 
 
-def state_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+def state_forecasts(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each single state's last 30 days, forecast from the days before them."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     fits = forecasts.fit_holdout(series.state_energy(data.facts), "state_id")
     holdout = forecasts.seasonal_forecast(run_fits(rehearsal(data), fits, "state_id"), "state_id")
     return with_state(holdout, data.states).select(
@@ -69,80 +70,91 @@ def state_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def capacity_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def capacity_forecast(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each grid's next 30 days, forecast from its complete days."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     fits = forecasts.fit_gated(data.facts, data.states)
     return forecasts.capacity_forecast(run_fits(rehearsal(data), fits, GRID))
 
 
-def demand_weather_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def demand_weather_pairs(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each state's daily energy beside its temperature."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return cooling.demand_weather_pairs(data.facts, data.weather, data.states)
 
 
-def cooling_regression(spark: SparkSession, folder: str) -> DataFrame:
+def cooling_regression(spark: SparkSession, folder: Folder) -> DataFrame:
     """The energy that each degree adds in a state from 24 degrees up."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return cooling.cooling_regression(data.facts, data.weather, data.states)
 
 
-def cooling_fit_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+def cooling_coefficient_intervals(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Standard errors, tests and 95% intervals for both terms of each cooling regression."""
+    data = open_snapshot(spark, folder)
+    return cooling.cooling_coefficient_intervals(data.facts, data.weather, data.states)
+
+
+def cooling_fit_diagnostics(spark: SparkSession, folder: Folder) -> DataFrame:
     """How far each state's cooling regression can be trusted, judged by its residuals."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return cooling.cooling_fit_diagnostics(data.facts, data.weather, data.states)
 
 
-def cooling_threshold_search(spark: SparkSession, folder: str) -> DataFrame:
+def cooling_threshold_search(spark: SparkSession, folder: Folder) -> DataFrame:
     """The temperature at which each state's own cooling demand sets in."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return cooling.cooling_threshold_search(data.facts, data.weather, data.states)
 
 
-def demand_driver_model(spark: SparkSession, folder: str) -> DataFrame:
+def demand_driver_model(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each state's energy explained by heat, weekends and growth together."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return cooling.demand_driver_model(data.facts, data.weather, data.states)
 
 
-def heatwave_weather_check(spark: SparkSession, folder: str) -> DataFrame:
+def heatwave_weather_check(spark: SparkSession, folder: Folder) -> DataFrame:
     """Whether each state's spike days were hotter than its other days."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return cooling.heatwave_weather_check(data.facts, data.weather, data.states)
 
 
-def fy_peak_ratio(spark: SparkSession, folder: str) -> DataFrame:
+def fy_peak_ratio(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each state's peak over its average demand, for full financial years."""
-    data = Snapshot(spark, folder)
+    data = open_snapshot(spark, folder)
     return peak_stress.fy_peak_ratio(data.facts, data.states)
 
 
-def paired_fy_differences(spark: SparkSession, folder: str) -> DataFrame:
+def paired_fy_differences(spark: SparkSession, folder: Folder) -> DataFrame:
     """The change in each state's peak ratio between its grid's last two full financial years."""
     return peak_stress.paired_fy_differences(fy_peak_ratio(spark, folder))
 
 
-def qq_points(spark: SparkSession, folder: str) -> DataFrame:
+def qq_points(spark: SparkSession, folder: Folder) -> DataFrame:
     """The points of each grid's normal quantile plot of the changes in peak ratio."""
     return inference.qq_points(paired_fy_differences(spark, folder), GRID, "state_name")
 
 
-def normality_test(spark: SparkSession, folder: str) -> DataFrame:
+def normality_test(spark: SparkSession, folder: Folder) -> DataFrame:
     """Whether each grid's changes in peak ratio look normally distributed."""
     return inference.normality_test(paired_fy_differences(spark, folder), GRID, "state_name")
 
 
-def paired_t_test(spark: SparkSession, folder: str) -> DataFrame:
+def paired_t_test(spark: SparkSession, folder: Folder) -> DataFrame:
     """Whether each grid's peak ratios rose, by a one-sided paired t-test."""
     return inference.paired_t_test(paired_fy_differences(spark, folder), GRID)
 
 
-def signed_rank_test(spark: SparkSession, folder: str) -> DataFrame:
+def signed_rank_test(spark: SparkSession, folder: Folder) -> DataFrame:
     """Whether each grid's peak ratios rose, by a one-sided signed-rank test."""
     return inference.signed_rank_test(paired_fy_differences(spark, folder), GRID)
 
 
-def peak_stress_test(spark: SparkSession, folder: str) -> DataFrame:
+def peak_stress_test(spark: SparkSession, folder: Folder) -> DataFrame:
     """Whether each grid's peak ratios rose, by whichever test suits their distribution."""
     return peak_stress.peak_stress_test(paired_fy_differences(spark, folder))
+
+
+def publish_findings(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Store each grid's six headline findings with their figures."""
+    return publish.publish_findings(rehearsal(open_snapshot(spark, folder)))

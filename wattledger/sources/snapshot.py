@@ -1,6 +1,7 @@
 """A folder of Parquet tables, each stored as `<name>.parquet`."""
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,19 @@ from wattledger.cluster import spread
 class Snapshot:
     """Read-only access to a warehouse, its configuration and its archived inputs.
 
-    Only the tables that are asked for have to exist, so a workspace's `warehouse` folder serves as
-    a snapshot for all analyses.
+    Only the tables that are asked for have to exist. Those named in `readers` come from there
+    instead of from the folder, which is how a live workspace serves as a snapshot.
     """
 
     spark: SparkSession
     folder: str
+    readers: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        if name in self.readers:
+            rows = self.readers[name]()
+        else:
+            rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
         return rows.select(*schema.names)
 
     @cached_property
@@ -65,6 +70,11 @@ class Snapshot:
         """The landed report files, one per row."""
         return spread(self._read("report_files", schemas.REPORT_FILES), "path")
 
+    @cached_property
+    def report_workbooks(self) -> DataFrame:
+        """An archive of reports, most of them Excel 97-2003 workbooks, one per row."""
+        return spread(self._read("report_workbooks", schemas.REPORT_FILES), "path")
+
     @cached_property
     def staged(self) -> DataFrame:
         """Tidy rows waiting to be loaded."""
@@ -79,3 +89,11 @@ class Snapshot:
     def runs(self) -> DataFrame:
         """The log of each feed's daily runs."""
         return self._read("load_runs", schemas.LOAD_RUNS)
+
+
+Folder = str | Snapshot
+
+
+def open_snapshot(spark: SparkSession, folder: Folder) -> Snapshot:
+    """The snapshot at a path, or the one that is given."""
+    return folder if isinstance(folder, Snapshot) else Snapshot(spark, folder)

@@ -21,8 +21,10 @@ from pyspark.sql.types import StructType
 
 from wattledger import schemas
 from wattledger.cluster import materialize
+from wattledger.india import India
 from wattledger.operators.dimensions import build_date_dim
 from wattledger.schemas import DATE, FLAG, INSTANT, LONG, MEASURE_FIELDS, TEXT, schema
+from wattledger.sources import folders
 from wattledger.sources.snapshot import Snapshot
 from wattledger.sources.tables import KeyedTable
 
@@ -120,12 +122,32 @@ class Workspace:
             "fact_weather_daily": self.weather,
         }
 
+    def as_snapshot(self, config: Snapshot | India) -> Snapshot:
+        """The warehouse and the staging as they are now, with `config`, for the named queries."""
+        unstamped = F.lit(None).cast(INSTANT)
+        tables = {name: table.read for name, table in self.star_schema().items()} | {
+            "staged_rows": lambda: self.state_staging.read().withColumn("staged_at", unstamped),
+            "state_roster": lambda: config.roster,
+            "name_rules": lambda: config.rules,
+            "weather_cities": lambda: config.cities,
+        }
+        return Snapshot(self.spark, f"{self.root}/warehouse", tables)
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a result in place of an earlier one, and read it back."""
         path = f"{self.root}/published/{name}.parquet"
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def published_names(self) -> list[str]:
+        """The results that have been published."""
+        stored = folders.child_names(self.spark, f"{self.root}/published")
+        return [name.removesuffix(".parquet") for name in stored]
+
+    def read_published(self, name: str) -> DataFrame:
+        """A published result."""
+        return self.spark.read.parquet(f"{self.root}/published/{name}.parquet")
+
     def log(
         self, name: str, rows: DataFrame, run: str | None = None, level: int = logging.WARNING
     ) -> int:
