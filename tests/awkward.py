@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from tests.support import HEADER, fact, hour, html_report, rule, state, table
+from tests.workbooks import workbook
 from wattledger import schemas
 
 # The data ends in the middle of a month, ten days into a financial year, and spans a leap day.
@@ -145,6 +146,22 @@ def report_files() -> list[dict]:
     ]
 
 
+def report_workbooks() -> list[dict]:
+    files = {
+        "A/10.04.25_NLDC_PSP.xls": workbook(state=b"S2"),
+        "A/11.04.25_NLDC_PSP.xls": html_report(["S2", 1], ["A&amp;B", "2.00005"]),
+        "A/11.04.25_NLDC_PSP_rev.xls": workbook(5000, b"S2"),
+        "A/01.01.19_NLDC_PSP.xls": workbook(state=b"New A"),
+        "A/12.04.25_NLDC_PSP.xls": workbook(state=b"S2")[:1700],
+        "B/11.04.25_NLDC_PSP.xls": workbook(),
+        "B/13.04.25_NLDC_PSP.xls": workbook(state=b"S9"),
+    }
+    return [
+        {"path": path, "feed": path[0], "landed_at": hour(0), "content": content}
+        for path, content in files.items()
+    ]
+
+
 def staged_rows() -> list[dict]:
     chance = random.Random(10)
     days = [START, date(2023, 1, 5), END, END + timedelta(1), date(2025, 3, 25), date(2025, 4, 2)]
@@ -188,6 +205,7 @@ def responses() -> list[dict]:
         *(weather_body([text], [1]) for text in ("2022-02-30", "2022-3-1", None, 20220301)),
         *(good[:-1], good + "x", good + good, f"{good},{good}", f"[{good}]"),
         good.replace('"', "'"),
+        good + ',"end"] junk',
         *('{"daily": 3}', "{}", "null", "", None),
     ]
     answers = [("a", 200, body) for body in bodies]
@@ -220,6 +238,7 @@ TABLES = {
     "weather_cities": (schemas.WEATHER_CITIES, cities),
     "history_rows": (schemas.HISTORY_ROWS, history),
     "report_files": (schemas.REPORT_FILES, report_files),
+    "report_workbooks": (schemas.REPORT_FILES, report_workbooks),
     "staged_rows": (schemas.STAGED_ROWS, staged_rows),
     "weather_responses": (schemas.WEATHER_RESPONSES, responses),
     "load_runs": (schemas.LOAD_RUNS, runs),

@@ -21,6 +21,8 @@ HEADER = ["State", "Energy Met (MU)", "Energy Shortage (MU)", "Demand Met (MW)",
 
 
 def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
@@ -94,6 +96,14 @@ def interrupt_swap(folder: str) -> None:
     partition.rename(staging / partition.name)
 
 
+def spoil_partition(folder: str, period: date) -> None:
+    """Overwrite a partition's files with junk, so that opening it fails."""
+    files = list(Path(folder).glob(f"period*={period}/part-*"))
+    assert files
+    for file in files:
+        file.write_bytes(b"junk")
+
+
 def integrated_student_tail(t: float, freedom: int) -> float:
     nodes, weights = np.polynomial.legendre.leggauss(400)
 

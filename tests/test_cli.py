@@ -49,6 +49,23 @@ def test_from_raw_files_to_an_analysis(workspace, tmp_path, capsys):
     assert "02.06.25" not in printed
 
 
+def test_audits_and_cards_on_a_live_workspace(workspace, tmp_path, capsys):
+    def printed(*arguments) -> str:
+        assert main(["--workspace", workspace.root, "--rows", "99", *map(str, arguments)]) == 0
+        return capsys.readouterr().out.replace(" ", "")
+
+    (tmp_path / "history.csv").write_text(HISTORY)
+    printed("backfill", tmp_path / "history.csv")
+    assert "|JammuandKashmirandLadakh|IN|JammuandKashmir|" in printed("query", "map_display_name")
+    assert "|staged_rows|primary_key|2|0|" in printed("query", "check_constraints")
+    assert "|2025-05-31|2025-05-31|1|" in printed("query", "missing_weather_requests")
+    assert "Lucknow" not in printed("query", "verify_state_ids")
+    assert "|missing_weather_requests|Lucknow|NULL|1.0|" in printed("audit")
+    assert "|8|" in printed("sql", "SELECT count(*) FROM missing_weather_requests")
+    card = printed("cards", "2025-05-01", "2025-05-31", "--region", "NR", "--by", "state_name")
+    assert "|IN|HimachalPradesh|NULL|NULL|1510.0|" in card and "Odisha" not in card
+
+
 def test_feed_folders_with_another_configuration(
     spark, make, workspace, awkward_folder, tmp_path, capsys
 ):

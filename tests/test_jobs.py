@@ -14,6 +14,7 @@ from tests.support import (
     interrupt_swap,
     report,
     rows,
+    spoil_partition,
     staged,
     state,
 )
@@ -63,6 +64,15 @@ def test_a_later_load_keeps_ids_earlier_facts_and_a_gapless_calendar(make, works
     assert [row[0] for row in calendar] == [day(n) for n in range(10)]
 
 
+def test_a_load_from_a_date_on_opens_no_earlier_partition(make, workspace):
+    roster, staging = make.roster(state(1)), workspace.state_staging
+    staging.replace(make.staged(staged(1, "S1", 0), staged(2, "S1", 39), staged(3, "S1", 40)))
+    warehouse.load_staged(workspace, staging.read(), roster)
+    spoil_partition(staging.path, day(0))
+    spoil_partition(workspace.facts.path, day(0))
+    assert warehouse.load_staged(workspace, staging.read_since(day(40)), roster, day(40)).rows == 1
+
+
 def test_an_empty_selection_writes_nothing(make, workspace):
     arrived, roster = make.staged(staged(1, "S1", 0)), make.roster(state(1))
     assert warehouse.load_staged(workspace, arrived, roster, since=day(1)).rows == 0
@@ -112,6 +122,17 @@ def test_a_rerun_picks_up_a_late_report_and_counts_no_date_twice(make, workspace
         assert contents(workspace)[0] == [(1, day(1), 4)]
 
 
+@pytest.mark.parametrize("entry", ["daily_update", "catch_up"])
+def test_a_streak_survives_a_stop_in_the_commit_of_its_record(make, workspace, entry):
+    files = make.files(report(0, html_report()), report(1, html_report()))
+    inputs = workspace, files, make.rules(), make.roster(state(1))
+    daily.daily_update(*inputs, day(0))
+    interrupt_swap(daily.recorded_runs(workspace).path)
+    dates = (day(1),) if entry == "daily_update" else (day(1), day(1))
+    outcome = getattr(daily, entry)(*inputs, *dates)
+    assert rows(outcome, "status", "zero_streak", "exit_code") == [("fail", 2, 1)]
+
+
 def test_the_daily_run_defaults_to_yesterday(make, workspace):
     before = datetime.now(UTC).date()
     runs = daily.daily_update(workspace, make.files(report(0, b"")), make.rules(), make.roster())

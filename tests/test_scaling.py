@@ -8,10 +8,20 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, day, hour, rows, run_sql
+from tests.support import assert_same_rows, day, fact, hour, html_report, report, rows, run_sql, state
 from wattledger import cluster
-from wattledger.operators import joins, ordering, run_health
+from wattledger.operators import (
+    dashboard,
+    history,
+    joins,
+    ordering,
+    raw_sources,
+    report_layout,
+    reports,
+    run_health,
+)
 from wattledger.plans.catalog import named_queries, sql_statement
+from wattledger.sources.snapshot import Snapshot
 
 STANDARD_ANALYSES = (
     "national_trend",
@@ -26,6 +36,7 @@ STANDARD_ANALYSES = (
     "coverage_audit",
     "national_daily",
     "dashboard_daily",
+    "qq_points",
 )
 
 
@@ -57,6 +68,7 @@ def test_windows_and_the_name_join_share_one_shuffle_of_the_facts(
     [
         "build_state_dim",
         "clean_backfill",
+        "dashboard_daily",
         "dashboard_refresh",
         "demand_spikes",
         "growth_outlook",
@@ -67,6 +79,7 @@ def test_windows_and_the_name_join_share_one_shuffle_of_the_facts(
         "shortage_persistence",
         "staging_revision_audit",
         "storage_candidates",
+        "stream_national_daily",
         "zero_load_monitor",
     ],
 )
@@ -78,6 +91,26 @@ def test_results_do_not_depend_on_the_session(spark, as_if_large, configure, awk
     assert_same_rows(named_queries()[name](spark, awkward_folder), expected)
 
 
+def test_a_dominant_grids_day_is_spread_over_tasks_in_two_shuffles(make, as_if_large, capsys):
+    facts = make.facts(*(fact(n, 0, 1) for n in range(4000)))
+    daily = dashboard.dashboard_daily(facts, make.states(*map(state, range(4000))), make.weather())
+    shuffles = re.findall(r"\) Exchange\nInput.*", plan_of(daily, capsys))
+    assert sum("energy_met_mu" in shuffle for shuffle in shuffles) == 2
+    assert max(rows(daily.groupBy(F.spark_partition_id()).count(), "count"))[0] < 4000 / 4
+
+
+def test_classifying_names_decodes_each_file_once(
+    spark, make, as_if_large, awkward_folder, monkeypatch
+):
+    calls, decode = spark.sparkContext.accumulator(0), report_layout.DECODERS["html"]
+    monkeypatch.setitem(report_layout.DECODERS, "html", lambda data: calls.add(1) or decode(data))
+    data = Snapshot(spark, awkward_folder)
+    parsed = reports.parse_files(make.files(*(report(n, html_report(["S2"])) for n in range(9))))
+    screened = history.screen_history(data.history, data.rules)
+    assert raw_sources.classify_entities(screened, parsed, data.rules, data.roster).collect()
+    assert calls.value == 9
+
+
 def test_a_dominant_group_is_numbered_and_ranked_in_slices(spark, as_if_large):
     values = spark.range(3000).selectExpr(
         "id", "if(id % 10 = 0, id % 70, -1) AS key", "if(id % 3 = 0, 0, id * 37 % 101) AS value"

@@ -1,5 +1,6 @@
 """Stored tables, CSV exports, landing folders and logs."""
 
+import re
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import day, fact, files_below, interrupt_swap, rows, staged
+from wattledger.operators.report_names import scan_report_files
 from wattledger.sources import csv_files, landing
 
 VALUES = ("state_id", "report_date", "energy_met_mu")
@@ -48,6 +50,26 @@ def test_mistyped_years_find_their_partitions(make, workspace, grain):
     assert rows(table.read(), "state_id", "report_date") == expected
 
 
+def test_rows_that_a_sparse_change_keeps_are_neither_shuffled_nor_sorted(make, workspace, capsys):
+    table = workspace.facts
+    table.upsert(make.facts(*(fact(n, 0, 1) for n in range(100))))
+    table.merge(table.prepare(make.facts(fact(1, 0, 9)))).explain()
+    kept, changed = re.split(r"\n   \+- ", capsys.readouterr().out)
+    assert "LeftAnti" in kept and "FileScan" in kept and "Exchange hash" in changed
+    assert not re.search("Sort|Exchange hash", kept)
+
+
+@pytest.mark.parametrize("limit", ["-1", "100", "10mb"], ids=["crowded", "mixed", "sparse"])
+def test_both_ways_of_merging_give_the_same_rows(make, workspace, configure, limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    table, version = workspace.facts, ["peak_demand_mw"]
+    table.upsert(make.facts(*(fact(n, when, 1, peak=5) for n in (1, 2, 3) for when in (0, 40))))
+    older_and_newer = [fact(n, when, 2, peak=3 * n) for n in (1, 2) for when in (0, 40)]
+    table.upsert(make.facts(*older_and_newer, *(fact(n, 0, 2) for n in (4, 5, 6))), version)
+    outcomes = [(1, 1, False), (2, 2, True), (3, 1, False)] * 2 + [(n, 2, False) for n in (4, 5, 6)]
+    assert rows(table.read(), "state_id", "energy_met_mu", "revised") == sorted(outcomes)
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(make, workspace):
     table = workspace.facts
     table.upsert(make.facts(fact(1, 0, 1), fact(2, 0, 2)))
@@ -62,6 +84,7 @@ def test_a_partition_caught_in_the_middle_of_its_swap_is_not_lost(make, workspac
     table = workspace.facts
     table.upsert(make.facts(fact(1, 0, 1), fact(2, 0, 2)))
     interrupt_swap(table.path)
+    assert rows(table.read(), *VALUES) == [(1, day(0), 1), (2, day(0), 2)]
     table.upsert(make.facts(fact(1, 0, 9)))
     assert rows(table.read(), *VALUES) == [(1, day(0), 9), (2, day(0), 2)]
 
@@ -117,7 +140,7 @@ def test_a_wide_tree_is_listed_whole_and_only_wanted_files_are_opened(spark, tmp
         (tmp_path / path).write_bytes(b"x")
     files = landing.read_report_folder(spark, str(tmp_path))
     (tmp_path / paths[-1]).unlink()
-    assert rows(files.select("path")) == [(path,) for path in paths]
+    assert rows(scan_report_files(files), "path", "size_bytes") == [(path, 1) for path in paths]
     assert rows(files.where(F.col("path") == paths[0]), "content") == [(b"x",)]
 
 

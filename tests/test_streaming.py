@@ -14,10 +14,11 @@ from tests.support import (
     interrupt_swap,
     report,
     rows,
+    spoil_partition,
     staged,
     state,
 )
-from wattledger.sources.landing import read_inbox, watch_report_folder
+from wattledger.sources.landing import read_inbox
 from wattledger.sources.tables import KeyedTable
 from wattledger.sources.workspace import Workspace
 from wattledger.streaming import loads, monitors, spikes
@@ -69,13 +70,22 @@ def test_reports_survive_a_replay_and_an_old_file_that_comes_late(
     assert files_below(workspace.root) == before
 
 
-def test_raw_files_are_loaded_as_they_land(spark, make, workspace, tmp_path):
-    root, path = tmp_path / "raw files", "F/2024/01.01.24_NLDC_PSP (100%).xls"
-    (root / path).parent.mkdir(parents=True)
-    (root / path).write_bytes(html_report(["S1", 2]))
-    files = watch_report_folder(spark, str(root))
-    loads.incremental_load(workspace, files, make.rules(), make.roster(state(1))).awaitTermination()
-    assert rows(workspace.facts.read(), "feed", "path", "energy_met_mu") == [("F", path, 2)]
+def test_raw_files_are_loaded_as_they_land_and_empty_ones_logged_once(
+    make, workspace, tmp_path, monkeypatch
+):
+    root, config = tmp_path / "raw files", (make.rules(), make.roster(state(1)))
+    sound, first, second = (f"F/2024/0{n}.01.24_NLDC_PSP (100%).xls" for n in (1, 2, 3))
+    (root / sound).parent.mkdir(parents=True)
+    (root / sound).write_bytes(html_report(["S1", 2]))
+    (root / first).touch()
+    stop_once_after(monkeypatch, Workspace, "summarize")
+    with pytest.raises(StreamingQueryException):
+        loads.watch_reports(workspace, str(root), *config).awaitTermination()
+    (root / second).touch()
+    loads.watch_reports(workspace, str(root), *config).awaitTermination()
+    assert rows(workspace.facts.read(), "feed", "path", "energy_met_mu") == [("F", sound, 2)]
+    failures = rows(workspace.read_log("failures"), "item", "reason")
+    assert failures == [(first, "no_table"), (second, "no_table")]
 
 
 def test_an_older_correction_never_replaces_a_newer_one(make, workspace, deliver):
@@ -104,14 +114,23 @@ def test_a_withdrawn_figure_closes_the_gate_despite_a_stop(make, workspace, deli
     assert rows(monitors.national_totals(workspace).read()) == [("G", day(0), None, 1)]
 
 
+def run(run_id: int, loaded: int) -> dict:
+    when = {"run_at": hour(run_id), "target_date": day(run_id), "download_status": "downloaded"}
+    return when | {"run_id": run_id, "feed": "F", "rows_loaded": loaded}
+
+
+@pytest.mark.parametrize("batches", [[(1, 2, 3)], [(1,), (2,), (2, 3)]], ids=["together", "apart"])
+def test_a_failing_run_raises_one_alarm_however_it_is_batched(make, workspace, deliver, batches):
+    for batch in batches:
+        arrived = make.runs(*(run(n, 5 if n == 3 else 0) for n in batch))
+        deliver(lambda runs: monitors.watch_runs(workspace, runs), arrived)
+    assert rows(workspace.read_log(monitors.ALARM_LOG), "feed", "run_id") == [("F", 2)]
+
+
 def test_a_streak_goes_on_across_batches_until_a_late_run_splits_it(make, workspace, deliver):
     def start(runs):
         return monitors.watch_runs(workspace, runs)
 
-    def run(run_id, loaded):
-        when = {"run_at": hour(run_id), "target_date": day(run_id), "download_status": "downloaded"}
-        return when | {"run_id": run_id, "feed": "F", "rows_loaded": loaded}
-
     deliver(start, make.runs(run(1, 0)))
     interrupt_swap(monitors.feed_health(workspace).path)
     deliver(start, make.runs(run(3, 0)))
@@ -132,3 +151,15 @@ def test_late_reports_withdraw_and_add_spikes(make, workspace, deliver):
     assert spike_days(*first, *second) == [("S1", day(2))]
     assert spike_days(fact(1, -400, peak=50), fact(2, -400, peak=10)) == [("S2", day(1))]
     assert spike_days(fact(1, -400, peak=10), *second) == [("S1", day(2)), ("S2", day(1))]
+
+
+def test_a_batch_opens_only_the_peaks_that_it_can_reach(make, workspace, deliver):
+    def spike_days(*facts):
+        deliver(lambda arrived: spikes.track_spikes(workspace, arrived), make.facts(*facts))
+        return [when for (when,) in rows(spikes.live_spikes(workspace), "report_date")]
+
+    workspace.states.upsert(make.states(state(1)))
+    history = [fact(1, n, peak=11 if n in (50, 900) else 10) for n in range(1000)]
+    assert spike_days(*history) == [day(50), day(900)]
+    spoil_partition(f"{workspace.root}/status/seen_peaks.parquet", day(366 + 90))
+    assert spike_days(fact(1, 1000, peak=11), fact(1, -900, peak=99)) == [day(900), day(1000)]
