@@ -1,7 +1,5 @@
 """DataFrame idioms that the corpus operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,8 +51,3 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     draw = F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / 2.0**53
     share = (1.25 * limit + 100) / max(rows.count(), 1)
     return rows.where(draw < share).orderBy(draw).limit(limit)
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once per row, even if `body` uses it inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -65,9 +65,10 @@ class _Level:
 
     def sort(self) -> Suffixes:
         leftmost = self._scratch.concatenate(self._leftmost_positions(), self._index)
-        rising = self._scan(self._sorted_leftmost(leftmost), descending=False, measure=True)
-        larger = self._reverse(block.only(block.induced) for block in rising)
-        falling = self._scan(self._in_blocks(larger), descending=True, measure=True)
+        seeds = self._sorted_leftmost(leftmost, *self._sort_reduced(leftmost))
+        rising = self._scan(seeds, descending=False, measure=True)
+        larger = self._backwards(block.only(block.induced) for block in rising)
+        falling = self._scan(larger, descending=True, measure=True)
         return self._reverse((block.position, block.common) for block in falling)
 
     def _leftmost_positions(self) -> Iterator[np.ndarray]:
@@ -81,9 +82,10 @@ class _Level:
             yield at[np.flatnonzero(falls[:-1] & ~falls[1:])]
         yield at[-1:]
 
-    def _sorted_leftmost(self, leftmost: np.ndarray) -> Iterator[Suffixes]:
-        """Sort the reduced text, and turn its common names back into common symbols."""
-        order, common_names = self._sort_reduced(leftmost)
+    def _sorted_leftmost(
+        self, leftmost: np.ndarray, order: np.ndarray, common_names: np.ndarray
+    ) -> Iterator[Suffixes]:
+        """Turn the reduced text's suffixes and common names back into positions and symbols."""
         yield leftmost[-1:], np.zeros(1, self._index)
         for part in self._scratch.blocks(len(order), first=1):
             position = leftmost.take(order[part])
@@ -117,8 +119,7 @@ class _Level:
         seeds = ((at[_stable_order(self._text.take(at))], np.zeros_like(at)) for at in unsorted)
         for descending in (False, True):
             scan = self._scan(seeds, descending, measure=False)
-            found = self._reverse(block.only(block.leftmost) for block in scan)
-            seeds = self._in_blocks(found)
+            seeds = self._backwards(block.only(block.leftmost) for block in scan)
         number_at = scratch.zeros(len(self._text) // 2 + 1, self._index)
         for part in scratch.blocks(len(leftmost)):
             number_at[leftmost[part] >> 1] = np.arange(part.start, part.stop)
@@ -221,9 +222,10 @@ class _Level:
         positions[start] %= size
         return positions[start:size], commons[start:size]
 
-    def _in_blocks(self, suffixes: Suffixes) -> Iterator[Suffixes]:
-        position, common = suffixes
-        return ((position[part], common[part]) for part in self._scratch.blocks(len(position)))
+    def _backwards(self, blocks: Iterable[Suffixes]) -> Iterator[Suffixes]:
+        position, common = self._reverse(blocks)
+        for part in self._scratch.blocks(len(position)):
+            yield position[part].copy(), common[part].copy()
 
 
 def _band_size(length: int, scratch: Scratch) -> int:

@@ -5,7 +5,6 @@ Their files have no name, so they vanish with the task however it ends.
 
 import os
 import tempfile
-from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -63,8 +62,8 @@ class BandQueue:
     def __init__(self, bounds: np.ndarray, fields: int, scratch: Scratch) -> None:
         self._bounds, self._scratch = bounds, scratch
         self._nothing = np.empty((fields, 0), bounds.dtype)
-        self._held = [deque() for _ in bounds]
-        self._spilled = [deque() for _ in bounds]
+        self._held = [[] for _ in bounds]
+        self._spilled = [[] for _ in bounds]
         self._held_bytes = 0
         self._file = None
 
@@ -94,8 +93,8 @@ class BandQueue:
     def _next_run(self, band: int) -> np.ndarray:
         if not self._spilled[band]:
             self._held_bytes -= self._held[band][0].nbytes
-            return self._held[band].popleft()
-        offset, size = self._spilled[band].popleft()
+            return self._held[band].pop(0)
+        offset, size = self._spilled[band].pop(0)
         self._file.seek(offset)
         run = np.frombuffer(self._file.read(size), self._nothing.dtype)
         return run.reshape(len(self._nothing), -1)
