@@ -46,7 +46,8 @@ def runs_python(result: DataFrame, capsys) -> bool:
 
 def prose(seed: int, count: int) -> str:
     chance = Random(seed)
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(count))
+    words = (chance.choices(SYLLABLES, k=chance.randint(1, 4)) for _ in range(count))
+    return " ".join(map("".join, words))
 
 
 def words_of(text: str | None) -> list[str]:

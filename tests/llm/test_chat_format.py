@@ -25,8 +25,9 @@ def text(content: str | None) -> dict:
 def test_parts_become_ordered_placeholders_with_attachments_and_tokens(spark, capsys):
     image = {"type": "image", "uri": "a.png", "width": 56, "height": 57}
     audio = {"type": "audio", "uri": "b.wav", "seconds": 1.5}
+    document = {"type": "document", "uri": "c.pdf"}
     messages = [
-        (1, 1, "assistant", [text("😀 <|image|>"), {"type": "document", "uri": "c.pdf"}, text("ok")]),
+        (1, 1, "assistant", [text("😀 <|image|>"), document, text("ok")]),
         (1, 0, "user", [image, text("and"), audio]),
         (1, 2, "assistant", None),
         (1, 3, "assistant", []),
@@ -38,8 +39,11 @@ def test_parts_become_ordered_placeholders_with_attachments_and_tokens(spark, ca
         "<s>[INST]assistant[/INST]😀 <␛|image|><|document|>ok</s>"
         "<s>[INST]assistant[/INST]</s><s>[INST]assistant[/INST]</s>"
     )
-    attachments = [("image", "a.png", 20, 6), ("audio", "b.wav", 32, 38), ("document", "c.pdf", 82, 256)]
-    assert [tuple(each.values()) for each in found["attachments"]] == attachments
+    assert [tuple(each.values()) for each in found["attachments"]] == [
+        ("image", "a.png", 20, 6),
+        ("audio", "b.wav", 32, 38),
+        ("document", "c.pdf", 82, 256),
+    ]
     assert found["loss_spans"] == [{"start": 70, "length": 12}, {"start": 94, "length": 2}]
     assert found["n_tokens"] == 4 * 5 + (6 + 38 + 256) + (1 + 4 + 1)
     assert not runs_python(formatted, capsys)
@@ -64,7 +68,8 @@ def test_odd_turns_are_read_back_in_order_across_segments(spark):
     ordered += [(n, "assistant", f"/s>{n}") for n in range(2, 2500)]
     ordered += [(2500, "assistant", "long <s> " * 100_000), (None, "user", "last")]
     given = [(conv_id, *turn) for conv_id in (1, None) for turn in reversed(ordered)]
-    found = conversation_digests(with_clashes(build(spark, CONVERSATIONS, given), "parts", "segment"))
+    conversations = with_clashes(build(spark, CONVERSATIONS, given), "parts", "segment")
+    found = conversation_digests(conversations)
     whole = "".join(f"{role or ''}\n{said or ''}\n" for _, role, said in ordered)
     learned = "".join(said or "" for _, role, said in ordered if role == "assistant")
     digests = len(ordered), sha256(whole), len(learned), sha256(learned)

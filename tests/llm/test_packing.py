@@ -86,7 +86,8 @@ def test_odd_documents_are_read_back_from_their_sequences(spark, tokenizer):
     given += [(None, "no id")] + [(6, "the same row")] * 40
     pieces = tokenize_into_pieces(with_clashes(build(spark, DOCUMENTS, given), "length"))
     packed = pack_pieces(with_clashes(pieces.drop("start"), "offset", "pool"), pool_size=10)
-    placed, sequences = records(packed), dict(rows(assemble_sequences(packed), "sequence_id", "ids"))
+    placed = records(packed)
+    sequences = dict(rows(assemble_sequences(packed), "sequence_id", "ids"))
     checked_sequences(placed)
     found = [
         (p["doc_id"], p["piece"], sequences[p["sequence_id"]][4 * p["offset"] :][: 4 * p["length"]])

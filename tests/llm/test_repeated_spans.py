@@ -89,9 +89,10 @@ def test_crowded_anchors_are_cut_again_without_loss(spark, as_if_large, tmp_path
 def test_the_report_matches_counting_every_window(spark):
     documents = sample_table("documents", "sf0.001")
     removals = plain_removal([row["text"] for row in documents], 400)
+    sizes = [len(row["text"].encode()) for row in documents]
     expected = [
-        (row["doc_id"], (size := len(row["text"].encode())), size - len(kept), len(runs), sha256(kept))
-        for row, (runs, kept) in zip(documents, removals)
+        (row["doc_id"], size, size - len(kept), len(runs), sha256(kept))
+        for row, size, (runs, kept) in zip(documents, sizes, removals)
     ]
     assert rows(queries.deduplicated_bytes(spark, sample_folder("sf0.001"))) == sorted(expected)
 

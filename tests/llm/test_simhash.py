@@ -80,7 +80,7 @@ def test_odd_rows_leave_one_survivor_in_each_group(spark, as_if_large):
     duplicates = NearDuplicates(with_clashes(build(spark, DOCUMENTS, given), "fingerprint", "copy"))
     found = set(rows(duplicates.components(), "doc_id", "component_id"))
     assert found == {(7, 3), (3, 3), (None, 3), (5, 5), (None, None), (9, 8), (8, 8), (10, 8)}
-    kept = [(3, text + " end", "extra"), (5, other, "extra"), (8, "", "extra"), (None, lone, "extra")]
+    kept = [(*row, "extra") for row in [(3, text + " end"), (5, other), (8, ""), (None, lone)]]
     assert rows(duplicates.survivors(), "doc_id", "text", "fingerprint") == kept
 
 

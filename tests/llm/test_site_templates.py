@@ -20,13 +20,14 @@ PAGES = "page_id long, url string, html string"
         ("bare  text, 1 < 2", "bare text, 1 < 2"),
         ("<P title='a>b'>x &amp;lt;\n&#233;<B>y</B><p>z<br>w", "x &lt; éy\nz\nw"),
         ("<title>t</title><script>'</p><p>'</script><style>a{}</style><!-- <p>c -->d", "d"),
-        ("<header>h</header><nav>n</nav><p>kept</p><aside>a</aside><form>f</form><footer>z", "kept"),
-        ("<div class='cookieNotice'><div>c</div>d</div><div class='has-sidebar shadow'>kept", "kept"),
+        ("<header>h</header><nav>n</nav>kept<aside>a</aside><form>f</form><footer>z", "kept"),
+        ("<div class='cookieNotice'><div>c</div>d</div><p class='has-sidebar shadow'>kept", "kept"),
         ("<p>a <span class=ad>b<span>c</span>d</span> <a href=x>e</a></p>", "a e"),
         ("<ul><li><a href=/>Home</a><li><a href=b>About</a></ul><p>kept", "kept"),
         ("<p>out<article><header><h1>T</h1></header>b<div id=comments>c</div></article>", "T\nb"),
         ("<main>m</main><section class=comments><article>c</article></section>", "m"),
         ("<form><p>search</p><main><table><tr><td>a<td>b</table></main></form>", "a\nb"),
+        ("<div class=sidebar-layout>s<article><header><h1>T</h1></header>b</article>s", "T\nb"),
         ("<p hidden>h</p><p style='display: none'>s</p></div></i>kept<a href='", "kept"),
         ("<p>&#" + "9" * 5000 + ";", "\ufffd"),
     ],

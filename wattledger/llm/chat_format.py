@@ -126,7 +126,8 @@ def format_conversations(
 
     after_head = F.length("body") + F.length("tail")
     end = F.sum(F.length("head") + after_head).over(in_segment.orderBy("number", "place"))
-    pieces = pieces.withColumns({"start": (end - after_head).cast("int"), "length": F.length("body")})
+    start = (end - after_head).cast("int")
+    pieces = pieces.withColumns({"start": start, "length": F.length("body")})
 
     def in_order(wanted: Column, value: Column) -> Column:
         entry = F.when(wanted, F.struct("number", "place", value.alias("value")))

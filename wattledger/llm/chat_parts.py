@@ -71,8 +71,8 @@ class TokenCounter(PartVisitor):
         return F.ceil(F.octet_length(or_empty(part["text"])) / self.bytes_per_token)
 
     def visit_image(self, part: Column) -> Column:
-        across, down = (F.ceil(_size(part[side]) / self.patch_pixels) for side in ("width", "height"))
-        return across * down
+        across = F.ceil(_size(part["width"]) / self.patch_pixels)
+        return across * F.ceil(_size(part["height"]) / self.patch_pixels)
 
     def visit_audio(self, part: Column) -> Column:
         return F.ceil(_size(part["seconds"]) * self.tokens_per_second)

@@ -6,9 +6,10 @@ suffix after an L suffix is *leftmost*. Given the order of the leftmost suffixes
 induces the order of the L suffixes, and a descending scan that of all. The leftmost suffixes are
 themselves sorted by recursion on a text of at most half the length.
 
-A scan takes tuples (first symbol, position, common prefix with the suffix before) from a disk-backed
-priority queue, a block at a time, and pushes those of the preceding positions. Whatever is as long
-as the text lives in `Scratch`, so a task's own memory holds only a few blocks.
+A scan takes tuples (first symbol, position, common prefix with the suffix before) from a priority
+queue that is backed by disk, a block at a time, and pushes those of the preceding positions.
+Whatever is as long as the text lives in `Scratch`, so a task's own memory holds only a few blocks.
+The text itself is read through a memory map.
 """
 
 from collections.abc import Iterable, Iterator
@@ -197,7 +198,8 @@ class _Level:
         pending, done, width = np.arange(len(left)), 0, 1
         while len(pending):
             steps = np.arange(done, done + width)[:, None]
-            ones, others = (self._text.take(at[pending] + steps, mode="clip") for at in (left, right))
+            ones = self._text.take(left[pending] + steps, mode="clip")
+            others = self._text.take(right[pending] + steps, mode="clip")
             done += width
             common[pending] = reached = np.maximum((ones == others) * done, steps).min(axis=0)
             unfinished = reached == done
@@ -213,7 +215,7 @@ class _Level:
         return self._symbols - 1 - symbol if descending else symbol
 
     def _reverse(self, blocks: Iterable[Suffixes]) -> Suffixes:
-        """Store a scan backwards, which moves each common prefix to the other suffix of its pair."""
+        """Store a scan backwards, moving each common prefix to the other suffix of its pair."""
         start = size = len(self._text)
         positions, commons = (self._scratch.zeros(size + 1, self._index) for _ in range(2))
         for position, common in blocks:

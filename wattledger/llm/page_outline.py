@@ -17,7 +17,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_TELLING_ATTRIBUTE = re.compile("class|id|role|itemprop|style", re.IGNORECASE)
+_TELLING_ATTRIBUTE = re.compile("class|id|role|itemprop|style|hidden", re.IGNORECASE)
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
@@ -107,6 +107,8 @@ class _Element:
     tag: str
     zone: int
     first_block: int
+    # The place on the stack of the content element that this one is or lies directly in, if any.
+    content_at: int | None = None
     contents: list[str] = field(default_factory=list)
 
 
@@ -136,10 +138,15 @@ class _Reader:
             self._in_link = "href" in attributes.lower()
         if tag in _VOID or tag in _FRAME or attributes.endswith("/") and tag not in _BLOCKS:
             return
-        outer = self._stack[-1].zone
-        zone = _zone(tag, attributes, outer)
-        if tag in _BLOCKS or zone != outer or self._open[tag]:
-            self._stack.append(_Element(tag, zone, len(self.blocks)))
+        outer = self._stack[-1]
+        if tag == "h1" and outer.zone == FURNITURE and outer.content_at:
+            self._rescue(outer.content_at)
+        own = _own_zone(tag, attributes, in_content=bool(outer.content_at))
+        is_furniture = own == FURNITURE or outer.zone == FURNITURE and tag != "main"
+        zone = FURNITURE if is_furniture else max(own, outer.zone)
+        if tag in _BLOCKS or zone != outer.zone or self._open[tag]:
+            content_at = {FURNITURE: None, UNMARKED: outer.content_at}.get(own, len(self._stack))
+            self._stack.append(_Element(tag, zone, len(self.blocks), content_at))
             self._open[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -156,6 +163,15 @@ class _Reader:
         while len(self._stack) > 1:
             self._close()
 
+    def _rescue(self, content_at: int) -> None:
+        """Some sites wrap a whole page in a form, or in an element named after its sidebar.
+
+        So `main` is never furniture by inheritance, nor is content that holds a top heading.
+        """
+        zone = ARTICLE if self._stack[content_at].tag == "article" else MAIN
+        for element in self._stack[content_at:]:
+            element.zone = zone
+
     def _flush(self) -> None:
         if self._pending and (text := " ".join("".join(self._pending).split())):
             self.blocks.append(Block(text, self._stack[-1].zone, not self._has_plain_text))
@@ -177,11 +193,11 @@ class _Reader:
 
 def _decode(raw: str) -> str:
     """Decode character codes. One too long to be read as a number is simply out of range."""
-    return unescape(re.sub(r"&#[0-9]{100,};?", "�", raw)) if "&" in raw else raw
+    return unescape(re.sub(r"&#[0-9]{100,};?", "\ufffd", raw)) if "&" in raw else raw
 
 
-def _zone(tag: str, attributes: str, outer: int) -> int:
-    """`main` counts even inside furniture, since some sites wrap a whole page in a form."""
+def _own_zone(tag: str, attributes: str, in_content: bool) -> int:
+    """What an element's own markup says. A header inside the content belongs to it."""
     names, words, hidden = set(), set(), False
     if attributes and _TELLING_ATTRIBUTE.search(attributes):
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
@@ -190,11 +206,10 @@ def _zone(tag: str, attributes: str, outer: int) -> int:
         names, words = set(own.lower().split()), {w.lower() for w in _NAME_PART.findall(own)}
         hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
     if tag == "main" and not hidden:
-        return max(outer, MAIN)
-    if outer == FURNITURE or hidden or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
-        return FURNITURE
-    if outer == UNMARKED and (tag == "header" or "header" in words):
+        return MAIN
+    is_banner = not in_content and (tag == "header" or "header" in words)
+    if hidden or is_banner or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
         return FURNITURE
     if tag == "article":
         return ARTICLE
-    return max(outer, MAIN) if tag in _BLOCKS and names & _MAIN_NAMES else outer
+    return MAIN if tag in _BLOCKS and names & _MAIN_NAMES else UNMARKED

@@ -168,8 +168,9 @@ def _has_long_match(text: np.ndarray, window: int, scratch: Scratch) -> np.ndarr
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
     """With starts and ends sorted apart, a gap lies wherever a start exceeds the end before it."""
+    distinct = F.collect_set(F.struct("start", "end"))
     edges = spans.groupBy(DOCUMENT_KEY).agg(
-        *[F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("start", "end")]
+        *[F.sort_array(distinct[edge]).alias(f"{edge}s") for edge in ("start", "end")]
     )
     starts = F.filter("starts", lambda at, i: F.coalesce(F.get("ends", i - 1) < at, F.lit(True)))
     ends = F.filter("ends", lambda at, i: F.coalesce(F.get("starts", i + 1) > at, F.lit(True)))

@@ -21,7 +21,7 @@ TOKEN_ID = np.dtype("<u4")
 # How a byte-level tokenizer splits a text before it merges bytes.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Anything but Latin, Greek, Cyrillic and common punctuation, on which all Unicode versions agree.
-_UNSETTLED_CHARACTER = re.compile("[^\x00-ԯḀ-ỿ - €]")
+_UNSETTLED_CHARACTER = re.compile(r"[^\x00-\u052f\u1e00-\u1eff\u2000-\u205f€]")
 _STRETCH = 512
 _DOCUMENTS_AT_ONCE = 1000
 
