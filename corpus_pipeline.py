@@ -8,8 +8,9 @@ give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.cluster import scratch_folder
 from wattledger.llm.curriculum import Curriculum, rotating_schedules
-from wattledger.llm.frames import read_table, store
+from wattledger.llm.frames import read_table
 from wattledger.llm.quality_rules import drop_low_quality, learn_quality_rules
 from wattledger.llm.queries import SCHEDULES, packing_layout
 from wattledger.llm.secret_labels import bootstrap_findings
@@ -40,6 +41,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Every row stays, and one without a secret, such as a null text, is unchanged.
     """
     text = redacted("text", train_secret_model(bootstrap_findings(docs)))
+    if "n_chars" not in docs.columns:
+        return docs.withColumn("text", text)
     n_chars = F.when(text != F.col("text"), F.length(text)).otherwise(F.col("n_chars"))
     return docs.withColumns({"text": text, "n_chars": n_chars})
 
@@ -70,9 +73,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, writing each result as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, writing each result as Parquet for the next to read.
+
+    The results are stored under their stages' names in `output`, which must not hold any yet, or
+    else in a new folder below `spark.checkpoint.dir`.
+    """
+    output = output or scratch_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}.parquet")
+        docs = read_table(spark, output, name)
     return docs
