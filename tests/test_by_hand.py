@@ -175,7 +175,8 @@ def test_reading_orders_place_nulls_and_ties(spark, analysis, column, expected):
     given = spark.sql(
         f"""SELECT name AS state_name, name AS region_code, 'G' AS grid_code, 1 AS quarter, month,
                    value AS {column}
-            FROM VALUES ('C', 2, 1), ('A', 4, NULL), ('D', 1, 2), ('B', 3, 1) t (name, month, value)"""
+            FROM VALUES ('C', 2, 1), ('A', 4, NULL), ('D', 1, 2), ('B', 3, 1)
+                AS given (name, month, value)"""
     )
     ordered = given.orderBy(*reading_order(analysis)).collect()
     assert "".join(row.state_name for row in ordered) == expected

@@ -8,7 +8,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, day, fact, hour, html_report, report, rows, run_sql, state
+from tests.support import (
+    assert_same_rows,
+    day,
+    fact,
+    hour,
+    html_report,
+    report,
+    rows,
+    run_sql,
+    state,
+)
 from wattledger import cluster
 from wattledger.operators import (
     dashboard,

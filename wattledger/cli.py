@@ -214,8 +214,8 @@ def build_parser() -> argparse.ArgumentParser:
     cards.add_argument("--region", action="append", help="a region to include; may be repeated")
     cards.add_argument("--territories", action=argparse.BooleanOptionalAction, help="only, or none")
     cards.add_argument("--by", action="append", default=[], choices=STATE_ATTRIBUTES)
-    over_landing = [command(each, "landing") for each in (Commands.catch_up, Commands.missing_reports)]
-    for ranged in (cards, *over_landing):
+    over_landing = (Commands.catch_up, Commands.missing_reports)
+    for ranged in (cards, *(command(method, "landing") for method in over_landing)):
         ranged.add_argument(
             "dates", nargs=2, type=date.fromisoformat, help="the first and the last date"
         )

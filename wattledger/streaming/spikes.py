@@ -67,8 +67,8 @@ def track_spikes(
             lambda: peaks.upsert(arrived),
             lambda: materialize_observing(reached, starts=F.collect_set("block")),
         )
-        days = (start + timedelta(n) for start in seen["starts"] for n in range(day_sets.BLOCK_DAYS))
-        periods = set(map(peaks.period_of, days))
+        steps = [timedelta(days) for days in range(day_sets.BLOCK_DAYS)]
+        periods = {peaks.period_of(start + step) for start in seen["starts"] for step in steps}
         needed = broadcast_if_small(blocks.select(*_STATE_BLOCK, "is_affected"))
         stretches = peaks.read(periods).withColumn("block", _block()).join(needed, _STATE_BLOCK)
         concurrently(
