@@ -44,18 +44,28 @@ class SecretModel:
 
 
 def train_secret_model(
-    findings: DataFrame, *, min_recall: float = 0.97, max_examples: int = 16_000, seed: int = 0
+    findings: DataFrame,
+    *,
+    min_recall: float = 0.97,
+    max_examples: int = 16_000,
+    max_value_chars: int = 500,
+    seed: int = 0,
 ) -> SecretModel:
     """Train on at most `max_examples` labelled findings: `before`, `value`, `after`, `secret`.
 
     A quarter of each class is held out. Those calibrate the logits by Platt scaling, and set the
     threshold to the highest that still finds `min_recall` of their secrets. Repeated rows count
-    once, null texts are empty, and rows without a label are ignored. Raises ValueError unless
-    there are at least four examples of each class.
+    once, and null texts are empty. Rows without a label are ignored, as are values longer than
+    `max_value_chars`, which bounds the sample's size; scanning has no such limit. Raises ValueError
+    unless there are at least four examples of each class.
     """
-    parts = [or_empty(name).alias(name) for name in ("before", "value", "after")]
-    distinct = store(findings.select(*parts, "secret").dropna().distinct())
-    rows = bounded_sample(distinct, max_examples).collect()
+    usable = findings.select(
+        F.right(or_empty("before"), F.lit(BEFORE)).alias("before"),
+        or_empty("value").alias("value"),
+        F.left(or_empty("after"), F.lit(AFTER)).alias("after"),
+        "secret",
+    ).where(F.isnotnull("secret") & (F.length("value") <= max_value_chars))
+    rows = bounded_sample(store(usable.distinct()), max_examples).collect()
     secret = np.array([row.secret for row in rows], dtype=bool)
     if min(secret.sum(), (~secret).sum()) < _HELD_OUT_EVERY:
         raise ValueError("too few labelled secrets or harmless values to train on")
