@@ -12,7 +12,7 @@ from wattledger.functions import dates, day_sets
 from wattledger.functions.quantities import ratio
 from wattledger.operators.completeness import GRID_DAY, MIN_REPORTING_SHARE, gate_facts, grid_days
 from wattledger.operators.dimensions import with_state
-from wattledger.operators.joins import lookup
+from wattledger.operators.joins import is_known_small, lookup
 from wattledger.operators.measures import (
     ROLLING_DAYS,
     average_demand,
@@ -35,7 +35,7 @@ def dashboard_daily(
 ) -> DataFrame:
     """The star schema as one wide daily table, with weather and each day's completeness.
 
-    The facts are shuffled once, by state, for both the weather and the dimension. Completeness is
+    One shuffle by state, at most, serves both the weather and the dimension. Completeness is
     aggregated in the scan and looked up, so a filter on the result cannot change it. Only if it
     outgrows a broadcast are the facts shuffled again, with a large grid's days salted.
     """
@@ -70,12 +70,15 @@ def _of_known_states(facts: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def _with_temperature(facts: DataFrame, weather: DataFrame) -> DataFrame:
-    """Add `tmean_c`. Unlike a join on state and date, this leaves the rows partitioned by state."""
+    """Add `tmean_c`. A large table is interleaved, which leaves the rows partitioned by state."""
+    weather = weather.select(*FACT_KEY, "tmean_c")
+    if is_known_small(weather):
+        return facts.join(weather, list(FACT_KEY), "left")
     in_order = Window.partitionBy("state_id").orderBy("report_date", F.asc_nulls_first("is_fact"))
     same_day = F.lag("report_date").over(in_order) == F.col("report_date")
     return (
         facts.withColumn("is_fact", F.lit(True))
-        .unionByName(weather.select(*FACT_KEY, "tmean_c"), allowMissingColumns=True)
+        .unionByName(weather, allowMissingColumns=True)
         .withColumn("tmean_c", F.when(same_day, F.lag("tmean_c").over(in_order)))
         .where("is_fact")
     )

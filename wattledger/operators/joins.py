@@ -30,7 +30,7 @@ def lookup(
     the table's column that holds each key's `frequency` among them.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _planned_size(table) <= broadcast_limit(table.sparkSession):
+    if is_known_small(table):
         return rows.join(table, keys, how)
     table, is_small = _measure(table)
     if is_small:
@@ -93,9 +93,10 @@ def _measure(table: DataFrame) -> tuple[DataFrame, bool]:
     return table, seen["size"] <= broadcast_limit(table.sparkSession)
 
 
-def _planned_size(table: DataFrame) -> int:
-    """The size, derived from the files', by which Spark itself decides on a broadcast."""
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def is_known_small(table: DataFrame) -> bool:
+    """Whether Spark will broadcast a table by itself, judging by the size of its files."""
+    planned_size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return planned_size <= broadcast_limit(table.sparkSession)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

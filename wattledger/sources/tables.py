@@ -131,20 +131,21 @@ class KeyedTable:
         the partitions too crowded for that, are shuffled.
         """
         sizes = self._key_bytes_by_period(changes)
-        by_size, limit = sorted(sizes, key=sizes.get), broadcast_limit(self.spark)
+        held = sizes.keys() if self.base is not None else sizes.keys() & self._locations().keys()
+        by_size, limit = sorted(held, key=sizes.get), broadcast_limit(self.spark)
         totals = accumulate(map(sizes.get, by_size))
         sparse = {period for period, total in zip(by_size, totals) if total <= limit}
-        crowded = self._read(sizes.keys() - sparse)
         if not sparse:
-            return self._newest(crowded, changes.rows, sizes, version)
+            return self._newest(self._read(held), changes.rows, sizes, version)
         key, stored = list(self.key), self._read(sparse)
         changed = F.broadcast(changes.rows.where(self._lies_in(sparse)).select(key))
         rivals = stored.join(changed, key, "semi")
         if not version:
             # They lose anyway, and matter only for telling an update from an insert.
             rivals = rivals.select(*key, self._partition).where(F.lit("revised" in stored.columns))
-        contested = crowded.unionByName(rivals, allowMissingColumns=True)
-        merged = self._newest(contested, changes.rows, sizes, version)
+        if crowded := held - sparse:
+            rivals = self._read(crowded).unionByName(rivals, allowMissingColumns=True)
+        merged = self._newest(rivals, changes.rows, sizes, version)
         return stored.join(changed, key, "anti").unionByName(merged)
 
     def _newest(
@@ -156,7 +157,7 @@ class KeyedTable:
         )
         merged = (
             stored.withColumn("_is_new", F.lit(False))
-            .unionByName(new.withColumn("_is_new", F.lit(True)))
+            .unionByName(new.withColumn("_is_new", F.lit(True)), allowMissingColumns=True)
             .transform(self._place, sizes)
             .select(
                 "*",
