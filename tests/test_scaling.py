@@ -32,6 +32,7 @@ from wattledger.operators import (
 )
 from wattledger.plans.catalog import named_queries, sql_statement
 from wattledger.sources.snapshot import Snapshot
+from wattledger.streaming.monitors import touched_totals
 
 STANDARD_ANALYSES = (
     "national_trend",
@@ -109,6 +110,15 @@ def test_a_dominant_grids_day_is_spread_over_tasks_in_two_shuffles(make, as_if_l
     assert max(rows(daily.groupBy(F.spark_partition_id()).count(), "count"))[0] < 4000 / 4
 
 
+def test_live_totals_shuffle_only_partial_sums_of_a_dominant_grid(make, as_if_large, capsys):
+    figures = make.facts(*(fact(n, when, 1) for n in range(2000) for when in (0, 1)))
+    changed, roster = make.facts(fact(7, 0)), make.roster(*map(state, range(2000)))
+    totals = touched_totals(figures, changed, roster)
+    shuffles = re.findall(r"\) Exchange\nInput.*", plan_of(totals, capsys))
+    assert shuffles and not any(re.search(r"\benergy_met_mu", shuffle) for shuffle in shuffles)
+    assert rows(totals) == [("G", day(0), 2000, 2000)]
+
+
 def test_classifying_names_decodes_each_file_once(
     spark, make, as_if_large, awkward_folder, monkeypatch
 ):

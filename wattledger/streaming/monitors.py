@@ -46,7 +46,6 @@ def track_national_totals(
     """Keep gated national totals current while states report, revise and withdraw their figures.
 
     Each state's latest figure is kept, and only the grid days that a batch touches are written.
-    They are summed before they are matched with the batch, so no task gets a whole grid's day.
     """
     path = "status/latest_energy.parquet"
     latest = workspace.table(path, _LATEST_ENERGY, schemas.STAGING_KEY, "report_date")
@@ -54,16 +53,23 @@ def track_national_totals(
     def apply(batch: DataFrame, run: str) -> None:
         listed = staging.newest_staged(batch).join(roster, "state_name")
         changed = latest.upsert(listed, ["stage_no"])
-        touched = changed.rows.select(*GRID_DAY).distinct()
-        # The calendar bounds this broadcast.
-        days = F.broadcast(changed.rows.select("report_date").distinct())
-        figures = latest.read(changed.periods).join(days, "report_date", "semi")
-        totals = completeness.national_daily(figures, roster)
-        national_totals(workspace).upsert(totals.join(touched, GRID_DAY))
+        totals = touched_totals(latest.read(changed.periods), changed.rows, roster)
+        national_totals(workspace).upsert(totals)
 
     return start_stream(workspace, "national_totals", staged, apply, every)
 
 
+def touched_totals(figures: DataFrame, changed: DataFrame, roster: DataFrame) -> DataFrame:
+    """The national totals of the grid days that have a `changed` row.
+
+    Figures are summed before they are matched by grid, so no task gets a whole grid's day. The
+    calendar bounds the dates that are broadcast.
+    """
+    days = F.broadcast(changed.select("report_date").distinct())
+    totals = completeness.national_daily(figures.join(days, "report_date", "semi"), roster)
+    return totals.join(changed.select(GRID_DAY).distinct(), GRID_DAY)
+
+
 def feed_health(workspace: Workspace) -> KeyedTable:
     """The table that `watch_runs` maintains."""
     return workspace.table("published/feed_health.parquet", _FEED_HEALTH, ["feed"])
