@@ -6,8 +6,8 @@ handful of keys, of which words that differ in one bit always share one.
 
 A fingerprint is cut into three segments. If at most three bits differ, then either every segment
 has exactly one error, or one segment has none and another has at most one. There is a family of
-keys for each case, so no close pair is missed, while two random fingerprints share a key about
-once in 40 million.
+keys for each case, so no close pair is missed, while two random fingerprints share a key less than
+once in 20 million.
 """
 
 from itertools import combinations, permutations
@@ -39,22 +39,27 @@ class GolayHasher:
         return (words ^ self._error_by_syndrome[_syndromes(words)]) >> _CHECK_BITS
 
     def keys(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """About fifty keys for each int64 fingerprint, as the arrays (its place, key)."""
+        """About 36 keys for each int64 fingerprint, as the arrays (its place, key).
+
+        Of two segments one bit apart exactly one has an odd weight, and only that one tries its
+        neighbours. With an error in every segment, all three parities flip: their pattern can then
+        join the key, and a fingerprint with three odd segments leaves the first to its partner.
+        """
+        widths = [width for _, width in _SEGMENTS]
         exact = [(fingerprints >> low) & ((1 << width) - 1) for low, width in _SEGMENTS]
-        nearby = [self._nearby(words, width) for words, (_, width) in zip(exact, _SEGMENTS)]
+        odd = np.bitwise_count(exact).astype(np.int64) % 2
+        nearby = list(map(self._nearby, exact, widths, odd))
         families = [_extend(exact[i], [nearby[j]]) for i, j in permutations(range(len(exact)), 2)]
-        families.append(_extend(np.zeros_like(fingerprints), nearby))
+        pattern = 2 * (odd[0] ^ odd[1]) + (odd[0] ^ odd[2])
+        first = self._nearby(exact[0], widths[0], odd[0] ^ (pattern == 0))
+        families.append(_extend(pattern, [first, *nearby[1:]]))
         tagged = [keys | (number << _FAMILY_SHIFT) for number, (_, keys) in enumerate(families)]
         return np.concatenate([places for places, _ in families]), np.concatenate(tagged)
 
-    def _nearby(self, words: np.ndarray, width: int) -> np.ndarray:
-        """A row of codeword indices for each word, padded with `_ABSENT`.
-
-        Of two words one bit apart exactly one has an odd weight, so only those try neighbours.
-        """
+    def _nearby(self, words: np.ndarray, width: int, probes: np.ndarray) -> np.ndarray:
+        """Each word's codeword index and, if it `probes`, its neighbours', padded by `_ABSENT`."""
         flips = np.append(1 << np.arange(width), 0)
-        odd = np.bitwise_count(words) % 2
-        indices = np.sort(self.decode(words[:, None] ^ (odd[:, None] * flips)))
+        indices = np.sort(self.decode(words[:, None] ^ (probes[:, None] * flips)))
         indices[:, 1:][indices[:, 1:] == indices[:, :-1]] = _ABSENT
         return np.sort(indices)[:, :_MOST_NEARBY]
 

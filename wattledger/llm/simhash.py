@@ -90,9 +90,12 @@ class NearDuplicates:
 
 
 def close_links(fingerprints: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
-    """Links that connect any two distinct values of `fingerprint` within `max_distance` bits."""
+    """Links that connect any two distinct values of `fingerprint` within `max_distance` bits.
+
+    Tiles are verified in a fixed order, so that a retried task gives the very same links.
+    """
     keyed = fingerprints.select("fingerprint").mapInArrow(_keys, "key long, fingerprint long")
-    shared = store(keyed.groupBy("key").count().where("count > 1"))
+    shared = keyed.groupBy("key").count().where("count > 1")
     blocks = F.ceil(F.col("count") / tile_size)
     own = F.pmod(F.xxhash64("fingerprint"), blocks)
     tiles = F.transform(
@@ -104,6 +107,7 @@ def close_links(fingerprints: DataFrame, max_distance: int, tile_size: int) -> D
         .select("fingerprint", F.explode(tiles).alias("tile"))
         .groupBy("tile")
         .agg(F.collect_list("fingerprint").alias("members"))
+        .sortWithinPartitions("tile")
         .select("members")
         .mapInArrow(partial(_verify, max_distance), LINKS)
     )
