@@ -9,7 +9,6 @@ Segments are first counted by their hashes alone, so that few bytes have to trav
 enter their shard as one, and an anchor under which nothing is left to decide enters none.
 """
 
-import math
 from collections.abc import Iterator
 from functools import reduce
 from urllib.parse import urlparse
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.cluster import shared_folder
+from wattledger.cluster import shared_folder, task_count
 from wattledger.llm.frames import DOCUMENT_KEY, ROW, document_key, store, unwrap, wrap
 from wattledger.llm.induced_sort import suffix_array
 from wattledger.llm.segments import cut_segments, end_to_end
@@ -30,6 +29,7 @@ from wattledger.operators.joins import lookup
 _SPANS = "id_hash long, text_hash long, start long, end long"
 # In a shard's text, 0 ends the shard, 1 ends a segment, and the bytes follow from 2 on.
 _SEPARATOR, _FIRST_BYTE = 1, 2
+_SMALLEST_SHARD_BYTES = 1 << 16
 
 
 def remove_repeated_spans(
@@ -114,15 +114,17 @@ def _count(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _sort_shards(segments: DataFrame, window: int, shard_bytes: int, scratch: Scratch) -> DataFrame:
+    """Every task gets the same number of shards, and sorts them one after the other."""
     (size,) = segments.select(F.zeroifnull(F.sum("length"))).first()
-    cores = segments.sparkSession.sparkContext.defaultParallelism
-    shard = F.pmod("anchor", F.lit(max(math.ceil(size / shard_bytes), cores))).alias("shard")
+    tasks = min(task_count(segments.sparkSession), size // _SMALLEST_SHARD_BYTES + 1)
+    shards = tasks * (size // (tasks * shard_bytes) + 1)
+    shard = F.pmod("anchor", F.lit(shards)).cast("int").alias("shard")
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _repeats_in_shard(window, scratch, batches)
 
-    sharded = segments.select(shard, *DOCUMENT_KEY, "start", "length", "bytes").groupBy("shard")
-    return sharded.applyInArrow(sort, _SPANS)
+    sharded = segments.select(shard, *DOCUMENT_KEY, "start", "length", "bytes")
+    return sharded.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(sort, _SPANS)
 
 
 def _repeats_in_shard(
