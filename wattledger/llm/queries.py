@@ -11,7 +11,7 @@ from wattledger.cluster import spread
 from wattledger.llm.chat_format import ChatTemplate, format_conversations
 from wattledger.llm.chat_parts import content_part
 from wattledger.llm.curriculum import Curriculum, rotating_schedules
-from wattledger.llm.frames import read_table
+from wattledger.llm.frames import read_table, store
 from wattledger.llm.packing import pack_pieces
 from wattledger.llm.quality_rules import judge_quality, learn_quality_rules
 from wattledger.llm.repeated_spans import remove_repeated_spans
@@ -49,8 +49,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of 150% of the corpus takes, and when it first does."""
     documents = read_table(spark, folder, "documents")
-    sized = documents.select("doc_id", "source", word_count("text").alias("size"))
-    plan = Curriculum(sized, rotating_schedules(documents, SCHEDULES), F.col("size")).plan()
+    sized = store(documents.select("doc_id", "source", word_count("text").alias("size")))
+    plan = Curriculum(sized, rotating_schedules(sized, SCHEDULES), F.col("size")).plan()
     first = F.get("positions", 0).alias("first_position")
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", first)
 
