@@ -72,12 +72,13 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format plain-text conversations, then digest the turns and the masked text as read back.
 
     A SHA-256 cannot be computed in parts, so this report joins a conversation's segments again.
+    Since they have to meet anyway, one shuffle by conversation serves the formatting as well.
     """
     template, text = ChatTemplate(), F.col("text")
     messages = conversations.withColumn("parts", F.array(content_part("text", text=text)))
     segment = F.struct(F.isnull("segment"), "segment", "text", "loss_spans")
     whole = (
-        format_conversations(messages, template)
+        format_conversations(messages.repartition("conv_id"), template)
         .groupBy("conv_id")
         .agg(F.sort_array(F.collect_list(segment)).alias("segments"))
         .withColumn("text", F.concat_ws("", "segments.text"))
