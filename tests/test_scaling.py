@@ -56,6 +56,15 @@ def plan_of(result, capsys) -> str:
     return capsys.readouterr().out
 
 
+def test_only_a_scan_with_too_few_splits_is_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(1000, numPartitions=1).write.parquet(str(tmp_path / "one"))
+    spark.range(1000, numPartitions=cores).write.parquet(str(tmp_path / "many"))
+    one, many = (spark.read.parquet(str(tmp_path / name)) for name in ("one", "many"))
+    assert cluster.spread(one, "id").select(F.spark_partition_id()).distinct().count() == cores
+    assert cluster.spread(many, "id") is many
+
+
 @pytest.mark.parametrize("name", STANDARD_ANALYSES)
 def test_analyses_stay_in_the_jvm_and_force_no_broadcast(
     spark, as_if_large, awkward_folder, capsys, name

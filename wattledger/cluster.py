@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark does not cut a file into smaller splits than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024**2
+
 _folder_lock = threading.Lock()
 
 
@@ -64,10 +67,16 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_width, spark.sparkContext.defaultParallelism)
 
 
+def planned_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of `rows`, which it takes from their files without a job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits; leave a larger scan alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    is_small = planned_bytes(scan) < cores * _SMALLEST_SPLIT_BYTES
+    return scan.repartition(cores, key) if is_small and len(scan.inputFiles()) < cores else scan
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

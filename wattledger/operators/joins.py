@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.cluster import materialize_observing, task_count
+from wattledger.cluster import materialize_observing, planned_bytes, task_count
 
 # Beyond this many of the most frequent keys, no key holds over 0.1% of the rows.
 _HOT_KEYS = 1000
@@ -95,8 +95,7 @@ def _measure(table: DataFrame) -> tuple[DataFrame, bool]:
 
 def is_known_small(table: DataFrame) -> bool:
     """Whether Spark will broadcast a table by itself, judging by the size of its files."""
-    planned_size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return planned_size <= broadcast_limit(table.sparkSession)
+    return planned_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
