@@ -84,6 +84,16 @@ def test_odd_rows_leave_one_survivor_in_each_group(spark, as_if_large):
     assert rows(duplicates.survivors(), "doc_id", "text", "fingerprint") == kept
 
 
+def test_a_flood_of_one_row_is_cut_down_before_any_shuffle(spark, as_if_large, capsys):
+    given = [(None, None)] * 600 + [(n, prose(n, 30)) for n in range(50)]
+    survivors = NearDuplicates(build(spark, DOCUMENTS, given)).survivors()
+    survivors.explain()
+    steps = capsys.readouterr().out.splitlines()
+    cut = next(at for at, step in enumerate(steps) if "GroupLimit" in step and "Partial" in step)
+    assert "Exchange" in steps[cut - 1] and not any("Join" in step for step in steps[cut:])
+    assert rows(survivors) == [(None, None), *given[600:]]
+
+
 def test_an_empty_table_and_a_distance_beyond_the_keys(spark):
     documents = build(spark, DOCUMENTS, [])
     duplicates = NearDuplicates(documents)

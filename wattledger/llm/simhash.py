@@ -17,7 +17,7 @@ from wattledger.llm.components import LINKS, connected_components, spanning_star
 from wattledger.llm.frames import DOCUMENT_KEY, ROW, document_key, store, unwrap, wrap
 from wattledger.llm.golay import MAX_DISTANCE, GolayHasher
 from wattledger.llm.words import or_empty
-from wattledger.operators.joins import lookup
+from wattledger.operators.joins import is_known_small, lookup
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 50_000
@@ -82,11 +82,15 @@ class NearDuplicates:
         )
 
     def survivors(self) -> DataFrame:
-        """One unchanged row of each group: that with the smallest id, once even if it repeats."""
+        """One unchanged row of each group: that with the smallest id, once even if it repeats.
+
+        Texts are shuffled once. Unless the chosen keys fit a broadcast, repeats go before the join,
+        which would send a flood of one row to one task.
+        """
         chosen = self._leaders.where("leads").select("leader.*").select(*DOCUMENT_KEY)
-        repeats = Window.partitionBy(*DOCUMENT_KEY).orderBy(F.xxhash64(F.col(ROW).cast("string")))
-        kept = self._documents.join(chosen, DOCUMENT_KEY)
-        return unwrap(kept.withColumn("copy", F.row_number().over(repeats)).where("copy = 1"))
+        if is_known_small(chosen):
+            return unwrap(_once_each(self._documents.join(chosen, DOCUMENT_KEY)))
+        return unwrap(_once_each(self._documents).join(chosen, DOCUMENT_KEY))
 
 
 def close_links(fingerprints: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
@@ -113,6 +117,12 @@ def close_links(fingerprints: DataFrame, max_distance: int, tile_size: int) -> D
     )
 
 
+def _once_each(documents: DataFrame) -> DataFrame:
+    """One row for each `DOCUMENT_KEY`. Every task drops its own repeats before the shuffle."""
+    repeats = Window.partitionBy(*DOCUMENT_KEY).orderBy(F.xxhash64(F.col(ROW).cast("string")))
+    return documents.withColumn("copy", F.row_number().over(repeats)).where("copy = 1")
+
+
 def _leaders(members: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
     """Per distinct fingerprint: its group's first document, and whether it `leads` the group."""
     document = F.struct(F.isnull("id").alias("nameless"), "id", *DOCUMENT_KEY)
