@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from tests.llm.support import DOCUMENTS, build, prose, records, sample_table, with_clashes
 from tests.support import rows, sample_folder
 from wattledger.llm import queries
+from wattledger.llm.frames import written_order
 from wattledger.llm.packing import VectorBestFit, assemble_sequences, pack_pieces
 from wattledger.llm.tokens import TextEncoder, default_tokenizer_file, tokenize_into_pieces
 
@@ -108,5 +109,28 @@ def test_the_report_has_every_piece_in_few_sequences(spark, tokenizer):
     assert len(checked_sequences(found)) <= 1.01 * sum(row["length"] for row in found) / 1024
 
 
-def test_an_empty_table(spark):
-    assert records(queries.packing_layout(build(spark, DOCUMENTS, []))) == []
+def test_an_order_survives_within_one_pool(spark, as_if_large):
+    lengths = np.random.default_rng(2).geometric(0.003, 2000).clip(max=1024).tolist()
+    given = [*enumerate(lengths), *[(None, 7)] * 200]
+    pieces = with_clashes(build(spark, "position long, length long", given), "pool", "group_size")
+    placed = records(pack_pieces(pieces.repartition(5), pool_size=200, order=["position"]))
+    assert len(checked_sequences(placed)) <= 1.03 * sum(length for _, length in given) / 1024
+    placed.sort(key=lambda piece: (piece["sequence_id"], piece["offset"]))
+    read = [piece["position"] for piece in placed]
+    assert read[:200] == [None] * 200 and sorted(read[200:]) == list(range(2000))
+    assert max(abs(position - at) for at, position in enumerate(read[200:])) < 200
+    opening = [piece["position"] for piece in placed[200:] if piece["offset"] == 0]
+    assert opening == sorted(opening)
+
+
+def test_a_sorted_table_is_read_back_in_its_order(spark, tmp_path):
+    numbers = with_clashes(spark.range(0, 500, numPartitions=4).toDF("n"), "_metadata")
+    numbers.write.option("maxRecordsPerFile", 50).parquet(str(tmp_path / "sorted"))
+    for table in (numbers, spark.read.parquet(str(tmp_path / "sorted"))):
+        placed = table.select("n", written_order(table).alias("place"))
+        assert [row["n"] for row in records(placed.orderBy("place"))] == list(range(500))
+
+
+@pytest.mark.parametrize("order", [(), ("place",)])
+def test_an_empty_table(spark, order):
+    assert records(queries.packing_layout(build(spark, f"{DOCUMENTS}, place int", []), order)) == []

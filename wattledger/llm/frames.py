@@ -1,5 +1,6 @@
 """DataFrame idioms that the corpus operators share."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +9,9 @@ from wattledger.cluster import scratch_folder
 ROW = "row"
 DOCUMENT_KEY = ["id_hash", "text_hash"]
 
+# Spark names a file after the task that wrote it, and counts that task's files.
+_FILE_NAME = r"^part-([0-9]+)-.*[-.]c([0-9]+)\."
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table stored in `folder` as `<name>.parquet`."""
@@ -25,6 +29,24 @@ def store(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def written_order(table: DataFrame) -> Column:
+    """A key that sorts the rows of a Parquet table as Spark wrote them, which a scan does not.
+
+    Files with other names are interleaved row by row. Rows that come from no file keep the order
+    of their partitions.
+    """
+    try:
+        origin = table.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    task, file = (F.regexp_extract(origin["file_name"], _FILE_NAME, group) for group in (1, 2))
+    return F.struct(
+        task.try_cast("int").alias("task"),
+        file.try_cast("int").alias("file"),
+        origin["row_index"].alias("row"),
+    )
+
+
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
     """Set each input row aside in the struct `ROW`, out of the way of the `working` columns."""
     named = [column.alias(name) for name, column in working.items()]

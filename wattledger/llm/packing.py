@@ -7,7 +7,7 @@ best among those with room in every capacity. The two measures of fit are those
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattledger.llm.frames import ROW, store, unwrap, wrap
+from wattledger.operators.ordering import number_rows
 
 _SEQUENCE_BITS = 32
 
@@ -79,18 +80,25 @@ class VectorBestFit:
 
 
 def pack_pieces(
-    pieces: DataFrame, packer: VectorBestFit = VectorBestFit(), *, pool_size: int = 20_000
+    pieces: DataFrame,
+    packer: VectorBestFit = VectorBestFit(),
+    *,
+    pool_size: int = 20_000,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Add `sequence_id` and a gapless `offset` to rows that have a `length`; null counts as zero.
 
     The pieces are dealt at random into pools of about `pool_size`, which are packed apart. Every
     pool thus sees the same mix of lengths, however the input is sorted or skewed. Pieces of equal
     length are placed in the order of a hash, and repeated rows are pieces of their own.
+
+    With `order` columns, a pool is a run of pieces in that order instead, nulls first and ties by
+    the hash, and its sequences are numbered in the order of their longest pieces. Reading by
+    `sequence_id` then moves no piece by as much as `pool_size` places, so a curriculum survives.
     """
     length = F.zeroifnull(F.col("length").cast("long"))
     draw = F.xxhash64(F.col(ROW).cast("string"))
     rows = store(wrap(pieces, length=length).withColumn("draw", draw))
-    pools = max(math.ceil(rows.count() / pool_size), 1)
 
     def pack(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -99,12 +107,13 @@ def pack_pieces(
         for pool in _bounded_tables(batches, 2 * pool_size):
             pool = pool.sort_by([("length", "descending"), ("draw", "ascending")])
             sequences, offsets = packer.place(pool["length"].to_numpy())
+            sequences = _renumbered(sequences, pool["draw"].to_numpy())
             placed = {ROW: pool[ROW], "sequence_id": first_id + sequences, "offset": offsets}
             yield from pa.table(placed).to_batches()
             first_id += int(sequences.max()) + 1
 
     schema = StructType([rows.schema[ROW], *StructType.fromDDL("sequence_id long, offset long")])
-    pooled = rows.withColumn("pool", F.pmod("draw", F.lit(pools))).groupBy("pool")
+    pooled = _in_pools(rows, pool_size, order).groupBy("pool")
     return unwrap(pooled.applyInArrow(pack, schema), "sequence_id", "offset")
 
 
@@ -118,6 +127,22 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _in_pools(rows: DataFrame, pool_size: int, order: Sequence[str]) -> DataFrame:
+    """Add each row's `pool`. Under an `order`, its place in that order becomes its `draw`."""
+    if not order:
+        pools = max(math.ceil(rows.count() / pool_size), 1)
+        return rows.withColumn("pool", F.pmod("draw", F.lit(pools)))
+    numbered = number_rows(rows, [], [*(F.col(ROW)[name] for name in order), "draw"])
+    pool = F.floor((F.col("position") - 1) / pool_size)
+    return numbered.select(ROW, "length", F.col("position").alias("draw"), pool.alias("pool"))
+
+
+def _renumbered(sequences: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """Number sequences by the draws of the pieces that opened them, rather than longest first."""
+    _, opening = np.unique(sequences, return_index=True)
+    return np.argsort(np.argsort(draws[opening], kind="stable"))[sequences]
+
+
 def _bounded_tables(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
     """A pool as one table, or as several if a flood of identical rows has swollen it."""
     held, rows = [], 0

@@ -4,6 +4,8 @@ The folder holds `documents`, `labels`, `pages`, `embeddings` and `conversations
 `<name>.parquet`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +65,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text counts, and whether the base rules and the learned ones keep it."""
-    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    documents = _texts(spark, folder)
     rules = learn_quality_rules(documents, read_table(spark, folder, "labels"))
     return judge_quality(documents, rules).drop("text")
 
@@ -115,10 +117,13 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packing_layout(_texts(spark, folder))
 
 
-def packing_layout(documents: DataFrame) -> DataFrame:
-    """Pack `documents`, giving each piece's checksum in place of its ids, which so never travel."""
-    pieces = tokenize_into_pieces(documents).withColumn("ids_crc32", F.crc32("ids"))
-    return pack_pieces(pieces.drop("ids"))
+def packing_layout(documents: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """Pack `documents`, giving each piece's checksum in place of its ids, which so never travel.
+
+    With `order` columns, the sequences are numbered to follow the documents in that order.
+    """
+    pieces = tokenize_into_pieces(documents, carried=order).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_pieces(pieces.drop("ids"), order=[*order, "piece"] if order else ()).drop(*order)
 
 
 def deduplicated_bytes(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -73,13 +73,14 @@ def tokenize_into_pieces(
     end_id: int = 2,
     id_column: str = "doc_id",
     text_column: str = "text",
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Tokenize each whole text, append `end_id`, and cut what is longer than `max_tokens`.
 
-    Returns the id, `piece` (from 0), `start`, `length`, and `ids` as little-endian 32-bit numbers.
-    Only a document's first piece may be short. A null or empty text is one piece holding `end_id`;
-    rows with null or repeated ids are documents of their own. The vocabulary is broadcast, so only
-    the machine that submits the job needs the file.
+    Returns the id, the `carried` columns, `piece` (from 0), `start`, `length`, and `ids` as
+    little-endian 32-bit numbers. Only a document's first piece may be short. A null or empty text
+    is one piece holding `end_id`; rows with null or repeated ids are documents of their own. The
+    vocabulary is broadcast, so only the machine that submits the job needs the file.
     """
     definition = Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8")
     vocabulary = documents.sparkSession.sparkContext.broadcast(definition)
@@ -91,10 +92,11 @@ def tokenize_into_pieces(
             for start in range(0, len(batch), _DOCUMENTS_AT_ONCE):
                 yield _cut(batch.slice(start, _DOCUMENTS_AT_ONCE), encoder, max_tokens, end_id)
 
-    texts = documents.select(F.col(id_column).alias("id"), or_empty(text_column).alias("text"))
+    document = F.struct(id_column, *carried).alias("document")
+    texts = documents.select(document, or_empty(text_column).alias("text"))
     added = StructType.fromDDL("piece int, start long, length long, ids binary")
-    pieces = texts.mapInArrow(tokenize, StructType([texts.schema["id"], *added]))
-    return pieces.withColumnRenamed("id", id_column)
+    pieces = texts.mapInArrow(tokenize, StructType([texts.schema["document"], *added]))
+    return pieces.select("document.*", *added.names)
 
 
 def _cut(batch: pa.RecordBatch, encoder: TextEncoder, size: int, end_id: int) -> pa.RecordBatch:
@@ -105,8 +107,8 @@ def _cut(batch: pa.RecordBatch, encoder: TextEncoder, size: int, end_id: int) ->
             start = max(end - size, 0)
             pieces.append((row, piece, start, end - start, ids[start:end].tobytes()))
     rows, numbers, starts, lengths, ids = map(list, zip(*pieces))
-    columns = [batch["id"].take(rows), pa.array(numbers, pa.int32()), starts, lengths, ids]
-    return pa.record_batch(columns, names=["id", "piece", "start", "length", "ids"])
+    columns = [batch["document"].take(rows), pa.array(numbers, pa.int32()), starts, lengths, ids]
+    return pa.record_batch(columns, names=["document", "piece", "start", "length", "ids"])
 
 
 def _as_tiktoken(definition: dict) -> Encoding | None:
