@@ -8,9 +8,9 @@ give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.cluster import scratch_folder
+from wattledger.cluster import scratch_folder, spread
 from wattledger.llm.curriculum import Curriculum, rotating_schedules
-from wattledger.llm.frames import read_table
+from wattledger.llm.frames import read_table, written_order
 from wattledger.llm.quality_rules import drop_low_quality, learn_quality_rules
 from wattledger.llm.queries import SCHEDULES, packing_layout
 from wattledger.llm.secret_labels import bootstrap_findings
@@ -59,9 +59,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of each row of `docs`, with its place in a sequence of 1,024 tokens.
 
-    A repeated document is packed each time, and a null or empty text is the end token alone.
+    Sequences are numbered to follow the order in which `docs` was written, which is the mix's. A
+    repeated document is packed each time, and a null or empty text is the end token alone.
     """
-    return packing_layout(docs)
+    placed = docs.select("doc_id", "text", written_order(docs).alias("place"))
+    return packing_layout(placed, order=["place"])
 
 
 STAGES = [
@@ -80,7 +82,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     else in a new folder below `spark.checkpoint.dir`.
     """
     output = output or scratch_folder(spark)
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spread(read_table(spark, sf_dir, "documents"), "doc_id")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}.parquet")
         docs = read_table(spark, output, name)
