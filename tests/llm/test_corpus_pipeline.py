@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 import corpus_pipeline
 from tests.llm.support import build, prose, records, sample_table, with_clashes, words_of
 from tests.support import sample_folder
@@ -15,7 +17,8 @@ def stage_results(spark, docs) -> list[list[dict]]:
     for _, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
         docs = store(stage(spark, docs, sample_folder("sf0.01")))
-        results.append(records(docs))
+        files = sorted(docs.inputFiles())
+        results.append([row for file in files for row in pq.read_table(file).to_pylist()])
     return results
 
 
@@ -48,6 +51,11 @@ def test_every_stage_takes_effect(spark):
     sizes = [sum(len(words_of(row["text"])) for row in stage) for stage in (redacted, mixed)]
     assert 1.47 < sizes[1] / sizes[0] < 1.53 and max(ids(mixed).values()) == 2
     assert ids([piece for piece in packed if piece["piece"] == 0]) == ids(mixed)
+    once = {n for n, readings in ids(mixed).items() if readings == 1}
+    due = {row["doc_id"]: at for at, row in enumerate(mixed) if row["doc_id"] in once}
+    packed.sort(key=lambda piece: piece["sequence_id"])
+    opening = [due[p["doc_id"]] for p in packed if p["offset"] == 0 and p["doc_id"] in due]
+    assert opening == sorted(opening) and len(opening) > 50
 
 
 def test_an_empty_corpus(spark, tmp_path):
