@@ -73,6 +73,23 @@ def test_odd_rows(spark):
     assert_plain_result(remove_repeated_spans(documents), 400, len(given))
 
 
+def test_passages_around_the_window_length_in_batches_of_one_anchor(spark, configure):
+    chance = Random(9)
+
+    def noise(length: int) -> str:
+        return "".join(chance.choices("abcdefghijklmnop", k=length))
+
+    passages = [noise(length) for length in [*range(100, 440, 9), *[399, 400, 401] * 25]]
+    texts = [
+        f"{noise(chance.randrange(300))}{side}{passage}{side}{noise(chance.randrange(300))}"
+        for passage in passages
+        for side in "12"
+    ]
+    documents = build(spark, DOCUMENTS, enumerate(texts))
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    assert_plain_result(remove_repeated_spans(documents), 400, len(texts))
+
+
 @pytest.mark.parametrize("window", [5, 32])
 def test_crowded_anchors_are_cut_again_without_loss(spark, as_if_large, tmp_path, window):
     chance, passage = Random(window), prose(8, 5)

@@ -6,7 +6,8 @@ repeat can then straddle two shards. Each shard is sorted by external induction,
 repeated if its suffix shares a long enough prefix with a neighbour.
 
 Segments are first counted by their hashes alone, so that few bytes have to travel: equal segments
-enter their shard as one, and an anchor under which nothing is left to decide enters none.
+enter their shard as one, and an anchor under which nothing is left to decide enters none. A segment
+that agrees with the others of its anchor for well under a window is not sorted either.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from wattledger.cluster import shared_folder, task_count
 from wattledger.llm.frames import DOCUMENT_KEY, ROW, document_key, store, unwrap, wrap
 from wattledger.llm.induced_sort import suffix_array
-from wattledger.llm.segments import cut_segments, end_to_end
+from wattledger.llm.segments import cut_segments, end_to_end, with_possible_match
 from wattledger.llm.spill import Scratch
 from wattledger.llm.words import or_empty
 from wattledger.operators.joins import lookup
@@ -114,7 +115,10 @@ def _count(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _sort_shards(segments: DataFrame, window: int, shard_bytes: int, scratch: Scratch) -> DataFrame:
-    """Every task gets the same number of shards, and sorts them one after the other."""
+    """Every task gets the same number of shards, and sorts them one after the other.
+
+    A shard has one row for each anchor, which is bounded since crowded anchors were cut again.
+    """
     (size,) = segments.select(F.zeroifnull(F.sum("length"))).first()
     tasks = min(task_count(segments.sparkSession), size // _SMALLEST_SHARD_BYTES + 1)
     shards = tasks * (size // (tasks * shard_bytes) + 1)
@@ -123,8 +127,15 @@ def _sort_shards(segments: DataFrame, window: int, shard_bytes: int, scratch: Sc
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _repeats_in_shard(window, scratch, batches)
 
-    sharded = segments.select(shard, *DOCUMENT_KEY, "start", "length", "bytes")
-    return sharded.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(sort, _SPANS)
+    segment = F.struct(*DOCUMENT_KEY, "start", "length", "anchor_at", "bytes").alias("segment")
+    return (
+        segments.select(shard, "anchor", segment)
+        .repartitionById(tasks, "shard")
+        .groupBy("shard", "anchor")
+        .agg(F.collect_list("segment").alias("variants"))
+        .groupBy("shard")
+        .applyInArrow(sort, _SPANS)
+    )
 
 
 def _repeats_in_shard(
@@ -133,7 +144,9 @@ def _repeats_in_shard(
     origins = []
 
     def symbols() -> Iterator[np.ndarray]:
-        for batch in batches:
+        for anchors in batches:
+            variants = pa.RecordBatch.from_struct_array(anchors["variants"].flatten())
+            batch = with_possible_match(variants, window)
             data, bounds = end_to_end(batch["bytes"])
             origins.append(np.array([batch[name] for name in (*DOCUMENT_KEY, "start", "length")]))
             shifted = np.frombuffer(data[bounds[0] : bounds[-1]], np.uint8) + np.uint16(_FIRST_BYTE)

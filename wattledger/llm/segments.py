@@ -17,21 +17,23 @@ from wattledger.llm.frames import DOCUMENT_KEY
 
 _SCHEMA = (
     "id_hash long, text_hash long, start long, length int, extent int, "
-    "anchor long, digest long, repeated boolean"
+    "anchor long, anchor_at int, digest long, repeated boolean"
 )
 _HASHED_BYTES = 8
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PLACE_MASK = np.uint64(2**32 - 1)
 _BYTES_AT_ONCE = 1 << 16
 _SEGMENTS_AT_ONCE = 20_000
+_CORES_PER_WINDOW = 32
 
 
 def cut_segments(texts: DataFrame, window: int, anchor: int, keep_bytes: bool) -> DataFrame:
     """Cut rows of `DOCUMENT_KEY`, `start`, `repeated` and `bytes` into segments.
 
-    A segment has its own `start` and `length`, the hash of its `anchor` and the `digest` of its
-    bytes. Equal segments in a row, as a periodic text has them, become one whose `extent` covers
-    them all. It is `repeated` if it is such a run or comes from a row that is.
+    A segment has its own `start` and `length`, the hash of its `anchor`, which lies `anchor_at`
+    bytes in, and the `digest` of its bytes. Equal segments in a row, as a periodic text has them,
+    become one whose `extent` covers them all. It is `repeated` if it is such a run or comes from a
+    row that is.
     """
     schema = _SCHEMA + (", bytes binary" if keep_bytes else "")
     needed = texts.select(*DOCUMENT_KEY, "start", "repeated", "bytes")
@@ -46,6 +48,25 @@ def end_to_end(values: pa.Array) -> tuple[memoryview, np.ndarray]:
     return memoryview(data or b""), bounds
 
 
+def with_possible_match(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """Given all segments of some anchors, leave out those that cannot share a window with another.
+
+    Equal windows start equally far before their anchors. Windows at about the same distance have
+    nearly all their bytes in common, their *core*, and none of them recurs unless that core does.
+    A collision of hashes can only keep a segment, never lose one.
+    """
+    data, bounds = end_to_end(segments["bytes"])
+    step, farthest = window // _CORES_PER_WINDOW + 1, segments["anchor_at"].to_numpy()
+    nearest = farthest - (np.diff(bounds) - window)
+    cores = farthest // step - nearest // step + 1
+    owner = np.repeat(np.arange(len(segments)), cores)
+    number = np.arange(len(owner)) - (np.cumsum(cores) - cores)[owner]
+    starts = bounds[owner] + farthest[owner] % step + number * step
+    hashes = _hashes(data, starts, starts + window - step + 1)
+    _, kind, copies = np.unique(hashes, return_inverse=True, return_counts=True)
+    return segments.take(np.unique(owner[copies[kind] > 1]))
+
+
 def _cut(
     window: int, anchor: int, keep_bytes: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -72,7 +93,7 @@ def _block_end(bounds: np.ndarray, first: int, stop: int) -> int:
 def _segments(
     data: memoryview, bounds: np.ndarray, first: int, last: int, window: int, anchor: int
 ) -> np.ndarray:
-    """Columns (row, start, length, extent, anchor, digest) for the windows from `first` on."""
+    """Columns (row, start, length, extent, anchor, anchor_at, digest) from window `first` on."""
     chosen = _anchor_places(data[first : last + window - 1], window, anchor)
     texts = bounds[np.searchsorted(bounds, first) : np.searchsorted(bounds, last)]
     starts = np.union1d(np.flatnonzero(chosen[1:] != chosen[:-1]) + first + 1, [first, *texts])
@@ -85,8 +106,8 @@ def _segments(
     run_ends = ends[np.roll(opens, -1)]
     rows, starts, ends, digests = np.compress(opens, [rows, starts, ends, digests], axis=1)
     places = chosen[starts - first] + first
-    anchors = _hashes(data, places, places + anchor)
-    return np.array([rows, starts, ends - starts, run_ends - starts, anchors, digests])
+    anchors, inset = _hashes(data, places, places + anchor), places - starts
+    return np.array([rows, starts, ends - starts, run_ends - starts, anchors, inset, digests])
 
 
 def _anchor_places(data: memoryview, window: int, anchor: int) -> np.ndarray:
@@ -111,12 +132,13 @@ def _hashes(data: memoryview, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
 def _as_batch(
     texts: pa.RecordBatch, data: memoryview | None, bounds: np.ndarray, segments: np.ndarray
 ) -> pa.RecordBatch:
-    rows, starts, lengths, extents, anchors, digests = segments
+    rows, starts, lengths, extents, anchors, insets, digests = segments
     columns = {name: texts[name].take(rows) for name in DOCUMENT_KEY} | {
         "start": texts["start"].to_numpy()[rows] + starts - bounds[rows],
         "length": lengths.astype(np.int32),
         "extent": extents.astype(np.int32),
         "anchor": anchors,
+        "anchor_at": insets.astype(np.int32),
         "digest": digests,
         "repeated": texts["repeated"].to_numpy(zero_copy_only=False)[rows] | (extents > lengths),
     }
