@@ -192,6 +192,20 @@ def test_a_lookup_spreads_frequent_keys_and_loses_no_row(spark, as_if_large, cap
     assert "hashpartitioning" not in plan_of(joined, capsys)
 
 
+def multiplied_keys(spark):
+    """Far more rows than Spark expects of one, among which only the keys below 5 come twice."""
+    numbers = spark.range(1).selectExpr("explode(sequence(id, 20004)) AS number")
+    return numbers.selectExpr("number % 20000 AS key")
+
+
+def test_a_lookup_broadcasts_the_counts_and_never_the_multiplied_rows(spark, capsys):
+    keyed = multiplied_keys(spark)
+    shared = keyed.groupBy("key").count().where("count > 1")
+    joined = joins.lookup(keyed, shared, "key", frequency="count")
+    assert re.findall(r"Build\w+", plan_of(joined, capsys)) == ["BuildRight"]
+    assert rows(joined) == sorted([(key, 2) for key in range(5)] * 2)
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in cluster.scratch_folder(spark)
 
