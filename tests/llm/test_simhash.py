@@ -58,6 +58,15 @@ def test_a_crowd_is_linked_whole_in_small_tiles_and_tasks(spark, as_if_large):
     assert dict(rows(connected_components(links))) == {n: c for n, c in expected.items() if n != c}
 
 
+def test_keys_that_outgrow_the_broadcast_limit_are_not_broadcast(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10kb")
+    pairs = spark.range(200).selectExpr("xxhash64(id DIV 2) ^ (id % 2) AS fingerprint")
+    links = close_links(pairs, max_distance=3, tile_size=20)
+    links.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert len(rows(connected_components(links))) == 100
+
+
 def test_components_that_span_tasks(spark):
     nodes = Random(3).sample(range(-20, 20), 24)
     links = [*zip(nodes[:11], nodes[1:12]), *((nodes[12], node) for node in nodes[12:])]
