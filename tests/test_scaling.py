@@ -140,6 +140,12 @@ def test_classifying_names_decodes_each_file_once(
     assert calls.value == 9
 
 
+def test_the_kept_history_lines_are_never_broadcast(spark, awkward_folder, capsys):
+    data = Snapshot(spark, awkward_folder)
+    rejects = history.history_rejects(history.screen_history(data.history, data.rules))
+    assert re.findall(r"(\w+) LeftAnti", plan_of(rejects, capsys)) == ["SortMergeJoin"]
+
+
 def test_a_dominant_group_is_numbered_and_ranked_in_slices(spark, as_if_large):
     values = spark.range(3000).selectExpr(
         "id", "if(id % 10 = 0, id % 70, -1) AS key", "if(id % 3 = 0, 0, id * 37 % 101) AS value"
