@@ -140,6 +140,25 @@ def test_classifying_names_decodes_each_file_once(
     assert calls.value == 9
 
 
+def test_only_a_few_decoded_files_are_held_at_a_time(spark, monkeypatch):
+    class Table(list):
+        alive = 0
+
+        def __init__(self, content):
+            Table.alive += 1
+            super().__init__([[content.decode().strip(), str(Table.alive)]])
+
+        def __del__(self):
+            Table.alive -= 1
+
+    monkeypatch.setitem(report_layout.DECODERS, "html", Table)
+    content = F.rpad(F.col("id").cast("string"), 20_000, " ").cast("binary")
+    files = spark.range(500, numPartitions=1).withColumn("content", content)
+    decoded = rows(report_layout.with_cells(files, ["html"]), "id", "cells")
+    assert [int(cells[0][0]) for _, cells in decoded] == list(range(500))
+    assert max(int(cells[0][1]) for _, cells in decoded) < 50
+
+
 def test_the_kept_history_lines_are_never_broadcast(spark, awkward_folder, capsys):
     data = Snapshot(spark, awkward_folder)
     rejects = history.history_rejects(history.screen_history(data.history, data.rules))
