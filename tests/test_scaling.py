@@ -5,6 +5,7 @@ import re
 from itertools import accumulate
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -159,6 +160,15 @@ def test_only_a_few_decoded_files_are_held_at_a_time(spark, monkeypatch):
     assert max(int(cells[0][1]) for _, cells in decoded) < 50
 
 
+def test_region_totals_stay_with_their_files_across_portions(make):
+    contents = [html_report(["NR", n]) + b" " * 40_000 * n if n % 4 else b"" for n in range(10)]
+    portions = list(report_layout._portions(pa.array(contents)))
+    assert len(portions) > 2 and sum(portions, []) == contents
+    files = make.files(*(report(n, content) for n, content in enumerate(contents))).coalesce(1)
+    totals = reports.parse_region_totals(reports.parse_files(files))
+    assert rows(totals, "report_date", "energy_met_mu") == [(day(n), n) for n in range(10) if n % 4]
+
+
 def test_the_kept_history_lines_are_never_broadcast(spark, awkward_folder, capsys):
     data = Snapshot(spark, awkward_folder)
     rejects = history.history_rejects(history.screen_history(data.history, data.rules))
