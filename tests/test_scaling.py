@@ -245,6 +245,17 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in cluster.scratch_folder(spark)
 
 
+def test_a_large_lookup_sorts_no_row_and_takes_tasks_by_size(
+    spark, as_if_large, monkeypatch, capsys
+):
+    monkeypatch.setattr(joins, "_TABLE_BYTES_PER_TASK", 1600, raising=False)
+    table = spark.range(1000).selectExpr("id AS key", "-id AS value")
+    joined = joins.lookup(spark.range(3000).selectExpr("id % 1000 AS key"), table, "key")
+    assert "Sort" not in plan_of(joined, capsys)
+    assert joined.select(F.spark_partition_id()).distinct().count() == 20
+    assert rows(joined) == sorted([(key, -key) for key in range(1000)] * 3)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
