@@ -32,6 +32,7 @@ from wattledger.operators import (
     run_health,
 )
 from wattledger.plans.catalog import named_queries, sql_statement
+from wattledger.sources import tables
 from wattledger.sources.snapshot import Snapshot
 from wattledger.streaming.monitors import touched_totals
 
@@ -129,6 +130,23 @@ def test_live_totals_shuffle_only_partial_sums_of_a_dominant_grid(make, as_if_la
     assert rows(totals) == [("G", day(0), 2000, 2000)]
 
 
+def test_live_spikes_are_judged_in_one_shuffle_of_the_peaks(
+    spark, as_if_large, awkward_folder, monkeypatch, capsys
+):
+    counts, upsert = [], tables.KeyedTable.upsert
+
+    def watched(table, new):
+        if "is_spike" in new.columns:
+            shuffles = re.findall(r"\) Exchange\nInput.*", plan_of(new, capsys))
+            counts.append(sum("peak_demand_mw" in shuffle for shuffle in shuffles))
+        return upsert(table, new)
+
+    monkeypatch.setattr(tables.KeyedTable, "upsert", watched)
+    found = named_queries()["stream_demand_spikes"](spark, awkward_folder)
+    assert_same_rows(found, run_sql(sql_statement("stream_demand_spikes"), awkward_folder))
+    assert counts == [1, 1]
+
+
 def test_classifying_names_decodes_each_file_once(
     spark, make, as_if_large, awkward_folder, monkeypatch
 ):
