@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -259,6 +260,35 @@ def test_a_lookup_broadcasts_the_counts_and_never_the_multiplied_rows(spark, cap
     assert rows(joined) == sorted([(key, 2) for key in range(5)] * 2)
 
 
+def readings(spark, count: int, value: int):
+    """Rows for as many states as it takes, over the 91 days of three months."""
+    report_date = "date_add(DATE '2024-01-01', int(id % 91)) AS report_date"
+    return spark.range(count).selectExpr(report_date, "id DIV 91 AS state_id", f"{value} AS value")
+
+
+def table_of(base, folder) -> tables.KeyedTable:
+    key = ["report_date", "state_id"]
+    return tables.KeyedTable(base.sparkSession, str(folder), base.schema, key, key[0], base=base)
+
+
+@pytest.mark.parametrize("chosen, used", [(None, "48"), ("2", "2")])
+def test_an_upsert_keeps_files_open_unless_the_session_decides(
+    spark, tmp_path, monkeypatch, chosen, used
+):
+    setting, seen, save = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.save
+    plain = spark.newSession()
+    plain.conf.unset(setting)
+    if chosen:
+        plain.conf.set(setting, chosen)
+    monkeypatch.setattr(
+        DataFrameWriter, "save", lambda *given: seen.append(plain.conf.get(setting)) or save(*given)
+    )
+    table = table_of(readings(plain, 910, value=0), tmp_path)
+    table.upsert(readings(plain, 91, value=1))
+    assert seen == [used] and plain.conf.get(setting, None) == chosen
+    assert rows(table.read().groupBy("value").count()) == [(0, 819), (1, 91)]
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in cluster.scratch_folder(spark)
 
