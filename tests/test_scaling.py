@@ -289,6 +289,20 @@ def test_an_upsert_keeps_files_open_unless_the_session_decides(
     assert rows(table.read().groupBy("value").count()) == [(0, 819), (1, 91)]
 
 
+@pytest.mark.parametrize("stored", [9100, 27_300])
+def test_an_upsert_takes_more_tasks_as_the_table_grows(
+    spark, as_if_large, tmp_path, monkeypatch, capsys, stored
+):
+    monkeypatch.setattr(tables, "_ROWS_PER_TASK", 1000, raising=False)
+    table = table_of(readings(spark, stored, value=0), tmp_path)
+    changes = table.prepare(readings(spark, 91, value=1))
+    merged = table.merge(changes)
+    assert plan_of(merged, capsys).count(") Exchange") == 1
+    assert max(rows(merged.groupBy(F.spark_partition_id()).count(), "count"))[0] < 1500
+    table.apply(changes)
+    assert rows(table.read().groupBy("value").count()) == [(0, stored - 91), (1, 91)]
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in cluster.scratch_folder(spark)
 
