@@ -318,6 +318,31 @@ def test_a_large_lookup_sorts_no_row_and_takes_tasks_by_size(
     assert rows(joined) == sorted([(key, -key) for key in range(1000)] * 3)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "audit_live_warehouse",
+    ],
+)
+def test_loads_give_each_writer_a_bounded_share(
+    spark, query, as_if_large, configure, awkward_folder, monkeypatch, name
+):
+    expected, shares, merge = query(name, awkward_folder), [], tables.KeyedTable.merge
+    limit = Snapshot(spark, awkward_folder).facts.count() // 100
+
+    def watched(table, *given):
+        merged = merge(table, *given)
+        if "fact_state_daily" in table.path:
+            shares.extend(rows(merged.groupBy(F.spark_partition_id()).count(), "count"))
+        return merged
+
+    configure("spark.sql.shuffle.partitions", "1")
+    monkeypatch.setattr(tables, "_ROWS_PER_TASK", limit, raising=False)
+    monkeypatch.setattr(tables.KeyedTable, "merge", watched)
+    assert_same_rows(named_queries()[name](spark, awkward_folder), expected)
+    assert max(shares)[0] < 2 * limit
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
