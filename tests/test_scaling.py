@@ -322,6 +322,7 @@ def test_a_large_lookup_sorts_no_row_and_takes_tasks_by_size(
     "name",
     [
         "audit_live_warehouse",
+        "load_warehouse",
     ],
 )
 def test_loads_give_each_writer_a_bounded_share(
