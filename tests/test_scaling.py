@@ -323,6 +323,7 @@ def test_a_large_lookup_sorts_no_row_and_takes_tasks_by_size(
     [
         "audit_live_warehouse",
         "load_warehouse",
+        "stream_apply_corrections",
     ],
 )
 def test_loads_give_each_writer_a_bounded_share(
