@@ -349,3 +349,25 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         cluster.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("count", [150, 600])
+def test_a_decoder_is_sent_a_few_megabytes_however_many_files_there_are(
+    spark, workspace, monkeypatch, count
+):
+    oversized, portions = spark.sparkContext.accumulator(0), report_layout._portions
+
+    def watched(batch):
+        oversized.add(int(batch.nbytes > 5 * 1024**2))
+        return portions(batch)
+
+    monkeypatch.setattr(report_layout, "_portions", watched)
+    files = spark.range(count, numPartitions=1).select(
+        F.format_string("%d/01.04.25_NLDC_PSP.xls", "id").alias("path"),
+        F.col("id").cast("string").alias("feed"),
+        F.lit(hour(0)).alias("landed_at"),
+        F.lit(html_report(["NR", 7]) + b" " * 50_000).alias("content"),
+    )
+    workspace.region_staging.upsert(reports.parse_region_totals(reports.parse_files(files)))
+    assert rows(workspace.region_staging.read(), "region", "energy_met_mu") == [("NR", 7)] * count
+    assert oversized.value == 0
