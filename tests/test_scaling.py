@@ -371,3 +371,25 @@ def test_a_decoder_is_sent_a_few_megabytes_however_many_files_there_are(
     workspace.region_staging.upsert(reports.parse_region_totals(reports.parse_files(files)))
     assert rows(workspace.region_staging.read(), "region", "energy_met_mu") == [("NR", 7)] * count
     assert oversized.value == 0
+
+
+def monthly_readings(spark, months: int, states: int, value: int):
+    """A row for each state in each month, all in one split."""
+    report_date = f"add_months(DATE '2015-01-01', int(id % {months})) AS report_date"
+    numbers = spark.range(months * states, numPartitions=1)
+    return numbers.selectExpr(report_date, f"id DIV {months} AS state_id", f"{value} AS value")
+
+
+def most_months_in_a_task(merged) -> int:
+    placed = merged.select(F.spark_partition_id().alias("task"), "period_month").distinct()
+    return max(rows(placed.groupBy("task").count(), "count"))[0]
+
+
+@pytest.mark.parametrize("months", [48, 70])
+def test_a_long_history_never_uses_up_a_scanning_writers_open_files(spark, tmp_path, months):
+    table = table_of(monthly_readings(spark, months, states=20, value=0), tmp_path)
+    changes = table.prepare(monthly_readings(spark, months, states=1, value=1))
+    open_files = int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+    assert most_months_in_a_task(table.merge(changes)) == open_files - 1
+    table.apply(changes)
+    assert rows(table.read().groupBy("value").count()) == [(0, 19 * months), (1, months)]
