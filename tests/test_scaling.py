@@ -31,6 +31,7 @@ from wattledger.operators import (
     report_layout,
     reports,
     run_health,
+    weather,
 )
 from wattledger.plans.catalog import named_queries, sql_statement
 from wattledger.sources import tables
@@ -393,3 +394,23 @@ def test_a_long_history_never_uses_up_a_scanning_writers_open_files(spark, tmp_p
     assert most_months_in_a_task(table.merge(changes)) == open_files - 1
     table.apply(changes)
     assert rows(table.read().groupBy("value").count()) == [(0, 19 * months), (1, months)]
+
+
+def test_weather_gaps_are_found_by_sorting_runs_instead_of_days(make, monkeypatch):
+    absent = {0, 5, *range(100, 300), 700, 701, 999}
+    present = [{"state_id": 1, "report_date": day(n)} for n in range(-70, 1070) if n not in absent]
+    days, states = make.weather(*present, *present[::7]), make.states(state(1), state(2))
+    cities = make.cities(*({"city": f"C{n}", "state_name": f"S{n}"} for n in (1, 2)))
+    facts, windowed, add = make.facts(fact(1, 0), fact(1, 999)), [], type(days).withColumn
+
+    def watched(frame, name, column):
+        if " OVER " in str(column):
+            windowed.append(frame.count())
+        return add(frame, name, column)
+
+    monkeypatch.setattr(type(days), "withColumn", watched)
+    requests = weather.missing_weather_requests(cities, states, days, facts)
+    gaps = [(1, 0, 0), (1, 5, 5), (1, 100, 299), (1, 700, 701), (1, 999, 999), (2, 0, 999)]
+    expected = [(f"C{n}", day(start), day(end), end - start + 1) for n, start, end in gaps]
+    assert rows(requests, "city", "start_date", "end_date", "day_count") == expected
+    assert max(windowed) < len(present) / 20

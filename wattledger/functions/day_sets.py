@@ -22,3 +22,15 @@ def bit(day_number: Column) -> Column:
 def contains(days: Column, day_number: Column) -> Column:
     """Whether the set of the day's block holds it. Null is the empty set."""
     return F.zeroifnull(days).bitwiseAND(bit(day_number)) != 0
+
+
+def runs(days: Column, block_number: Column) -> Column:
+    """The unbroken runs in a block's set, each as the numbers of its `first` and `last` day."""
+    numbers = F.sequence(block_number * BLOCK_DAYS, (block_number + 1) * BLOCK_DAYS - 1)
+
+    def edges(with_neighbour: Column) -> Column:
+        edge_days = days.bitwiseAND(F.bitwise_not(with_neighbour))
+        return F.filter(numbers, lambda _, place: F.getbit(edge_days, place) == 1)
+
+    firsts, lasts = edges(F.shiftleft(days, 1)), edges(F.shiftrightunsigned(days, 1))
+    return F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("first"), b.alias("last")))

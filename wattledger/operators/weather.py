@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
+from wattledger.functions import day_sets
 from wattledger.functions.text import to_iso_date
 from wattledger.operators.dimensions import calendar_span
 from wattledger.operators.joins import lookup
@@ -102,6 +103,21 @@ def newest_temperatures(screened: DataFrame, mismatches: DataFrame) -> DataFrame
     )
 
 
+def _covered_runs(weather: DataFrame) -> DataFrame:
+    """Each state's days as runs from `first_date` to `last_date`, cut where a block ends."""
+    day = F.unix_date("report_date")
+    return (
+        weather.groupBy("state_id", day_sets.block(day).alias("block"))
+        .agg(F.bit_or(day_sets.bit(day)).alias("days"))
+        .select("state_id", F.inline(day_sets.runs(F.col("days"), F.col("block"))))
+        .select(
+            "state_id",
+            F.date_from_unix_date("first").alias("first_date"),
+            F.date_from_unix_date("last").alias("last_date"),
+        )
+    )
+
+
 def missing_weather_requests(
     cities: DataFrame, states: DataFrame, weather: DataFrame, facts: DataFrame
 ) -> DataFrame:
@@ -111,15 +127,15 @@ def missing_weather_requests(
     name, since its id is typed by hand; a city that names no known state gets no request.
     """
     cities = cities.drop("state_id").join(states.select("state_name", "state_id"), "state_name")
-    in_order = Window.partitionBy("state_id").orderBy(F.asc_nulls_first("report_date"))
+    in_order = Window.partitionBy("state_id").orderBy(F.asc_nulls_first("first_date"))
     first, last = calendar_span(facts)
-    # An undated row in front of each state's days opens the gap before the first of them.
+    # An undated row in front of each state's runs opens the gap before the first of them.
     openings = cities.select("state_id").distinct()
     gaps = (
-        weather.select(*FACT_KEY)
+        _covered_runs(weather)
         .unionByName(openings, allowMissingColumns=True)
-        .withColumn("resumes", F.lead("report_date").over(in_order))
-        .withColumn("start_date", F.greatest(F.date_add("report_date", 1), first))
+        .withColumn("resumes", F.lead("first_date").over(in_order))
+        .withColumn("start_date", F.greatest(F.date_add("last_date", 1), first))
         .withColumn("end_date", F.least(F.date_sub("resumes", 1), last))
         .withColumn("day_count", F.datediff("end_date", "start_date") + 1)
         .where((F.col("day_count") > 0) & first.isNotNull())
