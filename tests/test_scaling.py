@@ -19,6 +19,7 @@ from tests.support import (
     report,
     rows,
     run_sql,
+    staged,
     state,
 )
 from wattledger import cluster
@@ -414,3 +415,25 @@ def test_weather_gaps_are_found_by_sorting_runs_instead_of_days(make, monkeypatc
     expected = [(f"C{n}", day(start), day(end), end - start + 1) for n, start, end in gaps]
     assert rows(requests, "city", "start_date", "end_date", "day_count") == expected
     assert max(windowed) < len(present) / 20
+
+
+def test_corrections_all_over_a_long_history_leave_a_writer_open_files(spark, make, monkeypatch):
+    days, months, merge = range(0, -31 * 50, -31), [], tables.KeyedTable.merge
+    facts = make.facts(*(fact(n, when, 1) for n in (1, 2) for when in days)).coalesce(1)
+    newer = [staged(100 + n, "S1", when, 2) | {"staged_at": hour(0)} for n, when in enumerate(days)]
+    readers = {
+        "dim_state": lambda: make.states(state(1), state(2)),
+        "fact_state_daily": lambda: facts,
+        "staged_rows": lambda: make.staged(*newer, staged(9, "S1", 0, 3)),
+    }
+
+    def watched(table, *given):
+        merged = merge(table, *given)
+        if "fact_state_daily" in table.path:
+            months.append(most_months_in_a_task(merged))
+        return merged
+
+    monkeypatch.setattr(tables.KeyedTable, "merge", watched)
+    found = named_queries()["stream_apply_corrections"](spark, Snapshot(spark, "", readers))
+    assert rows(found.groupBy("state_id", "energy_met_mu").count()) == [(1, 2, 50), (2, 1, 50)]
+    assert max(months) < int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
